@@ -9,12 +9,13 @@ output folder (see ``tallyline.session.output_root``) and return the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline import session
 from tallyline.config import DEFAULT, ReconConfig
 from tallyline.operators import dedup
 from tallyline.operators.topups import accepted_topups as _accepted_topups
-from tallyline.plans import daily, reports
+from tallyline.plans import daily, exceptions, history, reports
 from tallyline.sinks import tables as sinks
 from tallyline.sources import bank_mis
 from tallyline.sources.tables import Tables
@@ -105,3 +106,231 @@ def daily_recon_run(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT)
     """The whole daily job; returns the stored tracker row."""
     t = _tables(spark, root)
     return daily.run_daily(spark, t, cfg, session.output_root(spark))
+
+
+# --------------------------------------------------------------------------- whole history
+
+def request_summary_all_days(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.request_summary_by_day(t.requests).select(
+        "day", "agg_id", "processing_status", "processing_desc", "amount", "request_count")
+
+
+def ledger_summary_all_days(spark: SparkSession, root: str,
+                            cfg: ReconConfig = DEFAULT) -> DataFrame:
+    return reports.ledger_summary_by_day(_tables(spark, root).ledger, cfg)
+
+
+def topup_summary_all_days(spark: SparkSession, root: str,
+                           cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.topup_summary_by_day(t.approvals, t.topups, t.requests, cfg)
+
+
+def bank_summary_all_days(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.bank_summary_by_day(bank_mis.stage_rows(t.bank_rows))
+
+
+def bank_summary_by_deposit_day(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return history.bank_summary_by_deposit_day(
+        dedup.dedup_second(bank_mis.stage_rows(t.bank_rows)))
+
+
+def card_limits_all_days(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    return reports.card_limits_by_day(_tables(spark, root).requests, cfg)
+
+
+def tracker_backfill(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.tracker_by_day(t.requests, t.ledger, t.approvals, t.topups,
+                                  bank_mis.stage_rows(t.bank_rows), cfg)
+
+
+def partner_daily_tracker(spark: SparkSession, root: str,
+                          cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return history.partner_daily_tracker(t.requests, t.ledger, t.approvals, t.topups, cfg)
+
+
+def monthly_rollup(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return history.monthly_rollup(
+        history.partner_daily_tracker(t.requests, t.ledger, t.approvals, t.topups, cfg))
+
+
+def statement_variance(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return history.statement_variance(t.requests, t.statement, cfg, cfg.start, cfg.end)
+
+
+def tracker_history_append(spark: SparkSession, root: str,
+                           cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Appends each day's tracker row of the period to the tracker history table,
+    one partition per day, resuming with the days not yet written."""
+    t = _tables(spark, root)
+    staged = bank_mis.stage_rows(t.bank_rows)
+
+    def build(days):
+        rows = reports.tracker_by_day(t.requests, t.ledger, t.approvals, t.topups, staged, cfg,
+                                      min(days), max(days))
+        return rows.where(F.col("day").isin(*days))
+
+    out = history.write_days(spark, _out(spark, "daily_tracker_history"), cfg.days(), "day",
+                             build)
+    return out.select(*reports.TRACKER_COLUMNS)
+
+
+def recon_detail_daily_overwrite(spark: SparkSession, root: str,
+                                 cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The detail report of each day of the period, each day reconciled on its own,
+    in a day-partitioned table where writing a day replaces only its partition."""
+    t = _tables(spark, root)
+    staged = bank_mis.stage_rows(t.bank_rows)
+
+    def build(days):
+        rows = reports.transaction_recon(t.requests, t.ledger, t.owners, t.approvals, t.topups,
+                                         staged, cfg, min(days), max(days), by_day=True)
+        return rows.where(F.col("report_day").isin(*days))
+
+    return history.write_days(spark, _out(spark, "recon_detail_daily"), cfg.days(), "report_day",
+                              build)
+
+
+def bank_staging_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merges every bank file into the persistent all-days staging table."""
+    t = _tables(spark, root)
+    return history.stage_files_into(_out(spark, "bank_staging_all"), t.bank_rows)
+
+
+# --------------------------------------------------------------------------- exceptions
+
+def _deduped_bank(t: Tables) -> DataFrame:
+    return dedup.dedup_second(bank_mis.stage_rows(t.bank_rows))
+
+
+def duplicate_request_ids(spark: SparkSession, root: str) -> DataFrame:
+    return exceptions.duplicate_request_ids(_tables(spark, root).requests)
+
+
+def duplicate_ledger_loads(spark: SparkSession, root: str) -> DataFrame:
+    return exceptions.duplicate_ledger_loads(_tables(spark, root).ledger)
+
+
+def approval_repeats(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    return exceptions.approval_repeats(_tables(spark, root).approvals, cfg)
+
+
+def topup_split_payments(spark: SparkSession, root: str) -> DataFrame:
+    return exceptions.topup_split_payments(_tables(spark, root).topups)
+
+
+def wallet_owner_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return exceptions.wallet_owner_conflicts(_tables(spark, root).owners)
+
+
+def partner_text_variants(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    return exceptions.partner_text_variants(_tables(spark, root).requests, cfg)
+
+
+def topup_without_approval(spark: SparkSession, root: str,
+                           cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return exceptions.topup_without_approval(t.topups, t.approvals, cfg)
+
+
+def approval_without_topup(spark: SparkSession, root: str,
+                           cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return exceptions.approval_without_topup(t.approvals, t.topups, cfg)
+
+
+def pending_requests_aging(spark: SparkSession, root: str,
+                           cfg: ReconConfig = DEFAULT) -> DataFrame:
+    return exceptions.pending_requests_aging(_tables(spark, root).requests, cfg)
+
+
+def late_logged_requests(spark: SparkSession, root: str) -> DataFrame:
+    return exceptions.late_logged_requests(_tables(spark, root).requests)
+
+
+def card_limit_breaches(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    return exceptions.card_limit_breaches(_tables(spark, root).requests, cfg)
+
+
+def top_agents_by_deposits(spark: SparkSession, root: str,
+                           cfg: ReconConfig = DEFAULT) -> DataFrame:
+    return exceptions.top_agents_by_deposits(_tables(spark, root).requests, cfg)
+
+
+def credit_latency(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return exceptions.credit_latency(t.requests, t.ledger, cfg)
+
+
+def cross_day_credits(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return exceptions.cross_day_credits(t.ledger, t.requests, cfg)
+
+
+def ledger_only_credits(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return exceptions.ledger_only_credits(t.ledger, t.requests, cfg)
+
+
+def unknown_wallet_credits(spark: SparkSession, root: str,
+                           cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return exceptions.unknown_wallet_credits(t.ledger, t.owners, cfg)
+
+
+def double_credited_requests(spark: SparkSession, root: str,
+                             cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return exceptions.double_credited_requests(t.requests, t.ledger, t.topups, cfg)
+
+
+def failed_but_credited(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return exceptions.failed_but_credited(t.requests, t.ledger, t.topups, cfg)
+
+
+def missing_credit_requests(spark: SparkSession, root: str,
+                            cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return exceptions.missing_credit_requests(t.requests, t.ledger, t.approvals, t.topups, cfg)
+
+
+def amount_mismatch_requests(spark: SparkSession, root: str,
+                             cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return exceptions.amount_mismatch_requests(t.requests, t.ledger, t.topups, _deduped_bank(t),
+                                               cfg)
+
+
+def late_bank_rows(spark: SparkSession, root: str) -> DataFrame:
+    return exceptions.late_bank_rows(bank_mis.stage_rows(_tables(spark, root).bank_rows))
+
+
+def bank_same_second_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return exceptions.bank_same_second_collisions(
+        bank_mis.stage_rows(_tables(spark, root).bank_rows))
+
+
+def unmatched_bank_deposits(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return exceptions.unmatched_bank_deposits(_deduped_bank(t), t.requests)
+
+
+def bank_coverage_by_day(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    staged = bank_mis.stage_rows(t.bank_rows)
+    return exceptions.bank_coverage_by_day(t.requests, dedup.dedup_second(staged),
+                                           reports.bank_deposits(staged), cfg)
+
+
+def open_items_carry_forward(spark: SparkSession, root: str,
+                             cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return exceptions.open_items_carry_forward(t.requests, t.ledger, t.topups, cfg)

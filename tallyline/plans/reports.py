@@ -72,20 +72,28 @@ def bank_period_deposits(staged: DataFrame, start: date, end: date) -> DataFrame
 def transaction_recon(requests: DataFrame, ledger: DataFrame, owners: DataFrame,
                       approvals: DataFrame, topups: DataFrame, bank: DataFrame,
                       cfg: ReconConfig, start: date | None = None,
-                      end: date | None = None) -> DataFrame:
+                      end: date | None = None, by_day: bool = False) -> DataFrame:
     """Each partner request of the period against its ledger credits, accepted
     top-ups and the bank's record, with three signed differences.
 
     Ledger credits with no request survive the full join with NULL ids; bank
     rows and top-ups with no request do not appear. No side is unique on its
     key, so repeats multiply rows; totals must never be taken from this report.
+
+    With ``by_day`` every day of the period is reconciled on its own (each side
+    filtered to that day, bank rows from that day's files) and ``report_day``
+    leads the columns: the day becomes part of every join key, so all days run
+    as one job instead of one job per day.
     """
     start = start or cfg.start
     end = end or cfg.end
-    r = (partner_requests(requests, cfg, start, end)
-         .groupBy("log_id", "ref_no", "txn_date", "client_id", "agg_id", "processing_status",
-                  "processing_desc")
-         .agg(F.sum("amount").alias("request_amount")))
+    r_keys = ["log_id", "ref_no", "txn_date", "client_id", "agg_id", "processing_status",
+              "processing_desc"]
+    r = partner_requests(requests, cfg, start, end)
+    if by_day:
+        r = r.withColumn("r_day", C.utc_day("log_date_time"))
+        r_keys = ["r_day"] + r_keys
+    r = r.groupBy(*r_keys).agg(F.sum("amount").alias("request_amount"))
 
     wallets = owners.where(F.col("ret_wallet_id").isNotNull()).select("retailer_id",
                                                                        "ret_wallet_id")
@@ -95,24 +103,41 @@ def transaction_recon(requests: DataFrame, ledger: DataFrame, owners: DataFrame,
     owned = credits.join(wallets, credits.retailer_wallet_id == wallets.ret_wallet_id, "inner")
     ledg = (owned.groupBy("unique_identification_no", "retailer_id", "transfer_date", "trans_type")
             .agg(F.sum("amount_transferred").alias("ledger_amount"))
-            .select(F.col("unique_identification_no").alias("l_id"), "ledger_amount"))
-
-    rl = r.join(ledg, r.log_id == ledg.l_id, "full").drop("l_id")
-
-    t = accepted_topups(approvals, topups, requests, cfg, start, end).select(
-        F.col("log_id").alias("t_log_id"), F.col("amount").alias("topup_amount"),
-        F.col("status").alias("topup_status"), F.col("reason").alias("topup_reason"),
-        "trans_type")
-    rlt = joins.left_join_nullable_key(rl, t, "log_id", F.col("log_id") == F.col("t_log_id"))
-
-    b = bank_period_deposits(bank, start, end).select(
-        F.col("transaction_id").alias("bank_transaction_id"),
-        F.col("cdm_card_num").alias("bank_card_no"),
-        F.col("transaction_amount").alias("bank_amount"))
-    rltb = joins.left_join_nullable_key(rlt, b, "ref_no",
-                                        F.col("ref_no") == F.col("bank_transaction_id"))
+            .select(F.col("unique_identification_no").alias("l_id"),
+                    C.utc_day("transfer_date").alias("l_day"), "ledger_amount"))
+
+    cond = r.log_id == ledg.l_id
+    if by_day:
+        cond = cond & (r.r_day == ledg.l_day)
+    rl = r.join(ledg, cond, "full")
+    if by_day:
+        rl = rl.withColumn("report_day", F.coalesce("r_day", "l_day")).drop("r_day")
+    rl = rl.drop("l_id", "l_day")
+
+    t = accepted_topups(approvals, topups, requests, cfg, start, end, by_day=by_day)
+    t = t.select(F.col("log_id").alias("t_log_id"), F.col("amount").alias("topup_amount"),
+                 F.col("status").alias("topup_status"), F.col("reason").alias("topup_reason"),
+                 "trans_type", *([F.col("day").alias("t_day")] if by_day else []))
+    cond = F.col("log_id") == F.col("t_log_id")
+    if by_day:
+        cond = cond & (F.col("report_day") == F.col("t_day"))
+    rlt = joins.left_join_nullable_key(rl, t, "log_id", cond)
+
+    if by_day:
+        b = bank_deposits(bank, start, end).withColumnRenamed("business_date", "b_day")
+    else:
+        b = bank_period_deposits(bank, start, end)
+    b = b.select(F.col("transaction_id").alias("bank_transaction_id"),
+                 F.col("cdm_card_num").alias("bank_card_no"),
+                 F.col("transaction_amount").alias("bank_amount"),
+                 *(["b_day"] if by_day else []))
+    cond = F.col("ref_no") == F.col("bank_transaction_id")
+    if by_day:
+        cond = cond & (F.col("report_day") == F.col("b_day"))
+    rltb = joins.left_join_nullable_key(rlt, b, "ref_no", cond)
 
     return rltb.select(
+        *(["report_day"] if by_day else []),
         "log_id", "bank_transaction_id", "txn_date", "client_id", "trans_type", "agg_id",
         "processing_status", "processing_desc", "topup_status", "topup_reason", "bank_card_no",
         C.total("request_amount").alias("request_amount"),

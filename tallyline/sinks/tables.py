@@ -57,6 +57,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def partition_committed(spark: SparkSession, path: str, column: str, value: object) -> bool:
-    """Whether a partition was completely written (its commit marker exists)."""
-    return path_exists(spark, partition_path(path, column, value) + "/_SUCCESS")
+def partition_done(spark: SparkSession, path: str, column: str, value: object) -> bool:
+    """Whether a partition was completely written.
+
+    A partition folder appears only when a write commits (a dynamic overwrite
+    renames it into place; a direct overwrite moves its files in at commit), so
+    a folder without a pending ``_temporary`` area is complete.
+    """
+    part = partition_path(path, column, value)
+    return path_exists(spark, part) and not path_exists(spark, part + "/_temporary")
