@@ -15,7 +15,8 @@ from tallyline import session
 from tallyline.config import DEFAULT, ReconConfig
 from tallyline.operators import dedup
 from tallyline.operators.topups import accepted_topups as _accepted_topups
-from tallyline.plans import daily, exceptions, history, reports
+from tallyline.operators.graph import WorkArea
+from tallyline.plans import agents, analytics, approx, daily, exceptions, history, reports
 from tallyline.sinks import tables as sinks
 from tallyline.sources import bank_mis
 from tallyline.sources.tables import Tables
@@ -334,3 +335,67 @@ def open_items_carry_forward(spark: SparkSession, root: str,
                              cfg: ReconConfig = DEFAULT) -> DataFrame:
     t = _tables(spark, root)
     return exceptions.open_items_carry_forward(t.requests, t.ledger, t.topups, cfg)
+
+
+# --------------------------------------------------------------------------- approximate profiles
+
+def approx_distinct_cards_per_day(spark: SparkSession, root: str,
+                                  cfg: ReconConfig = DEFAULT) -> DataFrame:
+    return approx.approx_distinct_cards_per_day(_tables(spark, root).requests, cfg)
+
+
+def deposit_amount_quantiles(spark: SparkSession, root: str,
+                             cfg: ReconConfig = DEFAULT) -> DataFrame:
+    return approx.deposit_amount_quantiles(_tables(spark, root).requests, cfg)
+
+
+def approx_credit_latency_quantiles(spark: SparkSession, root: str,
+                                    cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return approx.approx_credit_latency_quantiles(
+        exceptions.credit_latency(t.requests, t.ledger, cfg))
+
+
+def approx_top_cards(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    return approx.approx_top_cards(_tables(spark, root).requests, cfg)
+
+
+# --------------------------------------------------------------------------- agents and review aids
+
+def agent_daily_recon(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return agents.agent_daily_recon(t.requests, t.ledger, t.owners, t.approvals, t.topups, cfg)
+
+
+def agent_monthly_statement(spark: SparkSession, root: str,
+                            cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return agents.agent_monthly_statement(t.ledger, t.owners, cfg)
+
+
+def agent_card_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of agents sharing cards or wallets, written to the clusters table."""
+    t = _tables(spark, root)
+    work = WorkArea(spark)
+    try:
+        return sinks.overwrite(agents.agent_card_clusters(t.requests, t.owners, work),
+                               _out(spark, "agent_clusters"))
+    finally:
+        work.close()
+
+
+def fuzzy_bank_request_match(spark: SparkSession, root: str,
+                             cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return analytics.fuzzy_bank_request_match(t.requests, _deduped_bank(t), cfg)
+
+
+def card_deposit_anomaly_scores(spark: SparkSession, root: str,
+                                cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    return analytics.card_deposit_anomaly_scores(t.requests, _deduped_bank(t), cfg)
+
+
+def daily_deposit_forecast(spark: SparkSession, root: str,
+                           cfg: ReconConfig = DEFAULT) -> DataFrame:
+    return analytics.daily_deposit_forecast(_tables(spark, root).requests, cfg)
