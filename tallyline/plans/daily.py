@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.config import ReconConfig
 from tallyline.plans import reports
 from tallyline.sinks import tables as sinks
-from tallyline.sources import bank_mis
+from tallyline.sources import bank_mis, workbook
 from tallyline.sources.tables import Tables
 
 # Report table names under the output folder.
@@ -33,6 +33,27 @@ class NoBankFileError(FileNotFoundError):
     """No bank file is named for the business day; nothing was loaded."""
 
 
+def load_bank_cells(cells: DataFrame, out: str) -> DataFrame:
+    """Loads bank rows given as text cells (from the rows table, workbooks or CSV
+    files) into the staging table, quarantining unreadable rows."""
+    conformed = bank_mis.conform(cells)
+    sinks.overwrite(bank_mis.quarantined(conformed), f"{out}/{QUARANTINE}")
+    return sinks.overwrite(bank_mis.staged(conformed), f"{out}/{STAGING}")
+
+
+def load_bank_drop(spark: SparkSession, drop_root: str, day: date, out: str,
+                   fmt: str = "xlsx") -> DataFrame:
+    """Loads the business day's files from the dated drop folders (workbooks, or
+    CSV files of the same layout). A day with no file fails with Spark's
+    path-not-found error before anything is written."""
+    glob = workbook.dated_drop_glob(drop_root, day, extension=fmt)
+    if fmt == "csv":
+        cells = workbook.read_csv_files(spark, drop_root, glob)
+    else:
+        cells = workbook.read_workbooks(spark, drop_root, glob)
+    return load_bank_cells(cells, out)
+
+
 def load_bank_day(rows: DataFrame, day: date, out: str) -> DataFrame:
     """Loads the bank rows of the files named for ``day`` into the staging table.
 
@@ -43,9 +64,7 @@ def load_bank_day(rows: DataFrame, day: date, out: str) -> DataFrame:
     day_rows = bank_mis.files_for_day(rows, day)
     if day_rows.isEmpty():
         raise NoBankFileError(f"no bank file is named for business day {day.isoformat()}")
-    conformed = bank_mis.conform(day_rows)
-    sinks.overwrite(bank_mis.quarantined(conformed), f"{out}/{QUARANTINE}")
-    return sinks.overwrite(bank_mis.staged(conformed), f"{out}/{STAGING}")
+    return load_bank_cells(day_rows, out)
 
 
 def run_daily(spark: SparkSession, tables: Tables, cfg: ReconConfig, out: str) -> DataFrame:
