@@ -6,7 +6,7 @@ a date lives here, so one job definition serves every partner and every day.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -44,11 +44,12 @@ class ReconConfig:
     # how long a streamed request waits for its wallet credit
     credit_window_hours: int = 48
     top_agents: int = 20
-    extra: dict = field(default_factory=dict, compare=False)
+    # label of the card limits report; defaults to "<partner> card"
+    label: str | None = None
 
     @property
     def partner_label(self) -> str:
-        return f"{self.partner} card"
+        return self.label or f"{self.partner} card"
 
     def credit_comment(self, partner: str | None = None) -> str:
         return self.credit_comment_template.format(p=partner or self.partner)

@@ -143,14 +143,10 @@ def write_days(spark: SparkSession, path: str, days: list[date], column: str,
     pending = [d for d in days if not (resume and sinks.partition_done(spark, path, column, d))]
     if pending:
         rows = build(pending)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(path))
+        sinks.replace_days(rows, path, column, pending)
         empty = rows.drop(column).limit(0)
-        for d in pending:
-            if not sinks.partition_done(spark, path, column, d):
-                sinks.replace_partition(empty, path, column, d)
     else:
-        empty = build([days[0]]).drop(column).limit(0) if days else None
+        empty = build([days[0]]).drop(column).limit(0)
     schema = T.StructType(list(empty.schema.fields) + [T.StructField(column, T.DateType())])
     stored = spark.read.schema(schema).parquet(path)
     return stored.select(column, *empty.columns)

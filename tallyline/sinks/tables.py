@@ -66,3 +66,25 @@ def partition_done(spark: SparkSession, path: str, column: str, value: object) -
     """
     part = partition_path(path, column, value)
     return path_exists(spark, part) and not path_exists(spark, part + "/_temporary")
+
+
+def replace_days(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Replaces the partitions ``column=v`` for every ``v`` in ``values`` with the
+    rows of ``df`` (which must hold only those values).
+
+    One job writes all partitions with rows (dynamic partition overwrite); each
+    value without rows then gets an empty partition, withdrawing what it held.
+    The values present are collected once from the persisted result (one row
+    per value), so the result is not computed twice.
+    """
+    df = df.persist()
+    try:
+        present = {r[0] for r in df.select(column).distinct().collect()}
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(path))
+        empty = df.drop(column).limit(0)
+        for v in values:
+            if v not in present:
+                replace_partition(empty, path, column, v)
+    finally:
+        df.unpersist()

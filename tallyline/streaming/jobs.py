@@ -28,6 +28,7 @@ from tallyline.config import DEFAULT, ReconConfig
 from tallyline.functions import columns as C
 from tallyline.operators import dedup
 from tallyline.plans import exceptions, reports
+from tallyline.sinks import tables as sinks
 from tallyline.sources import bank_mis
 from tallyline.streaming.io import (BATCH, batch_writer, latest_by_key, read_batches,
                                     run_available, stream_dir, stream_table)
@@ -151,18 +152,9 @@ def _landed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 def _replace_days(df: DataFrame, path: str, days: list) -> None:
-    """Replaces the result partitions of ``days`` (an empty day gets an empty one)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-    spark = df.sparkSession
-    empty = df.drop("day").limit(0)
-    for d in days:
-        part = f"{path}/day={d.isoformat()}"
-        jvm = spark.sparkContext._jvm
-        hp = jvm.org.apache.hadoop.fs.Path(part)
-        fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hp):
-            empty.write.mode("overwrite").parquet(part)
+    """Replaces the result partitions of ``days``; a day without result rows gets
+    an empty partition, so rows it had before are withdrawn."""
+    sinks.replace_days(df, path, "day", days)
 
 
 def stream_daily_tracker(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT,
