@@ -124,12 +124,30 @@ def parse_posted_date(c: Column | str) -> Column:
                   F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
 
 
+def file_date_digits(path: Column | str) -> Column:
+    """The ``yyyymmdd`` text just before the last underscore of a file name, or
+    NULL. Plain string functions, no backtracking regular expression, since
+    this runs on every bank row."""
+    name = F.substring_index(col(path), "/", -1)
+    digits = F.substring_index(F.substring_index(name, "_", -2), "_", 1)
+    return F.when((F.instr(name, "_") > 0) & digits.rlike("^[0-9]{8}$"), digits)
+
+
 def file_business_date(path: Column | str) -> Column:
     """The business date a bank file is named for: the ``yyyymmdd`` just before
     the last underscore of the file name."""
-    name = F.regexp_extract(col(path), r"([^/]*)$", 1)
-    digits = F.regexp_extract(name, r"([0-9]{8})_[^_]*$", 1)
-    return F.try_to_date(F.when(digits != "", digits), "yyyyMMdd")
+    return F.try_to_date(file_date_digits(path), "yyyyMMdd")
+
+
+def file_named_for(path: Column | str, start: date, end: date) -> Column:
+    """The file is named for a business day from ``start`` to ``end``.
+
+    Compares the date text first (eight-digit text orders like the dates), so
+    the date is parsed only for files already in range."""
+    digits = file_date_digits(path)
+    lo, hi = start.strftime("%Y%m%d"), end.strftime("%Y%m%d")
+    in_range = (digits == lo) if lo == hi else digits.between(lo, hi)
+    return in_range & F.try_to_date(digits, "yyyyMMdd").isNotNull()
 
 
 def file_folder_date(path: Column | str) -> Column:

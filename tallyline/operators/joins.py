@@ -20,17 +20,21 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str,
-                           on: Column) -> DataFrame:
-    """Left outer join where many left rows may have a NULL key.
-
-    A NULL key never matches, but a shuffle join would still send every NULL
-    row to the same task. Those rows bypass the join and are appended back
-    with NULLs for the right side's columns, so the result is the same as a
-    plain left join with no hot task.
+def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                           extra: Column | None = None) -> DataFrame:
+    """Left outer join on ``left_key == right_key`` where many left rows may have
+    a NULL key.
+
+    A NULL key never matches, but a hash join would still send every NULL row
+    to the same task. Here a NULL key is replaced by a value no real key can
+    equal (a NUL character followed by a hash of the row), so those rows spread
+    over all tasks and still find no partner. The plan stays a single join,
+    without duplicating the left side's subtree. ``extra`` adds conditions.
     """
-    keyed = left.where(F.col(left_key).isNotNull()).join(right, on, "left")
-    unkeyed = left.where(F.col(left_key).isNull())
-    for field in right.schema.fields:
-        unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return keyed.unionByName(unkeyed.select(*keyed.columns))
+    spread = F.coalesce(F.col(left_key),
+                        F.concat(F.lit("\u0000"), F.xxhash64(*left.columns).cast("string")))
+    keyed = left.withColumn("_join_key", spread)
+    cond = keyed["_join_key"] == right[right_key]
+    if extra is not None:
+        cond = cond & extra
+    return keyed.join(right, cond, "left").drop("_join_key")

@@ -118,10 +118,8 @@ def transaction_recon(requests: DataFrame, ledger: DataFrame, owners: DataFrame,
     t = t.select(F.col("log_id").alias("t_log_id"), F.col("amount").alias("topup_amount"),
                  F.col("status").alias("topup_status"), F.col("reason").alias("topup_reason"),
                  "trans_type", *([F.col("day").alias("t_day")] if by_day else []))
-    cond = F.col("log_id") == F.col("t_log_id")
-    if by_day:
-        cond = cond & (F.col("report_day") == F.col("t_day"))
-    rlt = joins.left_join_nullable_key(rl, t, "log_id", cond)
+    rlt = joins.left_join_nullable_key(
+        rl, t, "log_id", "t_log_id", (F.col("report_day") == F.col("t_day")) if by_day else None)
 
     if by_day:
         b = bank_deposits(bank, start, end).withColumnRenamed("business_date", "b_day")
@@ -131,10 +129,9 @@ def transaction_recon(requests: DataFrame, ledger: DataFrame, owners: DataFrame,
                  F.col("cdm_card_num").alias("bank_card_no"),
                  F.col("transaction_amount").alias("bank_amount"),
                  *(["b_day"] if by_day else []))
-    cond = F.col("ref_no") == F.col("bank_transaction_id")
-    if by_day:
-        cond = cond & (F.col("report_day") == F.col("b_day"))
-    rltb = joins.left_join_nullable_key(rlt, b, "ref_no", cond)
+    rltb = joins.left_join_nullable_key(
+        rlt, b, "ref_no", "bank_transaction_id",
+        (F.col("report_day") == F.col("b_day")) if by_day else None)
 
     return rltb.select(
         *(["report_day"] if by_day else []),

@@ -3,8 +3,8 @@
 The bank sends one workbook per business day (sometimes several batches).
 Whatever the file format, each data row arrives as seven text cells plus the
 file path and the row number in the sheet. ``conform`` turns those cells into
-typed columns, and ``split_readable`` separates rows that can be staged from
-rows whose amount or deposit time cannot be read; the latter are quarantined
+typed columns; ``staged`` keeps the rows that can be staged and ``quarantined``
+the rows whose amount or deposit time cannot be read, which are set aside
 with their file and row, never silently dropped.
 """
 
@@ -62,12 +62,12 @@ def quarantined(conformed: DataFrame) -> DataFrame:
 
 def files_for_day(rows: DataFrame, day: date) -> DataFrame:
     """Rows of the files named for business day ``day``."""
-    return rows.where(C.file_business_date("source_file") == F.lit(day))
+    return rows.where(C.file_named_for("source_file", day, day))
 
 
 def files_for_days(rows: DataFrame, start: date, end: date) -> DataFrame:
     """Rows of the files named for a business day from ``start`` to ``end``."""
-    return rows.where(C.file_business_date("source_file").between(F.lit(start), F.lit(end)))
+    return rows.where(C.file_named_for("source_file", start, end))
 
 
 def stage_rows(rows: DataFrame) -> DataFrame:
