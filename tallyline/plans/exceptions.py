@@ -18,6 +18,7 @@ from tallyline.config import ReconConfig
 from tallyline.functions import columns as C
 from tallyline.operators import joins
 from tallyline.schemas import TOTAL
+from tallyline.sources import bank_mis
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -457,3 +458,34 @@ def open_items_carry_forward(requests: DataFrame, ledger: DataFrame, topups: Dat
         F.sum(F.coalesce("d_count", F.lit(0))).over(w).cast("bigint").alias("open_count"),
         C.total(F.sum(F.coalesce("d_amount", F.lit(0))).over(w)).alias("open_amount"),
         F.coalesce("opened_count", F.lit(0)).cast("bigint").alias("opened_count"))
+
+
+# --------------------------------------------------------------------------- set aside and charges
+
+def bank_quarantine_rows(rows: DataFrame) -> DataFrame:
+    """Bank rows of every file that the load sets aside, with what could not be read."""
+    q = bank_mis.quarantined(bank_mis.conform(rows))
+    return q.select("source_file", "sheet_row", C.file_business_date("source_file")
+                    .alias("business_date"), "bad_amount", "bad_date", "transaction_amount",
+                    "transaction_date")
+
+
+def charges_without_credit(ledger: DataFrame, cfg: ReconConfig) -> DataFrame:
+    """Card charges posted for a deposit that never received a wallet credit.
+
+    Each charge posting counts once; ``reversed`` tells whether a charge
+    reversal was posted for the same deposit.
+    """
+    credit, charge, reversal = cfg.ledger_comments()
+    charges = _credits(ledger, [charge])
+    credited = (ledger.where(F.col("comments") == credit)
+                .select(F.col("unique_identification_no").alias("c_id")).distinct())
+    reversed_ids = (ledger.where(F.col("comments") == reversal)
+                    .select(F.col("unique_identification_no").alias("r_id")).distinct())
+    open_charges = charges.join(credited, charges.unique_identification_no == credited.c_id,
+                                "left_anti")
+    return (open_charges.join(reversed_ids,
+                              open_charges.unique_identification_no == reversed_ids.r_id, "left")
+            .select("ledger_entry_id", "unique_identification_no", "retailer_wallet_id",
+                    "transfer_date", "amount_transferred",
+                    F.col("r_id").isNotNull().alias("reversed")))

@@ -399,3 +399,11 @@ def card_deposit_anomaly_scores(spark: SparkSession, root: str,
 def daily_deposit_forecast(spark: SparkSession, root: str,
                            cfg: ReconConfig = DEFAULT) -> DataFrame:
     return analytics.daily_deposit_forecast(_tables(spark, root).requests, cfg)
+
+
+def bank_quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    return exceptions.bank_quarantine_rows(_tables(spark, root).bank_rows)
+
+
+def charges_without_credit(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    return exceptions.charges_without_credit(_tables(spark, root).ledger, cfg)
