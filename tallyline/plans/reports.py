@@ -20,7 +20,6 @@ from tallyline.config import ReconConfig
 from tallyline.functions import columns as C
 from tallyline.operators import dedup, joins
 from tallyline.operators.topups import accepted_topups
-from tallyline.schemas import TOTAL
 from tallyline.sources import bank_mis
 
 TRACKER_COLUMNS = ["day", "request_count", "success_amount", "failed_amount",
