@@ -27,8 +27,8 @@ def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def _out(spark: SparkSession, name: str) -> str:
-    return session.table_path(spark, name)
+def _out(spark: SparkSession, name: str, source: str | None = None) -> str:
+    return session.table_path(spark, name, source)
 
 
 # --------------------------------------------------------------------------- bank file load
@@ -178,7 +178,7 @@ def tracker_history_append(spark: SparkSession, root: str,
                                       min(days), max(days))
         return rows.where(F.col("day").isin(*days))
 
-    out = history.write_days(spark, _out(spark, "daily_tracker_history"), cfg.days(), "day",
+    out = history.write_days(spark, _out(spark, "daily_tracker_history", root), cfg.days(), "day",
                              build)
     return out.select(*reports.TRACKER_COLUMNS)
 
@@ -195,14 +195,14 @@ def recon_detail_daily_overwrite(spark: SparkSession, root: str,
                                          staged, cfg, min(days), max(days), by_day=True)
         return rows.where(F.col("report_day").isin(*days))
 
-    return history.write_days(spark, _out(spark, "recon_detail_daily"), cfg.days(), "report_day",
+    return history.write_days(spark, _out(spark, "recon_detail_daily", root), cfg.days(), "report_day",
                               build)
 
 
 def bank_staging_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merges every bank file into the persistent all-days staging table."""
     t = _tables(spark, root)
-    return history.stage_files_into(_out(spark, "bank_staging_all"), t.bank_rows)
+    return history.stage_files_into(_out(spark, "bank_staging_all", root), t.bank_rows)
 
 
 # --------------------------------------------------------------------------- exceptions

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.tallyline.output.dir"
@@ -42,5 +44,12 @@ def output_root(spark: SparkSession) -> str:
     return shared.rstrip("/") + "/tallyline"
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}"
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Where table ``name`` is kept. Tables that carry progress (stream
+    checkpoints, resumable histories, merged staging) pass the input folder as
+    ``source``: their state then belongs to that input and is never resumed
+    against another one."""
+    if source is None:
+        return f"{output_root(spark)}/{name}"
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/by_source/{digest}/{name}"

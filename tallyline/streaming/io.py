@@ -42,8 +42,9 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def stream_dir(spark: SparkSession, name: str) -> str:
-    return session.table_path(spark, f"streams/{name}")
+def stream_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Folder of a stream's checkpoint and tables; it belongs to the input folder."""
+    return session.table_path(spark, f"streams/{name}", source)
 
 
 def batch_writer(path: str):

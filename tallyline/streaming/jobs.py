@@ -45,7 +45,7 @@ def request_stream_daily_totals(spark: SparkSession, root: str,
     """Request totals per day, partner code, status and description, kept up to
     date as request rows arrive; late-logged rows are never dropped."""
     _prepare(spark)
-    base = stream_dir(spark, "request_daily_totals")
+    base = stream_dir(spark, "request_daily_totals", root)
     rows = stream_table(spark, root, "deposit_requests", max_files_per_trigger)
     totals = (rows.groupBy(C.utc_day("log_date_time").alias("day"), "agg_id", "processing_status",
                            "processing_desc")
@@ -62,7 +62,7 @@ def stream_agent_daily_totals(spark: SparkSession, root: str, cfg: ReconConfig =
     """Running per-agent daily totals of the main partner's deposits. Partial
     aggregation before the state store folds the busiest agent's rows per task."""
     _prepare(spark)
-    base = stream_dir(spark, "agent_daily_totals")
+    base = stream_dir(spark, "agent_daily_totals", root)
     rows = stream_table(spark, root, "deposit_requests", max_files_per_trigger)
     ok = F.col("processing_status") == cfg.success
     totals = (rows.where(F.col("agg_id") == cfg.partner)
@@ -83,7 +83,7 @@ def bank_mis_stream_ingest(spark: SparkSession, root: str,
     """Stages bank rows as they land, setting unreadable rows aside; the
     checkpoint guarantees a landed file is loaded once, also after a restart."""
     _prepare(spark)
-    base = stream_dir(spark, "bank_ingest")
+    base = stream_dir(spark, "bank_ingest", root)
     conformed = bank_mis.conform(stream_table(spark, root, "bank_mis_rows", max_files_per_trigger))
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -108,7 +108,7 @@ def stream_bank_dedup(spark: SparkSession, root: str,
     card-second be dropped three days after it, the bank's largest delay.
     """
     _prepare(spark)
-    base = stream_dir(spark, "bank_dedup")
+    base = stream_dir(spark, "bank_dedup", root)
     staged = bank_mis.staged(bank_mis.conform(
         stream_table(spark, root, "bank_mis_rows", max_files_per_trigger)))
     firsts = (staged.withColumn("deposit_second", dedup.deposit_second())
@@ -168,7 +168,7 @@ def stream_daily_tracker(spark: SparkSession, root: str, cfg: ReconConfig = DEFA
     Once every source has been read the tracker equals the batch backfill.
     """
     _prepare(spark)
-    base = stream_dir(spark, "daily_tracker")
+    base = stream_dir(spark, "daily_tracker", root)
     out = base + "/tracker"
     sources = {
         "deposit_requests": C.utc_day("log_date_time"),
@@ -239,7 +239,7 @@ def stream_unmatched_bank_rows(spark: SparkSession, root: str,
     are re-flagged. A flag is thereby withdrawn as soon as its request arrives.
     """
     _prepare(spark)
-    base = stream_dir(spark, "unmatched_bank_rows")
+    base = stream_dir(spark, "unmatched_bank_rows", root)
     out = base + "/flags"
     bank_like = bank_mis.staged(bank_mis.conform(
         spark.createDataFrame([], stream_table(spark, root, "bank_mis_rows").schema))
@@ -302,7 +302,7 @@ def stream_credit_matching(spark: SparkSession, root: str, cfg: ReconConfig = DE
     dropped once the event-time watermark passes the window's end.
     """
     _prepare(spark)
-    base = stream_dir(spark, "credit_matching")
+    base = stream_dir(spark, "credit_matching", root)
     hours = cfg.credit_window_hours
     reqs = (stream_table(spark, root, "deposit_requests", max_files_per_trigger)
             .where((F.col("agg_id") == cfg.partner) & (F.col("processing_status") == cfg.success))

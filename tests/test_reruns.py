@@ -54,7 +54,8 @@ def test_detail_partition_is_replaced_not_appended(spark, out_dir, sf001):
     one = replace(DEFAULT, start=date(2024, 1, 5), end=date(2024, 1, 5))
     first = _rows(jobs.recon_detail_daily_overwrite(spark, sf001, one))
     from tallyline.plans import history
-    path = f"{out_dir}/recon_detail_daily"
+    from tallyline import session
+    path = session.table_path(spark, "recon_detail_daily", sf001)
     # rewriting the day (no resume) must replace, never duplicate
     t = jobs._tables(spark, sf001)
     from tallyline.plans import reports
@@ -131,3 +132,12 @@ def test_stream_picks_up_new_files_after_a_restart(spark, out_dir, sf001):
     got = _rows(streams.stream_agent_daily_totals(spark, src))
     con = oracle.duck(sf001)
     assert got == oracle.sql_rows(con, reference_sql("stream_agent_daily_totals"))
+
+
+def test_stateful_jobs_keep_inputs_apart(spark, out_dir, sf001, odd_dir):
+    """Progress kept for one input folder is never resumed against another."""
+    a = _rows(jobs.tracker_history_append(spark, sf001))
+    b = _rows(jobs.tracker_history_append(spark, odd_dir))
+    con = oracle.duck(odd_dir)
+    assert b == oracle.sql_rows(con, reference_sql("tracker_history_append"))
+    assert a != b
