@@ -160,3 +160,73 @@ def test_forecast_and_anomaly_shapes(spark, out_dir, sf001):
     a = jobs.card_deposit_anomaly_scores(spark, sf001)
     assert a.count() == a.select("card_no", "day").distinct().count()
     assert a.where("score < 0").count() == 0
+
+
+def test_forecast_held_out_week(spark, out_dir):
+    """Fit on history before 2024-01-25, forecast the next seven days, and
+    compare with what happened: close to the actual counts and no worse than
+    the plain daily mean by more than a small margin."""
+    from datetime import date, datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    from tallyline import session
+    from tallyline.config import DEFAULT
+    from tallyline.plans import analytics
+    from tallyline.sources.tables import Tables
+
+    from conftest import data_root
+    session.prepare(spark)
+    t = Tables(spark, str(data_root() / "sf0.01"))
+    cut = datetime(2024, 1, 25, tzinfo=timezone.utc)
+    train = t.requests.where(F.col("log_date_time") < F.lit(cut))
+    forecast = {(r.partner, r.day): r.forecast_count
+                for r in analytics.daily_deposit_forecast(train, DEFAULT).collect()}
+    actual = {(r.agg_id, r.d): r.n for r in (
+        t.requests.where((F.col("processing_status") == "S")
+                         & F.col("agg_id").isin(*DEFAULT.partners))
+        .groupBy("agg_id", F.to_date("log_date_time").alias("d")).agg(F.count("*").alias("n"))
+        .collect())}
+    for p in DEFAULT.partners:
+        history = [v for (q, d), v in actual.items() if q == p and d < date(2024, 1, 25)]
+        mean = sum(history) / len(history)
+        days = [d for (q, d) in forecast if q == p]
+        assert len(days) == 7
+        err = sum(abs(forecast[(p, d)] - actual[(p, d)]) / actual[(p, d)] for d in days) / 7
+        base = sum(abs(mean - actual[(p, d)]) / actual[(p, d)] for d in days) / 7
+        assert err <= 0.25
+        assert err <= 1.5 * base + 0.03
+
+
+def test_anomaly_scores_equal_pandas(spark, out_dir, sf001):
+    """Recomputes every card-day score from the raw rows with pandas."""
+    import pandas as pd
+
+    con = oracle.duck(sf001)
+    raw = con.execute("""
+        SELECT card_no, CAST(timezone('UTC', log_date_time) AS DATE) AS day,
+               count(*) FILTER (WHERE processing_status = 'S') AS n,
+               coalesce(SUM(amount) FILTER (WHERE processing_status = 'S'), 0) AS amount
+        FROM deposit_requests WHERE agg_id = 'BANK_A' AND card_no IS NOT NULL
+        GROUP BY ALL ORDER BY card_no, day""").df()
+    raw["day"] = pd.to_datetime(raw["day"]).dt.date
+    raw["amount"] = raw["amount"].astype(float)
+    raw["own_mean"] = raw.groupby("card_no")["amount"].transform(
+        lambda s: s.shift(1).expanding().mean())
+    raw["own_std"] = raw.groupby("card_no")["amount"].transform(
+        lambda s: s.shift(1).expanding().std(ddof=1))
+    peer = raw.groupby("day")["amount"].agg(["mean", "std"]).rename(
+        columns={"mean": "peer_mean", "std": "peer_std"})
+    raw = raw.join(peer, on="day")
+
+    def z(a, m, s):
+        return (a - m) / s if pd.notna(s) and s > 0 else 0.0
+
+    want = {(r.card_no, r.day): (z(r.amount, r.own_mean, r.own_std),
+                                 z(r.amount, r.peer_mean, r.peer_std))
+            for r in raw.itertuples()}
+    got = {(r.card_no, r.day): (r.z_own, r.z_peer)
+           for r in jobs.card_deposit_anomaly_scores(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, (zo, zp) in want.items():
+        assert abs(got[k][0] - zo) < 1e-6 and abs(got[k][1] - zp) < 1e-6, k
