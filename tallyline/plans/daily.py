@@ -7,6 +7,7 @@ the day leaves an empty table rather than the previous day's rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,27 +68,36 @@ def load_bank_day(rows: DataFrame, day: date, out: str) -> DataFrame:
     return load_bank_cells(day_rows, out)
 
 
-def run_daily(spark: SparkSession, tables: Tables, cfg: ReconConfig, out: str) -> DataFrame:
+def run_daily(spark: SparkSession, tables: Tables, cfg: ReconConfig, out: str,
+              parallel: int = 4) -> DataFrame:
     """Runs the whole daily job for ``cfg.day`` and returns the stored tracker row.
 
     The detail report covers ``cfg.start``..``cfg.end`` and takes its bank side
     from every file named in that period; the daily reports read the day's
-    staging table. The request log is read once per report, narrowed to the
-    columns and the day each one needs by the Parquet scan.
+    staging table. No report reads another, so after the load the seven are
+    written by ``parallel`` concurrent Spark jobs, which keeps a cluster busy
+    while small reports finish. Each write replaces its table; a failure in
+    any report fails the run after the others finish.
     """
     day = cfg.day
     staging = load_bank_day(tables.bank_rows, day, out)
     period_bank = bank_mis.stage_rows(bank_mis.files_for_days(tables.bank_rows, cfg.start,
                                                               cfg.end))
-    sinks.overwrite(reports.transaction_recon(tables.requests, tables.ledger, tables.owners,
-                                              tables.approvals, tables.topups, period_bank, cfg,
-                                              cfg.start, cfg.end), f"{out}/{DETAIL}")
-    sinks.overwrite(reports.card_limits_report(tables.requests, cfg, day), f"{out}/{CARD_LIMITS}")
-    sinks.overwrite(reports.ledger_summary(tables.ledger, cfg, day), f"{out}/{LEDGER_SUMMARY}")
-    sinks.overwrite(reports.topup_summary(tables.approvals, tables.topups, tables.requests, cfg,
-                                          day), f"{out}/{TOPUP_SUMMARY}")
-    sinks.overwrite(reports.request_summary(tables.requests, cfg, day), f"{out}/{REQUEST_SUMMARY}")
-    sinks.overwrite(reports.bank_summary(staging, day), f"{out}/{BANK_SUMMARY}")
-    return sinks.overwrite(
-        reports.daily_tracker(tables.requests, tables.ledger, tables.approvals, tables.topups,
-                              staging, cfg, day), f"{out}/{TRACKER}")
+    built = {
+        DETAIL: reports.transaction_recon(tables.requests, tables.ledger, tables.owners,
+                                          tables.approvals, tables.topups, period_bank, cfg,
+                                          cfg.start, cfg.end),
+        CARD_LIMITS: reports.card_limits_report(tables.requests, cfg, day),
+        LEDGER_SUMMARY: reports.ledger_summary(tables.ledger, cfg, day),
+        TOPUP_SUMMARY: reports.topup_summary(tables.approvals, tables.topups, tables.requests,
+                                             cfg, day),
+        REQUEST_SUMMARY: reports.request_summary(tables.requests, cfg, day),
+        BANK_SUMMARY: reports.bank_summary(staging, day),
+        TRACKER: reports.daily_tracker(tables.requests, tables.ledger, tables.approvals,
+                                       tables.topups, staging, cfg, day),
+    }
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = {name: pool.submit(sinks.overwrite, df, f"{out}/{name}")
+                   for name, df in built.items()}
+        stored = {name: f.result() for name, f in written.items()}
+    return stored[TRACKER]

@@ -54,3 +54,19 @@ def test_bank_total_ignores_row_order_and_partitioning(spark, rows, parts):
     b = _rows(reports.bank_summary(staged.repartition(parts).sortWithinPartitions("sheet_row"),
                                    BASE.date()))
     assert a == b
+
+
+def test_tracker_agrees_with_the_summaries(spark, out_dir, odd_dir):
+    """Whenever the tracker has a day, its bank amount is that day's bank
+    summary and its ledger amount the credit rows of the ledger summary."""
+    from tallyline.config import DEFAULT
+    from tallyline.plans import jobs
+
+    tracker = {r.day: r for r in jobs.tracker_backfill(spark, odd_dir).collect()}
+    bank = {r.day: r.amount for r in jobs.bank_summary_all_days(spark, odd_dir).collect()}
+    ledger = {r.day: r.amount for r in jobs.ledger_summary_all_days(spark, odd_dir).collect()
+              if r.comments == DEFAULT.credit_comment()}
+    assert tracker
+    for day, r in tracker.items():
+        assert r.bank_amount == bank.get(day, Decimal("0.00"))
+        assert r.ledger_amount == sum((v for d, v in ledger.items() if d == day), Decimal("0.00"))
