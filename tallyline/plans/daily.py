@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline import session
 from tallyline.config import ReconConfig
 from tallyline.plans import reports
 from tallyline.sinks import tables as sinks
@@ -52,7 +53,8 @@ def load_bank_drop(spark: SparkSession, drop_root: str, day: date, out: str,
         cells = workbook.read_csv_files(spark, drop_root, glob)
     else:
         cells = workbook.read_workbooks(spark, drop_root, glob)
-    return load_bank_cells(cells, out)
+    with session.one_file_per_task(spark):
+        return load_bank_cells(cells, out)
 
 
 def load_bank_day(rows: DataFrame, day: date, out: str) -> DataFrame:

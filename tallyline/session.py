@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +54,24 @@ def table_path(spark: SparkSession, name: str, source: str | None = None) -> str
         return f"{output_root(spark)}/{name}"
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{output_root(spark)}/by_source/{digest}/{name}"
+
+
+@contextmanager
+def one_file_per_task(spark: SparkSession):
+    """While active, Spark plans every input file as its own task.
+
+    Spark packs small files into one task; for whole-file decoding (bank
+    workbooks) one file per task spreads the decoding over the cluster. The
+    file open cost is raised to the partition size for the jobs started inside
+    the block, and the previous setting is restored afterwards.
+    """
+    key = "spark.sql.files.openCostInBytes"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728"))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
