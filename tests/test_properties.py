@@ -70,3 +70,21 @@ def test_tracker_agrees_with_the_summaries(spark, out_dir, odd_dir):
     for day, r in tracker.items():
         assert r.bank_amount == bank.get(day, Decimal("0.00"))
         assert r.ledger_amount == sum((v for d, v in ledger.items() if d == day), Decimal("0.00"))
+
+
+def test_detail_report_ignores_shuffle_partitions(spark, out_dir, sf001):
+    from tallyline.config import DEFAULT
+    from tallyline.plans import reports
+    from tallyline.sources import bank_mis
+    from tallyline.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    bank = bank_mis.stage_rows(t.bank_rows)
+    results = []
+    for n in ("1", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        df = reports.transaction_recon(t.requests, t.ledger, t.owners, t.approvals, t.topups,
+                                       bank, DEFAULT)
+        results.append(_rows(df))
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert results[0] == results[1]

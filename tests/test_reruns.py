@@ -141,3 +141,23 @@ def test_stateful_jobs_keep_inputs_apart(spark, out_dir, sf001, odd_dir):
     con = oracle.duck(odd_dir)
     assert b == oracle.sql_rows(con, reference_sql("tracker_history_append"))
     assert a != b
+
+
+def test_staging_merge_in_any_order_and_reloads(spark, out_dir, sf001):
+    """Files merged in two groups, in reverse order, with one file loaded again,
+    give the same staging table as one load of everything."""
+    from pyspark.sql import functions as F
+
+    from tallyline import session
+    from tallyline.plans import history
+    from tallyline.sources.tables import read_table
+
+    rows = read_table(spark, sf001, "bank_mis_rows")
+    files = sorted(r.source_file for r in rows.select("source_file").distinct().collect())
+    half = len(files) // 2
+    path = session.table_path(spark, "staging_merge_test")
+    history.stage_files_into(path, rows.where(F.col("source_file").isin(*files[half:])))
+    history.stage_files_into(path, rows.where(F.col("source_file").isin(*files[:half])))
+    merged = history.stage_files_into(path, rows.where(F.col("source_file") == files[0]))
+    con = oracle.duck(sf001)
+    assert _rows(merged) == oracle.sql_rows(con, reference_sql("bank_staging_upsert"))
