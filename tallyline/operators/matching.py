@@ -48,18 +48,22 @@ def greedy_time_match(left: DataFrame, right: DataFrame, window_seconds: int) ->
             .where(F.abs(F.col("l_us") - F.col("r_us")) <= F.lit(width))
             .select("key", "left_id", "right_id", "l_us", "r_us", "r_tie"))
 
-    # chains: events of a key split where consecutive times are more than a window apart
-    events = (cand.select("key", F.col("left_id").alias("eid"), F.col("l_us").alias("us"))
-              .unionByName(cand.select("key", F.col("right_id").alias("eid"),
-                                       F.col("r_us").alias("us")))
-              .distinct())
-    w = Window.partitionBy("key").orderBy("us", "eid")
-    events = events.withColumn(
-        "brk", F.when(F.col("us") - F.lag("us").over(w) > F.lit(width), 1).otherwise(0))
-    events = events.withColumn("chain", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding,
-                                                                       0)))
-    chains = events.select(F.col("key").alias("c_key"), F.col("eid").alias("c_eid"), "chain")
-    cand = cand.join(chains, (cand.key == chains.c_key) & (cand.left_id == chains.c_eid), "inner")
+    # chains: a key's events split where consecutive times are more than a window
+    # apart. Such a gap can only fall between two window-wide buckets, so the
+    # chain ids come from one (min, max) row per key and bucket: the window below
+    # sees at most one row per bucket, however many events a hot key has.
+    events = (cand.select("key", F.col("l_us").alias("us"))
+              .unionByName(cand.select("key", F.col("r_us").alias("us"))))
+    spans = (events.groupBy("key", F.floor(F.col("us") / F.lit(width)).alias("b"))
+             .agg(F.min("us").alias("lo"), F.max("us").alias("hi")))
+    w = Window.partitionBy("key").orderBy("b")
+    spans = spans.withColumn(
+        "brk", F.when(F.col("lo") - F.lag("hi").over(w) > F.lit(width), 1).otherwise(0))
+    spans = spans.withColumn("chain", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding,
+                                                                      0)))
+    chains = spans.select(F.col("key").alias("c_key"), F.col("b").alias("c_b"), "chain")
+    cand = cand.join(chains, (cand.key == chains.c_key)
+                     & (F.floor(cand.l_us / F.lit(width)) == chains.c_b), "inner")
 
     shaped = cand.select(
         "key", "chain", "left_id", "right_id",
