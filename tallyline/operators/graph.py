@@ -44,12 +44,18 @@ class WorkArea:
             fs.delete(p, True)
 
 
-def min_label_components(edges: DataFrame, labels: DataFrame, work: WorkArea) -> DataFrame:
+def min_label_components(edges: DataFrame, labels: DataFrame, work: WorkArea,
+                         label_node=None) -> DataFrame:
     """Labels every node with the smallest seed label in its connected component.
 
     ``edges(src, dst)`` are undirected; ``labels(node, label)`` lists every node
     with its seed label (NULL for nodes that carry none). Returns
     ``(node, label)``; a component without seeds keeps NULL labels.
+
+    When a label names a node (``label_node(label)`` gives its node id), each
+    round also lets a node take the current label of the node its label names
+    (pointer jumping). Labels never leave their component, so the result is the
+    same, but a long chain converges in far fewer rounds than its length.
     """
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -60,11 +66,16 @@ def min_label_components(edges: DataFrame, labels: DataFrame, work: WorkArea) ->
     while True:
         msgs = (frontier.join(both, frontier.node == both.src, "inner")
                 .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (current.join(msgs, "node", "left")
-                   .select("node", F.least("label", "offer").alias("label"),
-                           (F.col("offer").isNotNull()
-                            & (F.col("label").isNull() | (F.col("offer") < F.col("label"))))
-                           .alias("changed")))
+        step = current.join(msgs, "node", "left").select(
+            "node", "label", F.least("label", "offer").alias("new"))
+        if label_node is not None:
+            named = current.select(F.col("node").alias("j_node"), F.col("label").alias("jump"))
+            step = (step.join(named, label_node(F.col("new")) == F.col("j_node"), "left")
+                    .select("node", "label", F.least("new", "jump").alias("new")))
+        updated = step.select(
+            "node", F.col("new").alias("label"),
+            (F.col("new").isNotNull() & (F.col("label").isNull() | (F.col("new") < F.col("label"))))
+            .alias("changed"))
         updated = work.persist(updated)
         frontier = updated.where("changed").select("node", "label")
         current = updated.select("node", "label")

@@ -114,7 +114,7 @@ def agent_card_clusters(requests: DataFrame, owners: DataFrame, work: WorkArea)
     seeds = (agents.select(F.concat(a, "agent_id").alias("node"), F.col("agent_id").alias("label"))
              .unionByName(edges.select(F.col("dst").alias("node"),
                                        F.lit(None).cast("string").alias("label")).distinct()))
-    labels = min_label_components(edges, seeds, work)
+    labels = min_label_components(edges, seeds, work, label_node=lambda c: F.concat(a, c))
     kind = F.substring("node", 1, 1)
     sizes = (labels.groupBy(F.col("label").alias("cluster_id"))
              .agg(F.count_if(kind == "a").alias("cluster_agents"),
