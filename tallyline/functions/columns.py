@@ -91,9 +91,6 @@ def parse_amount(c: Column | str) -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), t.try_cast(MONEY))
 
 
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ISO_MS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
-_DMY = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _SERIAL = r"^[0-9]+(\.[0-9]+)?$"
 
 
@@ -109,12 +106,21 @@ def parse_deposit_time(c: Column | str) -> Column:
 
     ``yyyy-MM-dd HH:mm:ss`` with optional ``.SSS``, ``dd-MM-yyyy HH:mm:ss``, or
     a serial day number. Anything else, the empty cell included, gives NULL.
+
+    The layout is chosen by length and separator position, which costs almost
+    nothing; the strict parse of that one layout then rejects any other text.
+    This expression is evaluated in several filters of the bank reports, so it
+    is kept free of regular expressions except for the serial-day check.
     """
     t = F.trim(col(c))
-    return (F.when(t.rlike(_ISO), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
-            .when(t.rlike(_ISO_MS), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss.SSS")))
-            .when(t.rlike(_DMY), F.try_to_timestamp(t, F.lit("dd-MM-yyyy HH:mm:ss")))
-            .when(t.rlike(_SERIAL), serial_day_to_timestamp(t)))
+    n = F.length(t)
+    iso = F.substring(t, 5, 1) == "-"
+    dmy = F.substring(t, 3, 1) == "-"
+    return (F.when((n == 19) & iso, F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
+            .when((n == 23) & iso & (F.substring(t, 20, 1) == "."),
+                  F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss.SSS")))
+            .when((n == 19) & dmy, F.try_to_timestamp(t, F.lit("dd-MM-yyyy HH:mm:ss")))
+            .when(~iso & ~dmy & t.rlike(_SERIAL), serial_day_to_timestamp(t)))
 
 
 def parse_posted_date(c: Column | str) -> Column:
