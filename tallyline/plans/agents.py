@@ -3,7 +3,7 @@ clusters of agents that share deposit cards or wallets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.config import ReconConfig
@@ -125,3 +125,25 @@ def agent_card_clusters(requests: DataFrame, owners: DataFrame, work: WorkArea)
     return members.join(sizes, "cluster_id", "inner").select(
         "agent_id", "cluster_id", F.col("cluster_agents").cast("bigint"),
         F.col("cluster_cards").cast("bigint"), F.col("cluster_wallets").cast("bigint"))
+
+
+def agent_variance_ranking(daily: DataFrame, cfg: ReconConfig) -> DataFrame:
+    """The agents whose deposits and credits disagree the most over the period.
+
+    Sums each agent's daily reconciliation over the period and ranks agents by
+    the size of the net difference (largest first, then agent id). A top-k:
+    every task keeps its own best ``cfg.top_agents`` before one merge, and the
+    rank is numbered over those survivors only.
+    """
+    rows = daily.where(F.col("day").between(F.lit(cfg.start), F.lit(cfg.end)))
+    per_agent = (rows.groupBy("client_id")
+                 .agg(F.count(F.lit(1)).alias("days"),
+                      C.total(F.sum("success_amount")).alias("success_amount"),
+                      C.total(F.sum(F.col("ledger_amount") + F.col("topup_amount")))
+                      .alias("credited_amount"),
+                      C.total(F.sum("diff")).alias("diff")))
+    order = [F.abs("diff").desc(), F.col("client_id").asc()]
+    top = per_agent.orderBy(*order).limit(cfg.top_agents)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "client_id", F.col("days").cast("bigint"), "success_amount",
+                      "credited_amount", "diff")

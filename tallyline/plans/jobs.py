@@ -407,3 +407,10 @@ def bank_quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def charges_without_credit(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
     return exceptions.charges_without_credit(_tables(spark, root).ledger, cfg)
+
+
+def agent_variance_ranking(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, root)
+    daily_rows = agents.agent_daily_recon(t.requests, t.ledger, t.owners, t.approvals, t.topups,
+                                          cfg)
+    return agents.agent_variance_ranking(daily_rows, cfg)
