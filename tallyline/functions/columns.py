@@ -20,6 +20,7 @@ MILLIS_PER_DAY = 86400000
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -44,6 +45,7 @@ def in_days(ts: Column | str, start: date, end: date) -> Column:
 
 
 def on_day(ts: Column | str, day: date) -> Column:
+    """``ts`` falls on UTC day ``day``."""
     return in_days(ts, day, day)
 
 
@@ -58,6 +60,7 @@ def total(c: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
+    """An amount as decimal(18,2), the stored amount type."""
     return col(c).cast(MONEY)
 
 
@@ -67,6 +70,7 @@ def variance(a: Column | str, b: Column | str) -> Column:
 
 
 def net_total(a: Column | str, b: Column | str) -> Column:
+    """Sum of two zero-filled amounts."""
     return total(zero_filled(a) + zero_filled(b))
 
 
@@ -169,4 +173,5 @@ def drop_folder(day: date) -> str:
 
 
 def month_start(d: Column | str) -> Column:
+    """The first day of a date's month."""
     return F.trunc(col(d), "month")

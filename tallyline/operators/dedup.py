@@ -16,6 +16,7 @@ DEDUP_COLUMNS = ["cdm_card_num", "deposit_second", "source_file", "sheet_row", "
 
 
 def deposit_second(ts: str = "transaction_date"):
+    """The deposit time truncated to its whole second."""
     return F.date_trunc("second", F.col(ts))
 
 
@@ -37,4 +38,5 @@ def dedup_second(staged: DataFrame, scope: list[str] | None = None) -> DataFrame
 
 
 def dedup_columns(deduped: DataFrame) -> DataFrame:
+    """The deduplicated rows in the report's column order."""
     return deduped.select(*DEDUP_COLUMNS)

@@ -53,6 +53,7 @@ def bank_dedup_second(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- daily reports
 
 def accepted_topups(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Accepted card-deposit approvals of the period paired with their summed top-ups."""
     t = _tables(spark, root)
     return _accepted_topups(t.approvals, t.topups, t.requests, cfg, cfg.start, cfg.end)
 
@@ -67,36 +68,42 @@ def transaction_recon(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT
 
 
 def card_limits_report(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The day's extreme successful deposits and peak per-card use, written over the card limits table."""
     t = _tables(spark, root)
     return sinks.overwrite(reports.card_limits_report(t.requests, cfg, cfg.day),
                            _out(spark, daily.CARD_LIMITS))
 
 
 def ledger_summary(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The day's partner credits, charges and reversals by comment and type, written over its table."""
     t = _tables(spark, root)
     return sinks.overwrite(reports.ledger_summary(t.ledger, cfg, cfg.day),
                            _out(spark, daily.LEDGER_SUMMARY))
 
 
 def topup_summary(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The day's accepted top-ups for the partner's requests, written over its table."""
     t = _tables(spark, root)
     return sinks.overwrite(reports.topup_summary(t.approvals, t.topups, t.requests, cfg, cfg.day),
                            _out(spark, daily.TOPUP_SUMMARY))
 
 
 def request_summary(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The day's partner request amounts by status and description, written over its table."""
     t = _tables(spark, root)
     return sinks.overwrite(reports.request_summary(t.requests, cfg, cfg.day),
                            _out(spark, daily.REQUEST_SUMMARY))
 
 
 def bank_summary(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The day's deduplicated bank total from the day's files, written over its table."""
     t = _tables(spark, root)
     staged = bank_mis.stage_day(t.bank_rows, cfg.day)
     return sinks.overwrite(reports.bank_summary(staged, cfg.day), _out(spark, daily.BANK_SUMMARY))
 
 
 def daily_tracker(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The day's control totals and the two variances, written over the tracker table."""
     t = _tables(spark, root)
     staged = bank_mis.stage_day(t.bank_rows, cfg.day)
     df = reports.daily_tracker(t.requests, t.ledger, t.approvals, t.topups, staged, cfg, cfg.day)
@@ -112,6 +119,7 @@ def daily_recon_run(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT)
 # --------------------------------------------------------------------------- whole history
 
 def request_summary_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """Request amounts and counts per day, partner code, status and description."""
     t = _tables(spark, root)
     return reports.request_summary_by_day(t.requests).select(
         "day", "agg_id", "processing_status", "processing_desc", "amount", "request_count")
@@ -119,31 +127,37 @@ def request_summary_all_days(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_summary_all_days(spark: SparkSession, root: str,
                             cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Partner credits, charges and reversals per day, comment and type."""
     return reports.ledger_summary_by_day(_tables(spark, root).ledger, cfg)
 
 
 def topup_summary_all_days(spark: SparkSession, root: str,
                            cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Accepted top-ups per day, approval status and request partner."""
     t = _tables(spark, root)
     return reports.topup_summary_by_day(t.approvals, t.topups, t.requests, cfg)
 
 
 def bank_summary_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """The bank's deduplicated total for every business day with a file."""
     t = _tables(spark, root)
     return reports.bank_summary_by_day(bank_mis.stage_rows(t.bank_rows))
 
 
 def bank_summary_by_deposit_day(spark: SparkSession, root: str) -> DataFrame:
+    """The bank's deduplicated total per deposit day, counting rows that came late."""
     t = _tables(spark, root)
     return history.bank_summary_by_deposit_day(
         dedup.dedup_second(bank_mis.stage_rows(t.bank_rows)))
 
 
 def card_limits_all_days(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The card limits report for every day, with the day."""
     return reports.card_limits_by_day(_tables(spark, root).requests, cfg)
 
 
 def tracker_backfill(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Daily control totals for every day with partner requests, in one job."""
     t = _tables(spark, root)
     return reports.tracker_by_day(t.requests, t.ledger, t.approvals, t.topups,
                                   bank_mis.stage_rows(t.bank_rows), cfg)
@@ -151,17 +165,20 @@ def tracker_backfill(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT)
 
 def partner_daily_tracker(spark: SparkSession, root: str,
                           cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Daily control totals per partner: requests against ledger credits and top-ups."""
     t = _tables(spark, root)
     return history.partner_daily_tracker(t.requests, t.ledger, t.approvals, t.topups, cfg)
 
 
 def monthly_rollup(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Month totals per partner, summed from the daily per-partner totals."""
     t = _tables(spark, root)
     return history.monthly_rollup(
         history.partner_daily_tracker(t.requests, t.ledger, t.approvals, t.topups, cfg))
 
 
 def statement_variance(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Each day's net partner requests against the statement's settlement credits."""
     t = _tables(spark, root)
     return history.statement_variance(t.requests, t.statement, cfg, cfg.start, cfg.end)
 
@@ -212,119 +229,143 @@ def _deduped_bank(t: Tables) -> DataFrame:
 
 
 def duplicate_request_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Request ids logged more than once: exact repeats versus re-logged requests."""
     return exceptions.duplicate_request_ids(_tables(spark, root).requests)
 
 
 def duplicate_ledger_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger postings loaded more than once and the amount the copies add."""
     return exceptions.duplicate_ledger_loads(_tables(spark, root).ledger)
 
 
 def approval_repeats(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Approval ids recorded more than once: exact repeats versus re-approvals."""
     return exceptions.approval_repeats(_tables(spark, root).approvals, cfg)
 
 
 def topup_split_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Top-ups paid in several rows for one source id."""
     return exceptions.topup_split_payments(_tables(spark, root).topups)
 
 
 def wallet_owner_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Agents with several wallets and wallets with several agents."""
     return exceptions.wallet_owner_conflicts(_tables(spark, root).owners)
 
 
 def partner_text_variants(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Partner codes that miss exact filters only by case or surrounding spaces."""
     return exceptions.partner_text_variants(_tables(spark, root).requests, cfg)
 
 
 def topup_without_approval(spark: SparkSession, root: str,
                            cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Card-deposit top-ups without an accepted approval."""
     t = _tables(spark, root)
     return exceptions.topup_without_approval(t.topups, t.approvals, cfg)
 
 
 def approval_without_topup(spark: SparkSession, root: str,
                            cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Accepted card-deposit approvals for which nothing was paid."""
     t = _tables(spark, root)
     return exceptions.approval_without_topup(t.approvals, t.topups, cfg)
 
 
 def pending_requests_aging(spark: SparkSession, root: str,
                            cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Requests never resolved to success or failure, with their age."""
     return exceptions.pending_requests_aging(_tables(spark, root).requests, cfg)
 
 
 def late_logged_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Request rows logged on a later day than their business date."""
     return exceptions.late_logged_requests(_tables(spark, root).requests)
 
 
 def card_limit_breaches(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Card-days of successful partner deposits above the count or amount limit."""
     return exceptions.card_limit_breaches(_tables(spark, root).requests, cfg)
 
 
 def top_agents_by_deposits(spark: SparkSession, root: str,
                            cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The agents with the largest successful partner deposit totals."""
     return exceptions.top_agents_by_deposits(_tables(spark, root).requests, cfg)
 
 
 def credit_latency(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Seconds from logging a successful partner deposit to its first credit."""
     t = _tables(spark, root)
     return exceptions.credit_latency(t.requests, t.ledger, cfg)
 
 
 def cross_day_credits(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Partner credits posted on another day than their request was logged."""
     t = _tables(spark, root)
     return exceptions.cross_day_credits(t.ledger, t.requests, cfg)
 
 
 def ledger_only_credits(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Partner deposit credits that name no logged request."""
     t = _tables(spark, root)
     return exceptions.ledger_only_credits(t.ledger, t.requests, cfg)
 
 
 def unknown_wallet_credits(spark: SparkSession, root: str,
                            cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Partner deposit credits posted to wallets no agent owns."""
     t = _tables(spark, root)
     return exceptions.unknown_wallet_credits(t.ledger, t.owners, cfg)
 
 
 def double_credited_requests(spark: SparkSession, root: str,
                              cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Requests credited more than once, by the ledger, by top-ups or both."""
     t = _tables(spark, root)
     return exceptions.double_credited_requests(t.requests, t.ledger, t.topups, cfg)
 
 
 def failed_but_credited(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Requests that only ever failed but still received a credit or top-up."""
     t = _tables(spark, root)
     return exceptions.failed_but_credited(t.requests, t.ledger, t.topups, cfg)
 
 
 def missing_credit_requests(spark: SparkSession, root: str,
                             cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Successful partner requests never credited by ledger or accepted top-up."""
     t = _tables(spark, root)
     return exceptions.missing_credit_requests(t.requests, t.ledger, t.approvals, t.topups, cfg)
 
 
 def amount_mismatch_requests(spark: SparkSession, root: str,
                              cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Successful partner requests whose credited or bank amount differs."""
     t = _tables(spark, root)
     return exceptions.amount_mismatch_requests(t.requests, t.ledger, t.topups, _deduped_bank(t),
                                                cfg)
 
 
 def late_bank_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Bank rows that arrived in a later day's file than their deposit day."""
     return exceptions.late_bank_rows(bank_mis.stage_rows(_tables(spark, root).bank_rows))
 
 
 def bank_same_second_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Card-seconds holding different bank ids, where dedup drops a deposit."""
     return exceptions.bank_same_second_collisions(
         bank_mis.stage_rows(_tables(spark, root).bank_rows))
 
 
 def unmatched_bank_deposits(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated bank rows whose reference matches no logged request."""
     t = _tables(spark, root)
     return exceptions.unmatched_bank_deposits(_deduped_bank(t), t.requests)
 
 
 def bank_coverage_by_day(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Per day: partner requests the bank reported, and bank rows matching none."""
     t = _tables(spark, root)
     staged = bank_mis.stage_rows(t.bank_rows)
     return exceptions.bank_coverage_by_day(t.requests, dedup.dedup_second(staged),
@@ -333,6 +374,7 @@ def bank_coverage_by_day(spark: SparkSession, root: str, cfg: ReconConfig = DEFA
 
 def open_items_carry_forward(spark: SparkSession, root: str,
                              cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Open (uncredited) successful partner deposits at each day's end."""
     t = _tables(spark, root)
     return exceptions.open_items_carry_forward(t.requests, t.ledger, t.topups, cfg)
 
@@ -341,34 +383,40 @@ def open_items_carry_forward(spark: SparkSession, root: str,
 
 def approx_distinct_cards_per_day(spark: SparkSession, root: str,
                                   cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Approximate distinct deposit cards per day and partner."""
     return approx.approx_distinct_cards_per_day(_tables(spark, root).requests, cfg)
 
 
 def deposit_amount_quantiles(spark: SparkSession, root: str,
                              cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Approximate amount quantiles of successful deposits per partner."""
     return approx.deposit_amount_quantiles(_tables(spark, root).requests, cfg)
 
 
 def approx_credit_latency_quantiles(spark: SparkSession, root: str,
                                     cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Approximate daily quantiles of request-to-credit latency."""
     t = _tables(spark, root)
     return approx.approx_credit_latency_quantiles(
         exceptions.credit_latency(t.requests, t.ledger, cfg))
 
 
 def approx_top_cards(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Cards carrying at least one percent of successful partner deposits."""
     return approx.approx_top_cards(_tables(spark, root).requests, cfg)
 
 
 # --------------------------------------------------------------------------- agents and review aids
 
 def agent_daily_recon(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Per agent and day: successful deposits against credits and top-ups."""
     t = _tables(spark, root)
     return agents.agent_daily_recon(t.requests, t.ledger, t.owners, t.approvals, t.topups, cfg)
 
 
 def agent_monthly_statement(spark: SparkSession, root: str,
                             cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Per agent and month: partner credits, charges and reversals."""
     t = _tables(spark, root)
     return agents.agent_monthly_statement(t.ledger, t.owners, cfg)
 
@@ -386,30 +434,36 @@ def agent_card_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def fuzzy_bank_request_match(spark: SparkSession, root: str,
                              cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Pairs bank rows and requests that both lack a reference, closest first."""
     t = _tables(spark, root)
     return analytics.fuzzy_bank_request_match(t.requests, _deduped_bank(t), cfg)
 
 
 def card_deposit_anomaly_scores(spark: SparkSession, root: str,
                                 cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Scores card-days against the card's history and its peers."""
     t = _tables(spark, root)
     return analytics.card_deposit_anomaly_scores(t.requests, _deduped_bank(t), cfg)
 
 
 def daily_deposit_forecast(spark: SparkSession, root: str,
                            cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Seven-day forecast of each partner's successful deposits."""
     return analytics.daily_deposit_forecast(_tables(spark, root).requests, cfg)
 
 
 def bank_quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Bank rows the load sets aside, with what could not be read."""
     return exceptions.bank_quarantine_rows(_tables(spark, root).bank_rows)
 
 
 def charges_without_credit(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Partner card charges for deposits that were never credited."""
     return exceptions.charges_without_credit(_tables(spark, root).ledger, cfg)
 
 
 def agent_variance_ranking(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The agents whose deposits and credits disagree the most over the period."""
     t = _tables(spark, root)
     daily_rows = agents.agent_daily_recon(t.requests, t.ledger, t.owners, t.approvals, t.topups,
                                           cfg)

@@ -217,6 +217,7 @@ def ledger_summary_by_day(ledger: DataFrame, cfg: ReconConfig, start: date | Non
 
 
 def ledger_summary(ledger: DataFrame, cfg: ReconConfig, day: date | None = None) -> DataFrame:
+    """The ledger summary of one day: partner credits, charges and reversals."""
     day = day or cfg.day
     return ledger_summary_by_day(ledger, cfg, day, day).select("day", "comments", "trans_type",
                                                                "amount")
@@ -256,6 +257,7 @@ def request_summary_by_day(requests: DataFrame, start: date | None = None,
 
 
 def request_summary(requests: DataFrame, cfg: ReconConfig, day: date | None = None) -> DataFrame:
+    """The request summary of one day: the partner's amounts by status."""
     day = day or cfg.day
     return (request_summary_by_day(partner_requests(requests, cfg, day, day), day, day)
             .select("day", "amount", "agg_id", "processing_status", "processing_desc"))
@@ -271,6 +273,7 @@ def bank_summary_by_day(bank: DataFrame, start: date | None = None,
 
 
 def bank_summary(bank: DataFrame, day: date) -> DataFrame:
+    """The bank summary of one day: at most one row."""
     return bank_summary_by_day(bank, day, day).select("amount", "day")
 
 

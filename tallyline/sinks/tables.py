@@ -34,6 +34,7 @@ def append(df: DataFrame, path: str) -> None:
 
 
 def partition_path(path: str, column: str, value: object) -> str:
+    """The folder of partition ``column=value`` of a table."""
     if isinstance(value, date):
         value = value.isoformat()
     return f"{path}/{column}={value}"

@@ -81,6 +81,7 @@ def stage_day(rows: DataFrame, day: date) -> DataFrame:
 
 
 def with_business_date(df: DataFrame) -> DataFrame:
+    """Adds the business date each row's file is named for."""
     return df.withColumn("business_date", C.file_business_date("source_file"))
 
 
