@@ -15,6 +15,7 @@ micro-batch touched, so every batch costs in proportion to its own days.
 from __future__ import annotations
 
 import json
+import threading
 from datetime import timedelta
 
 import pandas as pd
@@ -123,12 +124,13 @@ def stream_bank_dedup(spark: SparkSession, root: str,
 
 # --------------------------------------------------------------------------- landed days
 
-def _land(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str,
-          after_batch=None, extra_days=None) -> None:
-    """Appends each micro-batch to a landing table partitioned by ``day`` (and
-    batch, for idempotent replays), then calls ``after_batch(days)`` with the
-    days the batch touched (plus ``extra_days(batch)``, days it affects
-    indirectly). The day list is one small collect of distinct days."""
+def _landing_writer(path: str, after_batch=None, extra_days=None, lock=None):
+    """foreachBatch function appending each micro-batch to a landing table
+    partitioned by ``day`` (and batch, for idempotent replays), then calling
+    ``after_batch(days)`` with the days the batch touched (plus
+    ``extra_days(batch)``, days it affects indirectly). The day list is one
+    small collect of distinct days. With ``lock``, the follow-up runs while
+    holding it, so concurrent sources never recompute a day at the same time."""
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
         df.write.mode("overwrite").partitionBy("day").parquet(f"{path}/{BATCH}={batch_id}")
@@ -138,10 +140,20 @@ def _land(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str,
                 days |= set(extra_days(df))
             days = sorted(d for d in days if d is not None)
             if days:
-                after_batch(days)
+                if lock is None:
+                    after_batch(days)
+                else:
+                    with lock:
+                        after_batch(days)
         df.unpersist()
+    return write
+
 
-    run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+def _land(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str,
+          after_batch=None, extra_days=None) -> None:
+    """Runs one landing stream over everything available now."""
+    run_available(stream.writeStream.foreachBatch(_landing_writer(path, after_batch, extra_days))
+                  .option("checkpointLocation", checkpoint))
 
 
 def _landed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -198,15 +210,22 @@ def stream_daily_tracker(spark: SparkSession, root: str, cfg: ReconConfig = DEFA
         hit = paid.join(requests.select("log_id"), paid.source_tid == requests.log_id, "left_semi")
         return [r.day for r in hit.select("day").distinct().collect()]
 
-    for name, day in sources.items():
-        stream = stream_table(spark, root, name, max_files_per_trigger).withColumn("day", day)
+    # the five sources stream side by side; day recomputes take turns
+    lock = threading.Lock()
+    streams = {name: stream_table(spark, root, name, max_files_per_trigger).withColumn("day", day)
+               for name, day in sources.items()}
+    streams["bank_mis_rows"] = bank_mis.staged(bank_mis.conform(
+        stream_table(spark, root, "bank_mis_rows", max_files_per_trigger))).withColumn(
+        "day", C.file_business_date("source_file"))
+    running = []
+    for name, stream in streams.items():
         extra = topup_days_of if name == "deposit_requests" else None
-        _land(spark, stream, f"{base}/landed/{name}", f"{base}/_checkpoint/{name}", recompute,
-              extra)
-    bank = bank_mis.staged(bank_mis.conform(
-        stream_table(spark, root, "bank_mis_rows", max_files_per_trigger)))
-    _land(spark, bank.withColumn("day", C.file_business_date("source_file")),
-          f"{base}/landed/bank_mis_rows", f"{base}/_checkpoint/bank_mis_rows", recompute)
+        writer = _landing_writer(f"{base}/landed/{name}", recompute, extra, lock)
+        running.append(stream.writeStream.foreachBatch(writer)
+                       .option("checkpointLocation", f"{base}/_checkpoint/{name}")
+                       .trigger(availableNow=True).start())
+    for query in running:
+        query.awaitTermination()
     schema = T.StructType([f for f in _tracker_schema(spark, like, cfg).fields if f.name != "day"]
                           + [T.StructField("day", T.DateType())])
     return _read_or_empty(spark, out, schema).select(*reports.TRACKER_COLUMNS)
