@@ -78,3 +78,44 @@ def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     last = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _snapshot_ids(spark: SparkSession, path: str) -> list[int]:
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def current_view(spark: SparkSession, base: str, schema: T.StructType,
+                 keys: list[str]) -> DataFrame:
+    """The current result of an updating stream whose changes are written by
+    ``batch_writer`` under ``base/data``.
+
+    Each call folds only the batches newer than the last snapshot into it and
+    stores the outcome as a new snapshot (``base/snapshots/upto=<batch>``), so
+    the work per call follows the state and the new changes, not the whole
+    history of the stream.
+    """
+    changes = read_batches(spark, f"{base}/data", schema)
+    snaps = _snapshot_ids(spark, f"{base}/snapshots")
+    last = snaps[-1] if snaps else None
+    newer = changes if last is None else changes.where(F.col(BATCH) > F.lit(last))
+    top = newer.agg(F.max(BATCH)).first()[0]
+    if top is None:
+        if last is None:
+            return latest_by_key(changes, keys)
+        return spark.read.schema(schema).parquet(f"{base}/snapshots/upto={last}")
+    if last is not None:
+        previous = (spark.read.schema(schema).parquet(f"{base}/snapshots/upto={last}")
+                    .withColumn(BATCH, F.lit(last).cast("long")))
+        newer = previous.unionByName(newer)
+    merged = latest_by_key(newer, keys).select(*schema.fieldNames())
+    target = f"{base}/snapshots/upto={top}"
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.schema(schema).parquet(target)

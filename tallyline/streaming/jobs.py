@@ -31,7 +31,7 @@ from tallyline.operators import dedup
 from tallyline.plans import exceptions, reports
 from tallyline.sinks import tables as sinks
 from tallyline.sources import bank_mis
-from tallyline.streaming.io import (BATCH, batch_writer, latest_by_key, read_batches,
+from tallyline.streaming.io import (BATCH, batch_writer, current_view, read_batches,
                                     run_available, stream_dir, stream_table)
 
 
@@ -55,7 +55,7 @@ def request_stream_daily_totals(spark: SparkSession, root: str,
     run_available(totals.writeStream.outputMode("update").foreachBatch(batch_writer(base + "/data"))
                   .option("checkpointLocation", base + "/_checkpoint"))
     keys = ["day", "agg_id", "processing_status", "processing_desc"]
-    return latest_by_key(read_batches(spark, base + "/data", totals.schema), keys)
+    return current_view(spark, base, totals.schema, keys)
 
 
 def stream_agent_daily_totals(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT,
@@ -74,7 +74,7 @@ def stream_agent_daily_totals(spark: SparkSession, root: str, cfg: ReconConfig =
                    .alias("success_amount")))
     run_available(totals.writeStream.outputMode("update").foreachBatch(batch_writer(base + "/data"))
                   .option("checkpointLocation", base + "/_checkpoint"))
-    return latest_by_key(read_batches(spark, base + "/data", totals.schema), ["client_id", "day"])
+    return current_view(spark, base, totals.schema, ["client_id", "day"])
 
 
 # --------------------------------------------------------------------------- bank rows
@@ -378,5 +378,5 @@ def stream_credit_matching(spark: SparkSession, root: str, cfg: ReconConfig = DE
     run_available(matched.writeStream.outputMode("update")
                   .foreachBatch(batch_writer(base + "/data"))
                   .option("checkpointLocation", base + "/_checkpoint"))
-    return latest_by_key(read_batches(spark, base + "/data", MATCH_OUT), ["log_id"])
+    return current_view(spark, base, MATCH_OUT, ["log_id"])
 
