@@ -35,26 +35,41 @@ class NoBankFileError(FileNotFoundError):
     """No bank file is named for the business day; nothing was loaded."""
 
 
-def load_bank_cells(cells: DataFrame, out: str) -> DataFrame:
+class UnreadableBankRowsError(ValueError):
+    """A strict load found bank rows whose amount or deposit time cannot be read."""
+
+
+def load_bank_cells(cells: DataFrame, out: str, strict: bool = False) -> DataFrame:
     """Loads bank rows given as text cells (from the rows table, workbooks or CSV
-    files) into the staging table, quarantining unreadable rows."""
+    files) into the staging table, quarantining unreadable rows.
+
+    With ``strict`` the load fails instead when any row is unreadable, naming
+    the files involved, and the staging table is left as it was.
+    """
     conformed = bank_mis.conform(cells)
-    sinks.overwrite(bank_mis.quarantined(conformed), f"{out}/{QUARANTINE}")
+    quarantine = sinks.overwrite(bank_mis.quarantined(conformed), f"{out}/{QUARANTINE}")
+    if strict:
+        bad = (quarantine.groupBy("source_file").count().orderBy("source_file")
+               .limit(20).collect())
+        if bad:
+            files = ", ".join(f"{r.source_file} ({r['count']} rows)" for r in bad)
+            raise UnreadableBankRowsError(f"unreadable amount or deposit time in {files}")
     return sinks.overwrite(bank_mis.staged(conformed), f"{out}/{STAGING}")
 
 
 def load_bank_drop(spark: SparkSession, drop_root: str, day: date, out: str,
-                   fmt: str = "xlsx") -> DataFrame:
+                   fmt: str = "xlsx", strict: bool = False) -> DataFrame:
     """Loads the business day's files from the dated drop folders (workbooks, or
     CSV files of the same layout). A day with no file fails with Spark's
-    path-not-found error before anything is written."""
+    path-not-found error before anything is written; ``strict`` fails on any
+    unreadable row (see ``load_bank_cells``)."""
     glob = workbook.dated_drop_glob(drop_root, day, extension=fmt)
     if fmt == "csv":
         cells = workbook.read_csv_files(spark, drop_root, glob)
     else:
         cells = workbook.read_workbooks(spark, drop_root, glob)
     with session.one_file_per_task(spark):
-        return load_bank_cells(cells, out)
+        return load_bank_cells(cells, out, strict)
 
 
 def load_bank_day(rows: DataFrame, day: date, out: str) -> DataFrame:

@@ -172,3 +172,15 @@ def test_csv_files(spark, out_dir):
     got = sorted((r.source_file, r.sheet_row, r.transaction_amount) for r in staged.collect())
     name = "mis/2024/01/23/CASH DEPOSIT MIS/DEPOSIT_MIS_20240122_000.xlsx"
     assert got == [(name, 2, Decimal("1500.00")), (name, 4, Decimal("25.00"))]
+
+
+def test_strict_load_fails_naming_the_file_and_keeps_staging(spark, out_dir):
+    root = tempfile.mkdtemp(prefix="run-")
+    _drop(root, "2024/01/23", "DEPOSIT_MIS_20240122_000.xlsx", {1: HEADER,
+          2: ["Q1", "K1", "R1", "10", "2024-01-22 10:00:00", "", ""]})
+    daily.load_bank_drop(spark, root, date(2024, 1, 22), out_dir, strict=True)
+    _drop(root, "2024/01/24", "DEPOSIT_MIS_20240123_000.xlsx", {1: HEADER,
+          2: ["Q2", "K1", "R2", "NA", "2024-01-23 10:00:00", "", ""]})
+    with pytest.raises(daily.UnreadableBankRowsError, match="DEPOSIT_MIS_20240123_000.xlsx"):
+        daily.load_bank_drop(spark, root, date(2024, 1, 23), out_dir, strict=True)
+    assert [r.request_id for r in spark.read.parquet(f"{out_dir}/{daily.STAGING}").collect()] == ["Q1"]
