@@ -38,10 +38,12 @@ def fuzzy_bank_request_match(requests: DataFrame, deduped_bank: DataFrame,
                         F.struct(F.col("source_file").alias("a"), F.col("sheet_row").alias("b"))
                         .alias("tie"))
     pairs = greedy_time_match(left, right, cfg.match_window_seconds)
-    rows = right.select(F.col("id").alias("rid"), F.col("tie.a").alias("source_file"),
-                        F.col("tie.b").alias("sheet_row"))
-    return (pairs.join(rows, pairs.right_id == rows.rid, "inner")
-            .select(F.col("left_id").alias("log_id"), "source_file", "sheet_row", "gap_seconds"))
+    # the bank row id is "<file>#<row>": split at the last '#' instead of joining back
+    row = F.substring_index("right_id", "#", -1)
+    source_file = F.expr("substring(right_id, 1, length(right_id) - "
+                         "length(substring_index(right_id, '#', -1)) - 1)")
+    return pairs.select(F.col("left_id").alias("log_id"), source_file.alias("source_file"),
+                        row.cast("int").alias("sheet_row"), "gap_seconds")
 
 
 def card_deposit_anomaly_scores(requests: DataFrame, deduped_bank: DataFrame,
