@@ -41,3 +41,27 @@ def test_pending_age_is_rounded_down_and_may_be_negative(spark):
     got = {r.log_id: r.age_hours for r in exceptions.pending_requests_aging(df, DEFAULT).collect()}
     assert got == {"P1": 5, "P2": -1}
     assert DEFAULT.as_of_day == date(2024, 2, 1)
+
+
+def test_wallet_conflicts_count_pairs_once_and_rows_each_time(spark):
+    owners = spark.createDataFrame([
+        ("A1", "W1"), ("A1", "W1"), ("A1", "W2"), ("A1", None),   # two wallets, four rows
+        ("A2", "W3"), ("A3", "W3"),                               # one wallet, two agents
+        ("A4", "W4"), ("A4", "W4"),                               # a repeat is no conflict
+    ], schemas.WALLET_OWNERS)
+    got = {(r.entity_type, r.entity_id, r.linked_count, r.row_count)
+           for r in exceptions.wallet_owner_conflicts(owners).collect()}
+    assert got == {("retailer", "A1", 2, 4), ("wallet", "W3", 2, 2)}
+
+
+def test_partner_variants(spark):
+    at = datetime(2024, 1, 10, 8)
+    rows = [req("V1", "K1", at, "10.00", partner="bank_a"),
+            req("V2", "K1", at, "5.00", partner=" BANK_B "),
+            req("V3", "K1", at, "1.00", partner="BANK_A"),
+            req("V4", "K1", at, "1.00", partner="BANK_D"),
+            req("V5", "K1", at, "2.00", partner="bank_a")]
+    df = spark.createDataFrame(rows, schemas.DEPOSIT_REQUESTS)
+    got = {(r.agg_id, r.normalized, r.row_count, r.amount)
+           for r in exceptions.partner_text_variants(df, DEFAULT).collect()}
+    assert got == {("bank_a", "BANK_A", 2, Decimal("12.00")), (" BANK_B ", "BANK_B", 1, Decimal("5.00"))}
