@@ -1,0 +1 @@
+"""Column expressions shared by the reports: days, amounts, variances and bank cell parsing."""

@@ -1,0 +1 @@
+"""Streaming versions of the jobs, with checkpointed progress and idempotent sinks."""
