@@ -69,57 +69,60 @@ def _sets(words: int):
     return run
 
 
-def _candidates(sets: DataFrame, scratch: Scratch, similarity: float, trees: int, small: int,
-                depth: int) -> tuple[DataFrame, DataFrame | None]:
-    """Candidate pairs (a, b) of ``sets(rep, sig)``, and the members (node, doc) of
-    nodes that are still large at the last level."""
-    members = sets.select(
-        F.explode(F.array(*[F.xxhash64(F.lit(t), F.col("sig")[t]) for t in range(trees)])).alias("node"),
-        F.col("rep").alias("doc"))
-    pairs, left = [], None
-    for level in range(depth):
-        members = scratch.table(members, f"members{level}")
-        stats = scratch.table(
-            members.groupBy("node").agg(F.count("*").alias("n"),
-                                        F.min(F.struct(F.xxhash64("doc").alias("h"), "doc"))["doc"].alias("pivot"))
-            .where("n > 1"), f"nodes{level}")
-        within = members.join(stats, "node")
-        few = within.where(F.col("n") <= small).select("node", "doc")
-        other = few.select("node", F.col("doc").alias("b"))
-        pairs.append(few.withColumnRenamed("doc", "a").join(other, "node").where("a < b").select("a", "b"))
-        if stats.where(F.col("n") > small).isEmpty():
-            left = None
-            break
-        large = scratch.table(within.where(F.col("n") > small).select("node", "doc", "pivot"), f"large{level}")
-        pairs.append(large.where("doc <> pivot").select(F.least("doc", "pivot").alias("a"),
-                                                        F.greatest("doc", "pivot").alias("b")))
-        left = large.select("node", "doc")
-        pick = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(HASHES)).cast("int")
-        again = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(HASHES)).cast("int")
-        more = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1000)) < 1000 * (1 / similarity - 1)
-        members = (left.join(sets.select(F.col("rep").alias("doc"), "sig"), "doc")
-                   .select(F.explode(F.when(more & (pick != again), F.array(pick, again)).otherwise(F.array(pick)))
-                           .alias("c"), "node", "doc", "sig")
-                   .select(F.xxhash64("node", "c", F.get("sig", F.col("c"))).alias("node"), "doc"))
-    found = pairs[0]
-    for more_pairs in pairs[1:]:
-        found = found.unionByName(more_pairs)
-    return found.distinct(), left
+def _branch(members: DataFrame, scratch: Scratch, small: int, name: str) -> tuple[DataFrame, DataFrame]:
+    """One level of the trees. ``members(node, doc, component)`` lists who is in which
+    node and what each document is already linked with; nodes that hold a single
+    component have nothing left to find and end here.
+
+    Returns the candidate pairs (a, b) of this level, and the members of large nodes.
+    """
+    stats = (members.groupBy("node")
+             .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+                  F.min(F.struct(F.xxhash64("doc").alias("order"), "doc", "component")).alias("pivot"))
+             .where("low < high"))
+    within = scratch.table(members.join(scratch.table(stats, f"nodes{name}"), "node"), f"within{name}")
+    few = within.where(F.col("n") <= small)
+    pairs = (few.select("node", F.col("doc").alias("a"), F.col("component").alias("ca"))
+             .join(few.select("node", F.col("doc").alias("b"), F.col("component").alias("cb")), "node")
+             .where("a < b and ca <> cb").select("a", "b"))
+    large = within.where(F.col("n") > small)
+    star = large.where("component <> pivot.component").select(
+        F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b"))
+    return pairs.unionByName(star).distinct(), large.select("node", "doc", "component")
+
+
+def _children(large: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Sends the documents of every large node to the children it selects."""
+    pick = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(HASHES)).cast("int")
+    again = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(HASHES)).cast("int")
+    more = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1000)) < 1000 * (1 / similarity - 1)
+    chosen = F.when(more & (pick != again), F.array(pick, again)).otherwise(F.array(pick))
+    return (large.join(sets.select(F.col("rep").alias("doc"), "sig"), "doc")
+            .select(F.explode(chosen).alias("c"), "node", "doc", "component", "sig")
+            .select(F.xxhash64("node", "c", F.get("sig", F.col("c"))).alias("node"), "doc", "component"))
+
+
+def _relabel(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return members.join(groups, members.doc == groups.id, "left").select(
+        "node", "doc", F.coalesce(groups.component, "doc").alias("component"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, scratch: Scratch, similarity: float,
-             words: int, name: str) -> DataFrame:
+             words: int, name: str, many: bool) -> DataFrame:
     """The pairs whose full shingle sets are similar enough. The signatures sort out
-    most others first; their bound lies five standard deviations below."""
+    most others first; their bound lies five standard deviations below. ``many``
+    says that the pairs are a share of the corpus, so no side is worth broadcasting."""
     bound = max(0.0, similarity - 5 * (similarity * (1 - similarity) / HASHES) ** 0.5)
     sig = lambda side: sets.select(F.col("rep").alias(side), F.col("sig").alias(f"sig_{side}"))
     agree = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda same: same))
     likely = scratch.table(pairs.join(sig("a"), "a").join(sig("b"), "b").where(agree >= bound * HASHES)
                            .select("a", "b"), f"likely{name}")
     ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if many:
+        ids = ids.hint("merge")
     full = scratch.table(texts.join(ids, "doc_id", "left_semi")
                          .mapInArrow(_sets(words), "id long, shingles array<long>"), f"sets{name}")
-    side = lambda s: full.select(F.col("id").alias(s), F.col("shingles").alias(f"set_{s}"))
+    side = lambda s: (full.hint("merge") if many else full).select(F.col("id").alias(s), F.col("shingles").alias(f"set_{s}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     percent = round(100 * similarity)
     links = scratch.table(
@@ -151,24 +154,34 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, tr
         .agg(F.min(F.struct("doc_id", "sig")).alias("least"))
         .select("set_1", "set_2", F.col("least.doc_id").alias("rep"), F.col("least.sig").alias("sig")), "sets")
 
-    pairs, left = _candidates(sets, scratch, similarity, trees, small, depth)
-    links = _confirm(pairs, sets, texts, scratch, similarity, words, "")
-    groups = _components(links, scratch, "")
-    if left is not None:
-        # Nodes that never became small hold mostly one group. Whatever is outside a
-        # node's largest group is compared with all of the node.
-        named = scratch.table(left.join(groups, left.doc == groups.id, "left")
-                              .select("node", "doc", F.coalesce("component", "doc").alias("component")), "left")
-        main = scratch.table(named.groupBy("node", "component").count().groupBy("node")
-                             .agg(F.max(F.struct("count", "component"))["component"].alias("main"),
-                                  F.count("*").alias("groups")).where("groups > 1"), "main")
-        rest = named.join(main, "node").where("component <> main").select(
-            "node", F.col("doc").alias("x"), F.col("component").alias("cx"))
-        across = (scratch.table(rest, "rest").join(named, "node").where("component <> cx")
-                  .select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct())
-        more = _confirm(across, sets, texts, scratch, similarity, words, "more")
-        if not more.isEmpty():
-            groups = _components(links.unionByName(more), scratch, "more")
+    # The first level finds nearly all links. Deeper levels then only look for links
+    # between documents that are not yet in one group.
+    roots = sets.select(
+        F.explode(F.array(*[F.xxhash64(F.lit(t), F.col("sig")[t]) for t in range(trees)])).alias("node"),
+        F.col("rep").alias("doc"), F.col("rep").alias("component"))
+    pairs, large = _branch(scratch.table(roots, "roots"), scratch, small, "0")
+    links = _confirm(pairs, sets, texts, scratch, similarity, words, "0", many=True)
+    groups = _components(links, scratch, "0")
+    large, deeper = _relabel(large, groups), []
+    for level in range(1, depth):
+        members = scratch.table(_children(large, sets, similarity), f"members{level}")
+        pairs, large = _branch(members, scratch, small, str(level))
+        deeper.append(pairs)
+        if large.isEmpty():
+            break
+    # Nodes that are still large hold mostly one group. Whatever is outside a node's
+    # largest group is compared with all of the node.
+    main = (large.groupBy("node", "component").count().groupBy("node")
+            .agg(F.max(F.struct("count", "component"))["component"].alias("main")))
+    rest = large.join(scratch.table(main, "main"), "node").where("component <> main").select(
+        "node", F.col("doc").alias("x"), F.col("component").alias("cx"))
+    across = (scratch.table(rest, "rest").join(large, "node").where("component <> cx")
+              .select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")))
+    for pairs in deeper:
+        across = across.unionByName(pairs)
+    more = _confirm(across.distinct(), sets, texts, scratch, similarity, words, "1", many=False)
+    if not more.isEmpty():
+        groups = _components(links.unionByName(more), scratch, "1")
     named = scratch.table(sets.join(groups, sets.rep == groups.id, "left")
                           .select("set_1", "set_2", F.coalesce("component", "rep").alias("component_id")), "named")
     result = (sketched.select("doc_id", "n_shingles", "set_1", "set_2").join(named, ["set_1", "set_2"], "left")

@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.llm import minhash_join
+from tallyline.llm import bpe_automaton, minhash_join, toxicity
 from tallyline.llm.shared import table
 
 
+def tokenizer(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return minhash_join.near_duplicates(table(spark, folder, "documents"), similarity=0.8, words=4)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").where(~toxicity.held_out())
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", "predicted", "evidence")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to byte-pair tokens and decoded again, as digests."""
+    return bpe_automaton.round_trip(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
