@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.llm import bpe_automaton, minhash_join, toxicity
+from tallyline.llm import bpe_automaton, minhash_join, pii_field, template_match, toxicity
 from tallyline.llm.shared import table
 
 
@@ -31,3 +31,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to byte-pair tokens and decoded again, as digests."""
     return bpe_automaton.round_trip(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def benchmark_questions_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark questions, with the questions."""
+    return template_match.find_benchmark(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    docs = table(spark, folder, "documents")
+    return pii_field.find(docs, pii_field.fit(docs))
