@@ -6,8 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.llm import bpe_automaton, minhash_join, pii_field, template_match, toxicity
-from tallyline.llm.shared import table
+from tallyline.llm import (
+    bpe_automaton, embedding_graph, minhash_join, perspectives, pii_field, repeated_passages, template_match, token_files,
+    toxicity,
+)
+from tallyline.llm.shared import Scratch, table
 
 
 def tokenizer(name: str) -> str:
@@ -42,3 +45,24 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every document."""
     docs = table(spark, folder, "documents")
     return pii_field.find(docs, pii_field.fit(docs))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between vectors of one label with a cosine of at least 0.93."""
+    return embedding_graph.near_duplicates(table(spark, folder, "embeddings"), least=0.93)
+
+
+def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as each of its participants would continue it."""
+    return perspectives.rotate(table(spark, folder, "conversations"))
+
+
+def token_files_read_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as token files and reads them back."""
+    docs = table(spark, folder, "documents")
+    return token_files.read(token_files.write(docs, tokenizer("word_bpe_49k.json"), f"{Scratch(spark).path}/tokens"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without strings of 100 bytes that occur earlier."""
+    return repeated_passages.remove_repeats(table(spark, folder, "documents"), length=100)

@@ -7,8 +7,10 @@ import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline import session
+from tallyline.operators.graph import WorkArea, min_label_components
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,6 +44,18 @@ class Scratch:
             self._made[f"dropped {path.getName()}"] = ""
 
 
+def linked_groups(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """(id, component) of every id in the pairs ``links(a, b)``; a component is named by its
+    smallest id."""
+    work = WorkArea(links.sparkSession)
+    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labelled = min_label_components(edges, nodes.withColumn("label", F.col("node")), work, label_node=lambda c: c)
+    groups = scratch.table(labelled.select(F.col("node").alias("id"), F.col("label").alias("component")), f"groups{name}")
+    work.close()
+    return groups
+
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
