@@ -79,9 +79,18 @@ def has_marker(c: Column | str, marker: str) -> Column:
     return col(c).contains(marker)
 
 
+# White space around a cell: ASCII and Latin-1 blanks, and the wide blanks of spreadsheets.
+WHITE_SPACE = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u2007\u202f\u3000\ufeff"
+
+
+def trimmed(c: Column | str) -> Column:
+    """A text without white space around it."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Trims a text cell; an empty cell becomes NULL."""
-    t = F.trim(col(c))
+    t = trimmed(c)
     return F.when(t != F.lit(""), t)
 
 
@@ -91,7 +100,7 @@ def parse_amount(c: Column | str) -> Column:
     Anything that is not a plain decimal number after removing commas, the
     empty cell included, gives NULL.
     """
-    t = F.regexp_replace(F.trim(col(c)), ",", "")
+    t = F.regexp_replace(trimmed(c), ",", "")
     return F.when(t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), t.try_cast(MONEY))
 
 
@@ -116,7 +125,7 @@ def parse_deposit_time(c: Column | str) -> Column:
     This expression is evaluated in several filters of the bank reports, so it
     is kept free of regular expressions except for the serial-day check.
     """
-    t = F.trim(col(c))
+    t = trimmed(c)
     n = F.length(t)
     iso = F.substring(t, 5, 1) == "-"
     dmy = F.substring(t, 3, 1) == "-"
@@ -129,7 +138,7 @@ def parse_deposit_time(c: Column | str) -> Column:
 
 def parse_posted_date(c: Column | str) -> Column:
     """Reads a ``yyyy-MM-dd`` cell as midnight UTC; empty or unreadable gives NULL."""
-    t = F.trim(col(c))
+    t = trimmed(c)
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                   F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
 

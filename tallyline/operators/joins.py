@@ -1,25 +1,10 @@
-"""Join helpers that keep big joins safe from skew and unbounded broadcasts."""
+"""A join helper that keeps rows without a key from meeting in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be sent whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count runs one cheap job on the (filtered, narrow) side; above the
-    bound the side is joined by a shuffle, where adaptive execution splits a
-    skewed key. A side is never broadcast on a guess.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                            extra: Column | None = None) -> DataFrame:
     """Left outer join on ``left_key == right_key`` where many left rows may have

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallyline.config import ReconConfig
 from tallyline.functions import columns as C
-from tallyline.operators import joins
 
 APPROVAL_COLUMNS = ["accept_date_time", "status", "identificationnumber", "client_id", "reason",
                     "txn_date_time"]
@@ -36,18 +35,14 @@ def topup_amounts(topups: DataFrame, requests: DataFrame, cfg: ReconConfig,
     top-up time and request type.
 
     The request side is the whole request log (three columns), never filtered by
-    date: a top-up paid today may be for a request logged earlier. For a bounded
-    period the top-ups are broadcast when a count proves them small, so the log
-    is not shuffled; over all history both sides are shuffled on the id.
+    date: a top-up paid today may be for a request logged earlier. Spark sends
+    the top-ups to every task where its statistics show that they are small; else both
+    sides are shuffled on the id.
     """
     cond = C.has_marker("source_tid", cfg.id_marker)
     if start is not None:
         cond = cond & C.in_days("txn_date_time", start, end)
     paid = topups.where(cond).select("source_tid", "amount", "txn_date_time")
-    if start is not None:
-        # a period's top-ups are few: sent to every task (after a size check), the
-        # request log is then read once and never shuffled
-        paid = joins.broadcast_if_bounded(paid)
     logged = requests.where(F.col("log_id").isNotNull()).select("log_id", "agg_id", "trans_type")
     joined = paid.join(logged, paid.source_tid == logged.log_id, "inner")
     return (joined.groupBy("agg_id", "log_id", "txn_date_time", "trans_type")

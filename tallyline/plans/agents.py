@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyline.config import ReconConfig
 from tallyline.functions import columns as C
-from tallyline.operators import joins
 from tallyline.operators.graph import WorkArea, min_label_components
 
 
 def _owned_pairs(owners: DataFrame) -> DataFrame:
-    """Distinct (agent, wallet) ownership pairs with a wallet; bounded by the
-    number of agents, so it is broadcast when its checked size allows."""
-    pairs = (owners.where(F.col("ret_wallet_id").isNotNull())
-             .select("retailer_id", "ret_wallet_id").distinct())
-    return joins.broadcast_if_bounded(pairs)
+    """Distinct (agent, wallet) ownership pairs with a wallet."""
+    return (owners.where(F.col("ret_wallet_id").isNotNull())
+            .select("retailer_id", "ret_wallet_id").distinct())
 
 
 def agent_daily_recon(requests: DataFrame, ledger: DataFrame, owners: DataFrame,

@@ -12,6 +12,8 @@ from tallyline.operators.matching import greedy_time_match
 
 FORECAST_DAYS = 7
 ANOMALY_THRESHOLD = 3.0
+# Earlier days a card needs before it is compared with itself.
+OWN_DAYS = 5
 
 
 def fuzzy_bank_request_match(requests: DataFrame, deduped_bank: DataFrame,
@@ -72,14 +74,16 @@ def card_deposit_anomaly_scores(requests: DataFrame, deduped_bank: DataFrame,
             .drop("b_card", "b_day").withColumn("bank_rows", F.coalesce("bank_rows", F.lit(0))))
     amount = F.col("amount").cast("double")
     own = Window.partitionBy("card_no").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (days.withColumn("own_mean", F.avg(amount).over(own))
-            .withColumn("own_std", F.stddev_samp(amount).over(own)))
+    # A short or steady history says little about spread: it takes OWN_DAYS earlier days to
+    # judge a card by itself, and a spread of at least a quarter of its mean is assumed.
+    days = (days.withColumn("own_mean", F.when(F.count(amount).over(own) >= OWN_DAYS, F.avg(amount).over(own)))
+            .withColumn("own_std", F.greatest(F.stddev_samp(amount).over(own), F.col("own_mean") / 4, F.lit(1.0))))
     peers = days.groupBy(F.col("day").alias("p_day")).agg(F.avg(amount).alias("peer_mean"),
                                                           F.stddev_samp(amount).alias("peer_std"))
     days = days.join(F.broadcast(peers), days.day == peers.p_day, "inner")
 
     def z(mean, std):
-        return F.when(F.col(std) > 0, (amount - F.col(mean)) / F.col(std)).otherwise(F.lit(0.0))
+        return F.when(F.col(mean).isNotNull() & (F.col(std) > 0), (amount - F.col(mean)) / F.col(std)).otherwise(F.lit(0.0))
 
     unreported = F.when(F.col("deposit_count") > 0,
                         F.greatest(F.lit(0.0), (F.col("deposit_count") - F.col("bank_rows"))
@@ -96,7 +100,10 @@ def card_deposit_anomaly_scores(requests: DataFrame, deduped_bank: DataFrame,
 def daily_deposit_forecast(requests: DataFrame, cfg: ReconConfig,
                            horizon: int = FORECAST_DAYS) -> DataFrame:
     """Forecasts each partner's successful deposit count and amount for the
-    ``horizon`` days after its last day of history.
+    ``horizon`` days after the last complete day of the log.
+
+    Days at the end of the log that hold less than half of a usual day's deposits are
+    still coming in. They are left out, and all partners are forecast from the same day.
 
     Per partner: a least-squares trend over the daily totals (built-in
     regression aggregates) plus the average residual of each weekday. The fit
@@ -108,11 +115,18 @@ def daily_deposit_forecast(requests: DataFrame, cfg: ReconConfig,
              .agg(F.count(F.lit(1)).cast("double").alias("n"),
                   F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("amt"))
              .withColumn("x", F.datediff("day", F.lit("1970-01-01").cast("date")).cast("double")))
+    # one row per calendar day, so the window over all of them stays small
+    everything = Window.partitionBy(F.lit(1))
+    complete = (daily.groupBy("day").agg(F.sum("n").alias("all"))
+                .withColumn("usual", F.percentile("all", F.lit(0.5)).over(everything))
+                .withColumn("last_day", F.max(F.when(F.col("all") >= F.col("usual") / 2, F.col("day"))).over(everything))
+                .where("day <= last_day").select("day", "last_day"))
+    daily = daily.join(complete, "day")
     fit = (daily.groupBy("partner")
            .agg(F.regr_slope("n", "x").alias("bn"), F.regr_intercept("n", "x").alias("an"),
                 F.regr_slope("amt", "x").alias("ba"), F.regr_intercept("amt", "x").alias("aa"),
                 F.avg("n").alias("mn"), F.avg("amt").alias("ma"),
-                F.max("day").alias("last_day"), F.count(F.lit(1)).alias("basis_days")))
+                F.max("last_day").alias("last_day"), F.count(F.lit(1)).alias("basis_days")))
 
     def trend(a, b, mean, x):
         return F.coalesce(F.col(a) + F.col(b) * x, F.col(mean))

@@ -49,8 +49,7 @@ def load_bank_cells(cells: DataFrame, out: str, strict: bool = False) -> DataFra
     conformed = bank_mis.conform(cells)
     quarantine = sinks.overwrite(bank_mis.quarantined(conformed), f"{out}/{QUARANTINE}")
     if strict:
-        bad = (quarantine.groupBy("source_file").count().orderBy("source_file")
-               .limit(20).collect())
+        bad = (quarantine.groupBy("source_file").count().orderBy("source_file").collect())
         if bad:
             files = ", ".join(f"{r.source_file} ({r['count']} rows)" for r in bad)
             raise UnreadableBankRowsError(f"unreadable amount or deposit time in {files}")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tallyline.config import ReconConfig
 from tallyline.functions import columns as C
-from tallyline.operators import joins
 from tallyline.schemas import TOTAL
 from tallyline.sources import bank_mis
 
@@ -105,7 +104,7 @@ def wallet_owner_conflicts(owners: DataFrame) -> DataFrame:
 
 def partner_text_variants(requests: DataFrame, cfg: ReconConfig) -> DataFrame:
     """Partner codes that miss every exact filter only by case or surrounding spaces."""
-    normalized = F.upper(F.trim(F.col("agg_id")))
+    normalized = F.upper(C.trimmed("agg_id"))
     return (requests.where(F.col("agg_id").isNotNull() & ~F.col("agg_id").isin(*cfg.partners)
                            & normalized.isin(*cfg.partners))
             .groupBy("agg_id")
@@ -239,7 +238,6 @@ def unknown_wallet_credits(ledger: DataFrame, owners: DataFrame, cfg: ReconConfi
     credits = _credits(ledger, [cfg.credit_comment()])
     wallets = (owners.where(F.col("ret_wallet_id").isNotNull())
                .select("ret_wallet_id").distinct())
-    wallets = joins.broadcast_if_bounded(wallets)
     return (credits.join(wallets, credits.retailer_wallet_id == wallets.ret_wallet_id, "left_anti")
             .select("ledger_entry_id", "unique_identification_no", "retailer_wallet_id",
                     "transfer_date", "amount_transferred"))

@@ -133,46 +133,54 @@ def write_days(spark: SparkSession, path: str, days: list[date], column: str,
     returns the whole table.
 
     ``build(days)`` gives the rows of the given days, with ``column`` holding
-    each row's day. Days already completely written are skipped when ``resume``
-    is set, so a run stopped at any point continues with the days not written.
+    each row's day. A run that was stopped is continued: the days it completely wrote
+    are skipped when ``resume`` is set. After a finished run all days are computed anew.
     All pending days are computed by one job and written with dynamic partition
     overwrite, which replaces exactly the partitions of those days and commits
     each partition folder whole; a pending day with no rows gets an empty
     partition written explicitly, replacing any rows it had before.
     """
-    pending = [d for d in days if not (resume and sinks.partition_done(spark, path, column, d))]
+    run = sinks.begin_run(spark, path)
+    pending = [d for d in days if not (resume and sinks.partition_done(spark, path, column, d, run.since))]
     if pending:
         rows = build(pending)
         sinks.replace_days(rows, path, column, pending)
         empty = rows.drop(column).limit(0)
     else:
         empty = build([days[0]]).drop(column).limit(0)
+    run.finish()
     schema = T.StructType(list(empty.schema.fields) + [T.StructField(column, T.DateType())])
     stored = spark.read.schema(schema).parquet(path)
     return stored.select(column, *empty.columns)
 
 
-def stage_files_into(staging_path: str, rows: DataFrame) -> DataFrame:
-    """Merges bank files into the persistent staging table, keyed by file and row.
+def stage_files_into(staging_path: str, quarantine_path: str, rows: DataFrame) -> DataFrame:
+    """Merges bank files into the persistent staging and quarantine tables, keyed by
+    file and row, and returns the staging table.
 
-    The table is partitioned by file; each file in ``rows`` replaces its own
-    partition with its readable rows (dynamic partition overwrite), so
-    reloading a file replaces its rows and other files are untouched. A file
-    with no readable row at all gets its partition emptied explicitly.
+    Both tables are partitioned by file; each file in ``rows`` replaces its own
+    partitions (dynamic partition overwrite), so reloading a file replaces its rows
+    and other files are untouched. A file with no rows for a table gets its partition
+    there emptied explicitly. The files are read and typed once.
     """
     spark = rows.sparkSession
-    staged = bank_mis.stage_rows(rows).withColumn("file_key", file_key("source_file"))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_key").parquet(staging_path))
-    loaded = staged.select("file_key").distinct()
-    all_files = rows.select(file_key("source_file").alias("file_key")).distinct()
-    empty = all_files.join(loaded, "file_key", "left_anti")
-    for r in empty.toLocalIterator():
-        sinks.replace_partition(staged.limit(0).drop("file_key"), staging_path, "file_key",
-                                r.file_key)
-    return spark.read.schema(staged.schema).parquet(staging_path).select(*bank_mis.STAGED_COLUMNS)
+    conformed = bank_mis.conform(rows).withColumn("file_key", file_key("source_file")).persist()
+    try:
+        for part, path in ((bank_mis.quarantined, quarantine_path), (bank_mis.staged, staging_path)):
+            kept = part(conformed).withColumn("file_key", file_key("source_file"))
+            (kept.repartition("file_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("file_key").parquet(path))
+            empty = (conformed.select("file_key").distinct()
+                     .join(kept.select("file_key").distinct(), "file_key", "left_anti"))
+            for r in empty.toLocalIterator():
+                sinks.replace_partition(kept.limit(0).drop("file_key"), path, "file_key", r.file_key)
+    finally:
+        conformed.unpersist()
+    return spark.read.schema(kept.schema).parquet(staging_path).select(*bank_mis.STAGED_COLUMNS)
 
 
 def file_key(path: str):
-    """A folder-safe partition value naming one bank file."""
-    return F.regexp_replace(F.col(path), "[^A-Za-z0-9._-]", "_")
+    """A folder-safe partition value naming one bank file; the digest tells apart paths
+    that differ only in characters a folder cannot hold."""
+    return F.concat_ws("-", F.regexp_replace(F.col(path), "[^A-Za-z0-9._-]", "_"),
+                       F.substring(F.sha2(F.col(path), 256), 1, 12))

@@ -186,7 +186,8 @@ def statement_variance(spark: SparkSession, root: str, cfg: ReconConfig = DEFAUL
 def tracker_history_append(spark: SparkSession, root: str,
                            cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Appends each day's tracker row of the period to the tracker history table,
-    one partition per day, resuming with the days not yet written."""
+    one partition per day. A stopped run continues; after a finished one all days are
+    computed again, so corrected input reaches the history."""
     t = _tables(spark, root)
     staged = bank_mis.stage_rows(t.bank_rows)
 
@@ -216,10 +217,21 @@ def recon_detail_daily_overwrite(spark: SparkSession, root: str,
                               build)
 
 
+def recon_detail_by_day(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The detail report of every day of the period in one job, each day reconciled on
+    its own."""
+    t = _tables(spark, root)
+    rows = reports.transaction_recon(t.requests, t.ledger, t.owners, t.approvals, t.topups,
+                                     bank_mis.stage_rows(t.bank_rows), cfg, cfg.start, cfg.end, by_day=True)
+    return rows.select("report_day", *[c for c in rows.columns if c != "report_day"])
+
+
 def bank_staging_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merges every bank file into the persistent all-days staging table."""
+    """Merges every bank file into the persistent all-days staging table, setting
+    unreadable rows aside in a table of their own."""
     t = _tables(spark, root)
-    return history.stage_files_into(_out(spark, "bank_staging_all", root), t.bank_rows)
+    return history.stage_files_into(_out(spark, "bank_staging_all", root),
+                                    _out(spark, "bank_quarantine_all", root), t.bank_rows)
 
 
 # --------------------------------------------------------------------------- exceptions

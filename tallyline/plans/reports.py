@@ -96,7 +96,6 @@ def transaction_recon(requests: DataFrame, ledger: DataFrame, owners: DataFrame,
 
     wallets = owners.where(F.col("ret_wallet_id").isNotNull()).select("retailer_id",
                                                                        "ret_wallet_id")
-    wallets = joins.broadcast_if_bounded(wallets)
     credits = ledger.where((F.col("comments") == cfg.credit_comment())
                            & C.in_days("transfer_date", start, end))
     owned = credits.join(wallets, credits.retailer_wallet_id == wallets.ret_wallet_id, "inner")

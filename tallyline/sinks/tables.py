@@ -28,11 +28,6 @@ def overwrite(df: DataFrame, path: str) -> DataFrame:
     return read_back(df.sparkSession, path, df)
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Adds rows to a history table (not idempotent on its own; see ``replace_partition``)."""
-    df.write.mode("append").parquet(path)
-
-
 def partition_path(path: str, column: str, value: object) -> str:
     """The folder of partition ``column=value`` of a table."""
     if isinstance(value, date):
@@ -58,15 +53,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def partition_done(spark: SparkSession, path: str, column: str, value: object) -> bool:
-    """Whether a partition was completely written.
+class Run:
+    """One run that fills a partitioned table, recorded by two empty files in the
+    table's ``_runs`` folder, which readers skip."""
+
+    def __init__(self, fs, folder, number: int, since: int):
+        self.fs, self.folder, self.number, self.since = fs, folder, number, since
+
+    def finish(self) -> None:
+        self.fs.create(self.folder.suffix(f"/{self.number:08d}.finished"), True).close()
+
+
+def begin_run(spark: SparkSession, path: str) -> Run:
+    """The table's unfinished run if it has one, else a new run. ``since`` is the time
+    the run first started, by the clock of the file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_runs")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {s.getPath().getName(): s.getModificationTime() for s in fs.listStatus(folder)} if fs.exists(folder) else {}
+    number = max((int(name.split(".")[0]) for name in found), default=0)
+    if not number or f"{number:08d}.finished" in found:
+        number += 1
+        started = folder.suffix(f"/{number:08d}.started")
+        fs.create(started, True).close()
+        return Run(fs, folder, number, fs.getFileStatus(started).getModificationTime())
+    return Run(fs, folder, number, found[f"{number:08d}.started"])
+
+
+def partition_done(spark: SparkSession, path: str, column: str, value: object, since: int) -> bool:
+    """Whether a partition was completely written after ``since``.
 
     A partition folder appears only when a write commits (a dynamic overwrite
     renames it into place; a direct overwrite moves its files in at commit), so
     a folder without a pending ``_temporary`` area is complete.
     """
     part = partition_path(path, column, value)
-    return path_exists(spark, part) and not path_exists(spark, part + "/_temporary")
+    if not path_exists(spark, part) or path_exists(spark, part + "/_temporary"):
+        return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(part)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).getModificationTime() >= since
 
 
 def replace_days(df: DataFrame, path: str, column: str, values: list) -> None:

@@ -81,13 +81,15 @@ def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _snapshot_ids(spark: SparkSession, path: str) -> list[int]:
+    """The snapshots that were written to the end; a stop while writing leaves others."""
     p, fs = _fs_path(spark, path)
     if not fs.exists(p):
         return []
     ids = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("upto="):
+        whole = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith("upto=") and fs.exists(whole):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 

@@ -215,6 +215,9 @@ def test_anomaly_scores_equal_pandas(spark, out_dir, sf001):
         lambda s: s.shift(1).expanding().mean())
     raw["own_std"] = raw.groupby("card_no")["amount"].transform(
         lambda s: s.shift(1).expanding().std(ddof=1))
+    raw.loc[raw.groupby("card_no").cumcount() < 5, "own_std"] = float("nan")  # too short a history
+    raw["own_std"] = raw["own_std"].where(raw["own_std"].isna(), raw[["own_std"]].assign(
+        share=raw["own_mean"] / 4, least=1.0).max(axis=1))
     peer = raw.groupby("day")["amount"].agg(["mean", "std"]).rename(
         columns={"mean": "peer_mean", "std": "peer_std"})
     raw = raw.join(peer, on="day")
@@ -230,3 +233,20 @@ def test_anomaly_scores_equal_pandas(spark, out_dir, sf001):
     assert set(got) == set(want)
     for k, (zo, zp) in want.items():
         assert abs(got[k][0] - zo) < 1e-6 and abs(got[k][1] - zp) < 1e-6, k
+
+
+def test_forecast_passes_over_days_still_coming_in(spark):
+    """Both partners are forecast from the last complete day, near their usual level."""
+    from datetime import date, datetime
+    from decimal import Decimal
+
+    from tallyline.config import DEFAULT
+    from tallyline.plans import analytics
+
+    rows = [(p, datetime(2024, 1, d, 12), "S", Decimal(100)) for p, usual in (("BANK_A", 40), ("BANK_B", 10))
+            for d in range(1, 22) for _ in range(usual)]
+    rows += [("BANK_A", datetime(2024, 1, 22, 1), "S", Decimal(100))] * 3  # the log ends early that day
+    log = spark.createDataFrame(rows, "agg_id string, log_date_time timestamp, processing_status string, amount decimal(18,2)")
+    out = analytics.daily_deposit_forecast(log, DEFAULT).collect()
+    assert {r.day for r in out} == {date(2024, 1, d) for d in range(22, 29)}
+    assert all(abs(r.forecast_count - {"BANK_A": 40, "BANK_B": 10}[r.partner]) < 0.5 for r in out)

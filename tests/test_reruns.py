@@ -7,11 +7,15 @@ import tempfile
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import types as T
 
 import oracle
 from tallyline.config import DEFAULT
-from tallyline.plans import daily, jobs
+from tallyline.plans import daily, history, jobs
 from tallyline.plans.sql import reference_sql
+from tallyline.sinks import tables
+from tallyline.streaming import io
 from tallyline.streaming import jobs as streams
 
 
@@ -38,22 +42,46 @@ def test_empty_report_replaces_the_previous_day(spark, out_dir, sf001):
     assert spark.read.parquet(f"{out_dir}/{daily.CARD_LIMITS}").count() == 0
 
 
-def test_tracker_history_resumes_after_a_stop(spark, out_dir, sf001):
+def test_history_continues_a_stopped_run_and_redoes_a_finished_one(spark, out_dir):
+    path, days = f"{out_dir}/history", [date(2024, 1, d) for d in range(1, 5)]
+    asked, value = [], 1
+
+    def build(pending):
+        asked.append(pending)
+        return spark.createDataFrame([(d, value) for d in pending], "day date, value int")
+
+    def stop(pending):
+        raise RuntimeError("stopped")
+
+    history.write_days(spark, path, days, "day", build)
+    value = 2  # corrected input: a later run must bring it in, once per day
+    with pytest.raises(RuntimeError):
+        history.write_days(spark, path, days, "day", stop)
+    tables.replace_days(build(days[:2]), path, "day", days[:2])
+    assert sorted(map(tuple, history.write_days(spark, path, days, "day", build).collect())) == [(d, 2) for d in days]
+    assert asked == [days, days[:2], days[2:]]
+    history.write_days(spark, path, days, "day", build)
+    assert asked[-1] == days
+
+
+def test_tracker_history_rerun_changes_nothing(spark, out_dir, sf001):
     full = _rows(jobs.tracker_history_append(spark, sf001))
-    # a fresh table, stopped after the first ten days, then resumed
-    spark.conf.set("spark.tallyline.output.dir", tempfile.mkdtemp(prefix="run-"))
-    from dataclasses import replace
-    jobs.tracker_history_append(spark, sf001, replace(DEFAULT, end=date(2024, 1, 10)))
-    assert _rows(jobs.tracker_history_append(spark, sf001)) == full
-    # and running again changes nothing
     assert _rows(jobs.tracker_history_append(spark, sf001)) == full
 
 
+def test_half_written_snapshot_is_ignored(spark, out_dir):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)]]):
+        io.batch_writer(f"{out_dir}/data")(spark.createDataFrame(rows, schema), batch)
+    os.makedirs(f"{out_dir}/snapshots/upto=1/_temporary")
+    view = io.current_view(spark, out_dir, schema, ["k"])
+    assert sorted(map(tuple, view.collect())) == [("a", 2), ("b", 1)]
+
+
 def test_detail_partition_is_replaced_not_appended(spark, out_dir, sf001):
     from dataclasses import replace
     one = replace(DEFAULT, start=date(2024, 1, 5), end=date(2024, 1, 5))
     first = _rows(jobs.recon_detail_daily_overwrite(spark, sf001, one))
-    from tallyline.plans import history
     from tallyline import session
     path = session.table_path(spark, "recon_detail_daily", sf001)
     # rewriting the day (no resume) must replace, never duplicate
@@ -156,8 +184,8 @@ def test_staging_merge_in_any_order_and_reloads(spark, out_dir, sf001):
     files = sorted(r.source_file for r in rows.select("source_file").distinct().collect())
     half = len(files) // 2
     path = session.table_path(spark, "staging_merge_test")
-    history.stage_files_into(path, rows.where(F.col("source_file").isin(*files[half:])))
-    history.stage_files_into(path, rows.where(F.col("source_file").isin(*files[:half])))
-    merged = history.stage_files_into(path, rows.where(F.col("source_file") == files[0]))
+    history.stage_files_into(path, path + "_aside", rows.where(F.col("source_file").isin(*files[half:])))
+    history.stage_files_into(path, path + "_aside", rows.where(F.col("source_file").isin(*files[:half])))
+    merged = history.stage_files_into(path, path + "_aside", rows.where(F.col("source_file") == files[0]))
     con = oracle.duck(sf001)
     assert _rows(merged) == oracle.sql_rows(con, reference_sql("bank_staging_upsert"))
