@@ -153,6 +153,7 @@ class SkipChainField:
 
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[str] = Counter()
+    elsewhere: set[tuple[str, str]] = set()  # what words of this text resemble by chance only
     for batch in batches:
         for value in batch.column(0):
             text = value.as_py() or ""
@@ -166,8 +167,9 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts.update(f"{r} +" for r, v in likeness(short) if (r, v) in known)
                 counts.update(("same text +", "word +"))
             for s, e in candidates(text, spans):
-                counts.update(f"{r} -" for r, v in likeness(text[s:e]) if (r, v) in known)
+                counts.update(f"{r} -" for r, v in likeness(text[s:e]) if (r, v) in elsewhere - known)
                 counts["word -"] += 1
+            elsewhere = known
     yield pa.RecordBatch.from_pydict({"what": list(counts), "n": list(counts.values())},
                                      schema=pa.schema([("what", pa.string()), ("n", pa.int64())]))
 

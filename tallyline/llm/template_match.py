@@ -16,6 +16,7 @@ from tallyline.llm.shared import Scratch
 
 UNITS = ("km|m|cm|mm|miles?|feet|ft|inch(?:es)?|kg|g|mg|lbs?|pounds?|tons?|l|ml|lit(?:er|re)s?|gallons?|"
          "seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?")
+SLOT = "<(number|unit|name)>"
 MARKS = ".,;:!?\"'()[]{}"
 # Benchmark windows sent to every task at once: about 50 MB in memory.
 BLOCK_WINDOWS = 1_000_000
@@ -30,7 +31,7 @@ def template_words(text: Column) -> Column:
     """The words of a text with numbers, units after numbers and names (capitals inside
     a sentence) replaced by ``<number>``, ``<unit>`` and ``<name>``; the rest in lower case."""
     named = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}]*", "<name>")
-    counted = F.regexp_replace(named, r"[0-9]+(?:[.,:/][0-9]+)*", "<number>")
+    counted = F.regexp_replace(named, r"(?<![\p{L}\p{N}])[0-9]+(?:[.,:/][0-9]+)*", "<number>")
     measured = F.regexp_replace(counted, rf"(<number>\s?)(?:{UNITS})\b", "$1<unit>")
     return F.split(F.lower(F.trim(F.regexp_replace(F.translate(measured, MARKS, ""), r"\s+", " "))), " ")
 
@@ -58,20 +59,25 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 8, share
     hashes = F.transform(template_words(F.col("text")), lambda w: F.xxhash64(w))
     some = F.trim(F.coalesce("text", F.lit(""))) != ""
     items = (benchmark.where(F.col("item_id").isNotNull() & some).select("item_id", "text")
+             .withColumn("words", template_words(F.col("text")))
              .withColumn("h", hashes).withColumn("size", F.least(F.lit(window), F.size("h"))))
     sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
     if not sizes:
         sizes = [window]
     by_size = F.coalesce(*[F.when(F.col("size") == s, _windows("h", s)) for s in sizes])
-    asked = scratch.table(items.select("item_id", F.posexplode(by_size).alias("at", "window")), "asked")
+    # A run of placeholders would fit any table of numbers: half of a window must be words.
+    plain = F.size(F.filter(F.slice("words", F.col("at") + 1, F.col("size")), lambda w: ~w.rlike(SLOT)))
+    asked = scratch.table(items.select("item_id", "words", "size", F.posexplode(by_size).alias("at", "window"))
+                          .where(2 * plain >= F.col("size")).select("item_id", "at", "window"), "asked")
     totals = asked.groupBy("item_id").agg(F.countDistinct("window").alias("total"))
     blocks = -(-asked.count() // BLOCK_WINDOWS) or 1
 
     texts = docs.where(F.col("doc_id").isNotNull() & some)
     parts = texts.select("doc_id", hashes.alias("h"))
-    runs = _windows("h", sizes[0]) if len(sizes) == 1 else F.concat(
-        *[F.coalesce(_windows("h", s), F.array().cast("array<long>")) for s in sizes])
-    said = parts.select("doc_id", F.posexplode(runs).alias("place", "window"))
+    said = None
+    for size in sizes:
+        runs = parts.select("doc_id", F.posexplode(_windows("h", size)).alias("place", "window"))
+        said = runs if said is None else said.unionByName(runs)
     hits = None
     for block in range(blocks):
         some_asked = asked.where(F.pmod("window", F.lit(blocks)) == block)
@@ -83,8 +89,6 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 8, share
         .join(totals, "item_id").where(F.col("n") >= share * F.col("total"))
         .select("doc_id", "item_id", (F.col("n") / F.col("total")).alias("coverage"), "shift"), "pairs")
 
-    # Word offsets of several window lengths follow one another in ``place``; a shift is
-    # a word offset only within the first length, so others are compared without slots.
     spoken = texts.select("doc_id", F.col("text").alias("doc_text"))
     questions = benchmark.select("item_id", F.col("text").alias("item_text"))
     both = (pairs.join(spoken.hint("merge"), "doc_id").join(questions, "item_id")
@@ -97,7 +101,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 8, share
     slots = F.filter(
         F.transform(F.sequence(F.lit(0), F.size("kinds") - 1), lambda i: F.struct(
             F.get("ours", i).alias("ours"), F.get("theirs", i - F.col("skip")).alias("theirs"),
-            (F.get("kinds", i).rlike("<(number|unit|name)>")
+            (F.get("kinds", i).rlike(SLOT)
              & (F.get("kinds", i) == F.get("their_kinds", i - F.col("skip")))).alias("slot"))),
         lambda s: s["slot"])
     distinct = lambda column: F.size(F.array_distinct(column))

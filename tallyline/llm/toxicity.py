@@ -90,7 +90,7 @@ class ToxicityModel:
 
     def vote(self, vector: dict[str, float], without: int = -1) -> tuple[float, np.ndarray]:
         """Log-odds of the weighted votes, and the voters."""
-        if self.index is None or not vector:
+        if not vector:
             share, voters = self.base, np.zeros(0, dtype=int)
         else:
             voters, cosine = self.index.nearest(vector, self.k, without)
@@ -113,6 +113,8 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Probability that the text is toxic, and the ids of the closest examples."""
+        if self.index is None:
+            return self.base, []
         words = WORD.findall((text or "").lower())
         found = self.idf.keys() & set(words)
         counts = Counter(w for w in words if w in found) if found else {}
