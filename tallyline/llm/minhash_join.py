@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.shared import Scratch, mix, shingle_set
-from tallyline.operators.graph import WorkArea, min_label_components
+from tallyline.llm.shared import Scratch, linked_groups, mix, shingle_set
 
 HASHES = 64
 _SEED = np.random.default_rng(11)
@@ -69,26 +68,29 @@ def _sets(words: int):
     return run
 
 
-def _branch(members: DataFrame, scratch: Scratch, small: int, name: str) -> tuple[DataFrame, DataFrame]:
+def _branch(members: DataFrame, scratch: Scratch, small: int, name: str,
+            last: bool = False) -> tuple[DataFrame, DataFrame]:
     """One level of the trees. ``members(node, doc, component)`` lists who is in which
-    node and what each document is already linked with; nodes that hold a single
-    component have nothing left to find and end here.
+    node and what each document is already linked with.
 
-    Returns the candidate pairs (a, b) of this level, and the members of large nodes.
+    Within one component nothing is left to find. If at most ``small`` documents lie
+    outside a node's largest component, or at the last level, they are compared with
+    the whole node. Returns these candidate pairs (a, b), and the members of all other
+    nodes, each with a ``pivot`` chosen from its node.
     """
-    stats = (members.groupBy("node")
-             .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-                  F.min(F.struct(F.xxhash64("doc").alias("order"), "doc", "component")).alias("pivot"))
-             .where("low < high"))
+    stats = (members.groupBy("node", "component")
+             .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", "doc"), "doc")).alias("pivot"))
+             .groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"),
+                                  F.min("pivot")["doc"].alias("pivot"))
+             .where("n > main.n")
+             .select("node", "pivot", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("others")))
     within = scratch.table(members.join(scratch.table(stats, f"nodes{name}"), "node"), f"within{name}")
-    few = within.where(F.col("n") <= small)
-    pairs = (few.select("node", F.col("doc").alias("a"), F.col("component").alias("ca"))
-             .join(few.select("node", F.col("doc").alias("b"), F.col("component").alias("cb")), "node")
-             .where("a < b and ca <> cb").select("a", "b"))
-    large = within.where(F.col("n") > small)
-    star = large.where("component <> pivot.component").select(
-        F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b"))
-    return pairs.unionByName(star).distinct(), large.select("node", "doc", "component")
+    few = F.lit(True) if last else F.col("others") <= small
+    ready = within.where(few)
+    rest = ready.where("component <> main").select("node", F.col("doc").alias("x"), F.col("component").alias("cx"))
+    pairs = (ready.select("node", "doc", "component").join(rest, "node").where("component <> cx")
+             .select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct())
+    return pairs, within.where(~few).select("node", "doc", "component", "pivot")
 
 
 def _children(large: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -133,7 +135,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, scratch: Scrat
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, trees: int = 12,
-                    small: int = 10, depth: int = 8) -> DataFrame:
+                    small: int = 10, depth: int = 16) -> DataFrame:
     """Groups documents whose shingle sets have at least the given Jaccard similarity.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``; further columns are ignored.
@@ -154,48 +156,31 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, tr
         .agg(F.min(F.struct("doc_id", "sig")).alias("least"))
         .select("set_1", "set_2", F.col("least.doc_id").alias("rep"), F.col("least.sig").alias("sig")), "sets")
 
-    # The first level finds nearly all links. Deeper levels then only look for links
-    # between documents that are not yet in one group.
+    # The first level also links the documents of a large node to its pivot, which finds
+    # nearly all groups. Deeper levels look for links between documents of different groups.
     roots = sets.select(
         F.explode(F.array(*[F.xxhash64(F.lit(t), F.col("sig")[t]) for t in range(trees)])).alias("node"),
         F.col("rep").alias("doc"), F.col("rep").alias("component"))
     pairs, large = _branch(scratch.table(roots, "roots"), scratch, small, "0")
-    links = _confirm(pairs, sets, texts, scratch, similarity, words, "0", many=True)
-    groups = _components(links, scratch, "0")
+    star = large.where("doc <> pivot").select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"))
+    links = _confirm(pairs.unionByName(star).distinct(), sets, texts, scratch, similarity, words, "0", many=True)
+    groups = linked_groups(links, scratch, "0")
     large, deeper = _relabel(large, groups), []
     for level in range(1, depth):
         members = scratch.table(_children(large, sets, similarity), f"members{level}")
-        pairs, large = _branch(members, scratch, small, str(level))
+        pairs, large = _branch(members, scratch, small, str(level), last=level == depth - 1)
         deeper.append(pairs)
         if large.isEmpty():
             break
-    # Nodes that are still large hold mostly one group. Whatever is outside a node's
-    # largest group is compared with all of the node.
-    main = (large.groupBy("node", "component").count().groupBy("node")
-            .agg(F.max(F.struct("count", "component"))["component"].alias("main")))
-    rest = large.join(scratch.table(main, "main"), "node").where("component <> main").select(
-        "node", F.col("doc").alias("x"), F.col("component").alias("cx"))
-    across = (scratch.table(rest, "rest").join(large, "node").where("component <> cx")
-              .select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")))
-    for pairs in deeper:
+    across = deeper[0]
+    for pairs in deeper[1:]:
         across = across.unionByName(pairs)
     more = _confirm(across.distinct(), sets, texts, scratch, similarity, words, "1", many=False)
     if not more.isEmpty():
-        groups = _components(links.unionByName(more), scratch, "1")
+        groups = linked_groups(links.unionByName(more), scratch, "1")
     named = scratch.table(sets.join(groups, sets.rep == groups.id, "left")
                           .select("set_1", "set_2", F.coalesce("component", "rep").alias("component_id")), "named")
     result = (sketched.select("doc_id", "n_shingles", "set_1", "set_2").join(named, ["set_1", "set_2"], "left")
               .select("doc_id", "n_shingles",
                       F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
     return result.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
-
-
-def _components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """(id, component) of every linked document."""
-    work = WorkArea(links.sparkSession)
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labelled = min_label_components(edges, nodes.withColumn("label", F.col("node")), work, label_node=lambda c: c)
-    groups = scratch.table(labelled.select(F.col("node").alias("id"), F.col("label").alias("component")), f"groups{name}")
-    work.close()
-    return groups
