@@ -117,26 +117,35 @@ def _anchor_rows(length: int):
 
 
 def _string_rows(length: int):
-    """A row for every string of ``length`` bytes around the given anchors."""
-    reach = length - GRAM
+    """A row for every string of ``length`` bytes that chose one of the given anchors:
+    ``key``, ``doc_id`` and ``start``. Rows known to repeat an earlier one have no key."""
+    reach, width = length - GRAM, length - GRAM + 1
+
+    def told(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+        order = np.lexsort((start, doc, key))
+        again = np.concatenate(([False], key[order][1:] == key[order][:-1]))
+        return pa.RecordBatch.from_pydict({"key": pa.array(key[order], mask=again), "doc_id": doc[order],
+                                           "start": start[order].astype(np.int32)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts, held = [], 0
             for doc, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 raw = text.as_py().encode("utf-8", "surrogatepass")
-                hashes, at = Hashes(np.frombuffer(raw, dtype=np.uint8)), np.array(places.as_py())
-                low, high = merge(np.maximum(at - reach, 0), np.minimum(at, len(raw) - length) + 1)
-                start = np.concatenate([np.arange(a, b) for a, b in zip(low, high)])
-                key = hashes.of(start, start + length).view(np.int64)
-                parts.append((key, np.zeros(len(key), np.int64), np.full(len(key), doc), start, start + length,
-                              start, start + length))
-                held += len(key)
+                hashes, at = Hashes(np.frombuffer(raw, dtype=np.uint8)), np.arange(len(raw) - GRAM + 1)
+                grams = hashes.of(at, at + GRAM)
+                least, chosen = _slide(grams, width, np.minimum), np.zeros(len(raw) - length + 1, dtype=bool)
+                for place in places.as_py():
+                    near = slice(max(0, place - reach), place + 1)
+                    chosen[near] |= least[near] == grams[place]
+                start = np.flatnonzero(chosen)
+                parts.append((hashes.of(start, start + length).view(np.int64), np.full(len(start), doc), start))
+                held += len(start)
                 if held > 1_000_000:
-                    yield from _split(*map(np.concatenate, zip(*parts)))
+                    yield told(*map(np.concatenate, zip(*parts)))
                     parts, held = [], 0
             if parts:
-                yield from _split(*map(np.concatenate, zip(*parts)))
+                yield told(*map(np.concatenate, zip(*parts)))
     return run
 
 
@@ -185,12 +194,14 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             .select("doc_id", F.greatest(F.col("start") - reach, F.lit(0)).alias("start"),
                     F.least(F.col("start") + length, "n_bytes").alias("finish")))
     edges = returned.where("not repeated").groupBy("doc_id").agg(F.collect_list("start").alias("places"))
-    strings = scratch.table(texts.join(edges.hint("merge"), "doc_id").mapInArrow(_string_rows(length), ROWS), "strings")
-    first = Window.partitionBy("key").orderBy("doc_id", "start")
-    again = (strings.where("kind = 0").withColumn("rank", F.row_number().over(first)).where("rank > 1")
-             .select("doc_id", "start", "finish"))
-    ranges = (local.unionByName(same).unionByName(strings.where("kind = 1").select("doc_id", "start", "finish"))
-              .unionByName(again).groupBy("doc_id").agg(F.collect_list(F.struct("start", "finish")).alias("ranges")))
+    strings = texts.join(edges.hint("merge"), "doc_id").mapInArrow(_string_rows(length), "key long, doc_id long, start int")
+    # Rows without a key are settled; a hash of their place spreads them over all tasks.
+    settled = F.col("key").isNull()
+    first = Window.partitionBy(F.coalesce("key", F.xxhash64("doc_id", "start")), settled).orderBy("doc_id", "start")
+    again = (strings.withColumn("rank", F.row_number().over(first)).where(settled | (F.col("rank") > 1))
+             .select("doc_id", "start", (F.col("start") + length).alias("finish")))
+    ranges = (local.unionByName(same).unionByName(again)
+              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "finish")).alias("ranges")))
     cut = (texts.join(ranges.hint("merge"), "doc_id")
            .mapInArrow(_cut, "doc_id long, n_removed long, n_spans long, sha256 string"))
     return whole.join(cut, "doc_id", "left").select(
