@@ -46,12 +46,23 @@ class WordEncoder:
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         new = list(set().union(*split) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
             self.known[word] = np.array(found.ids, dtype=self.dtype).tobytes()
         last = np.array([end], dtype=self.dtype).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + last, dtype=self.dtype) for words in split]
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
+def encoder(spec: str) -> WordEncoder:
+    """The encoder of a tokenizer file's text, kept with its words for later tasks."""
+    if spec not in _encoders:
+        _encoders.clear()
+        _encoders[spec] = WordEncoder(spec)
+    return _encoders[spec]
+
+
 class SequenceWriter:
     """Cuts a stream of ids into sequences and writes them batch by batch."""
 
@@ -96,17 +107,17 @@ def write(docs: DataFrame, tokenizer_file: str, folder: str, end: int = 1, lengt
         spec = spark.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(spec.value), TaskContext.get().partitionId()
+        words, part = encoder(spec.value), TaskContext.get().partitionId()
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         name, trial = f"{path}/part-{part:06d}", f"{path}/.{uuid.uuid4().hex}"
         total = 0
         with store.open_output_stream(f"{trial}.tokens") as tokens, store.open_output_stream(f"{trial}.docs") as rows:
-            writer, index = SequenceWriter(tokens, length, encoder.dtype), ipc.new_file(rows, DOCUMENT)
+            writer, index = SequenceWriter(tokens, length, words.dtype), ipc.new_file(rows, DOCUMENT)
             for batch in batches:
                 for at in range(0, batch.num_rows, 500):
                     piece = batch.slice(at, 500)
-                    encoded = encoder.encode([t.as_py() or "" for t in piece.column(1)], end)
+                    encoded = words.encode([t.as_py() or "" for t in piece.column(1)], end)
                     sizes = np.array([len(ids) for ids in encoded], dtype=np.int64)
                     starts = total + np.cumsum(sizes) - sizes
                     index.write_batch(pa.RecordBatch.from_arrays(
