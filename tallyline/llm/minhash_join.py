@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.shared import Scratch, linked_groups, mix, shingle_set
@@ -93,15 +93,22 @@ def _branch(members: DataFrame, scratch: Scratch, small: int, name: str,
     return pairs, within.where(~few).select("node", "doc", "component", "pivot")
 
 
-def _children(large: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Sends the documents of every large node to the children it selects."""
-    pick = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(HASHES)).cast("int")
-    again = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(HASHES)).cast("int")
-    more = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1000)) < 1000 * (1 / similarity - 1)
-    chosen = F.when(more & (pick != again), F.array(pick, again)).otherwise(F.array(pick))
+def _children(large: DataFrame, sets: DataFrame, similarity: float, generations: int = 3) -> DataFrame:
+    """Sends the documents of every large node to the children it selects, and on to
+    their children: each generation needs the document's own signature alone, so
+    several cost one shuffle."""
+    def below(node: Column) -> Column:
+        pick = F.pmod(F.xxhash64(node, F.lit(1)), F.lit(HASHES)).cast("int")
+        again = F.pmod(F.xxhash64(node, F.lit(2)), F.lit(HASHES)).cast("int")
+        more = F.pmod(F.xxhash64(node, F.lit(3)), F.lit(1000)) < 1000 * (1 / similarity - 1)
+        chosen = F.when(more & (pick != again), F.array(pick, again)).otherwise(F.array(pick))
+        return F.transform(chosen, lambda c: F.xxhash64(node, c, F.get("sig", c)))
+
+    nodes = F.array("node")
+    for _ in range(generations):
+        nodes = F.flatten(F.transform(nodes, below))
     return (large.join(sets.select(F.col("rep").alias("doc"), "sig"), "doc")
-            .select(F.explode(chosen).alias("c"), "node", "doc", "component", "sig")
-            .select(F.xxhash64("node", "c", F.get("sig", F.col("c"))).alias("node"), "doc", "component"))
+            .select(F.explode(nodes).alias("node"), "doc", "component"))
 
 
 def _relabel(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -135,7 +142,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, scratch: Scrat
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, trees: int = 12,
-                    small: int = 10, depth: int = 16) -> DataFrame:
+                    small: int = 10, depth: int = 6) -> DataFrame:
     """Groups documents whose shingle sets have at least the given Jaccard similarity.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``; further columns are ignored.
