@@ -9,26 +9,50 @@ in place. A second Arrow file beside it says where each document starts.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs, ipc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.llm.bpe_automaton import byte_letters
+
 BATCH_SEQUENCES = 256
 KEPT_WORDS = 400_000
 DOCUMENT = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
+class Memo(dict):
+    """Results of a function, kept until there are too many."""
+
+    def __init__(self, make: Callable, most: int = KEPT_WORDS):
+        super().__init__()
+        self.make, self.most = make, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        found = self[key] = self.make(key)
+        return found
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer for which white space only separates words. Each
-    distinct word is encoded once and remembered, within a bound."""
+    """Encodes texts with a byte-level tokenizer that lower-cases, splits by a pattern and
+    for which white space only separates words.
+
+    Texts hold many new words, but these are mostly known pieces with other marks or
+    capitals around them. So words and pieces are both remembered, and the tokenizer's
+    merges run once for a piece.
+    """
 
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -38,18 +62,33 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
-        """The ids of each text, with ``end`` after them."""
-        split = [t.encode("utf-8", "surrogatepass").split() for t in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype=self.dtype).tobytes()
-        last = np.array([end], dtype=self.dtype).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + last, dtype=self.dtype) for words in split]
+        self.model, self.normal = self.tokenizer.model, self.tokenizer.normalizer.normalize_str
+        parts = json.loads(spec)
+        pattern = next(p["pattern"]["Regex"] for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.split = regex.compile(pattern).findall
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in parts["added_tokens"]) or "(?!)").search
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.words, self.pieces = Memo(self._word), Memo(self._piece)
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.special(text):
+            return self._ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        text = text.lower() if text.isascii() else self.normal(text)
+        return self.pieces[text] if text.isalpha() else b"".join(map(self.pieces.__getitem__, self.split(text)))
+
+    def _piece(self, piece: str) -> bytes:
+        if not (piece.isascii() and piece.isprintable()):
+            piece = piece.encode().decode("latin-1").translate(self.letters)
+        return self._ids([token.id for token in self.model.tokenize(piece)])
+
+    def _ids(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
+
+    def encode(self, text: str, end: int) -> np.ndarray:
+        """The ids of a text, with ``end`` after them."""
+        words = text.encode("utf-8", "surrogatepass").split()
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)) + self._ids([end]), dtype=self.dtype)
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -117,7 +156,7 @@ def write(docs: DataFrame, tokenizer_file: str, folder: str, end: int = 1, lengt
             for batch in batches:
                 for at in range(0, batch.num_rows, 500):
                     piece = batch.slice(at, 500)
-                    encoded = words.encode([t.as_py() or "" for t in piece.column(1)], end)
+                    encoded = [words.encode(t.as_py() or "", end) for t in piece.column(1)]
                     sizes = np.array([len(ids) for ids in encoded], dtype=np.int64)
                     starts = total + np.cumsum(sizes) - sizes
                     index.write_batch(pa.RecordBatch.from_arrays(
