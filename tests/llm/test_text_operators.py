@@ -101,6 +101,21 @@ def test_token_files_read_back(docs, out_dir):
         start += len(ids)
 
 
+def test_remembered_pieces_give_the_ids_of_the_library():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        words = token_files.WordEncoder(f.read())
+    library = tokenizers.Tokenizer.from_file(path)
+    # Deliberately odd text, made up for the test: marks, control characters, rare
+    # white space, letters with unusual lower case and the text of special tokens.
+    parts = [*"abXY09 .,'#_\n\t\x00\x1c\x7f\x85\xa0\u2003\u3000\u0301\u200d", *"ÀéßıİΣς²Ⅷ漢カ😀ﬁ", "'s", "'LL", "<|endoftext|>"]
+    draw = random.Random(5)
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 9)))
+        assert words.encode(text, 1).tolist() == library.encode(text, add_special_tokens=False).ids + [1], ascii(text)
+
+
 def test_benchmark_questions_also_with_other_values(spark, docs):
     ask = "On Monday morning the baker Alice sells 12 loaves and 30 rolls, how much does Alice earn after 5 hours of work"
     items = spark.createDataFrame([(1, ask), (2, None), (3, ""), (4, "two words"), (5, prose(30))], "item_id long, text string")
