@@ -1,10 +1,11 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
 Numbers, units and names become typed placeholders, which turns a question into a
-template. Documents and questions meet on hashes of template windows. Where enough
-windows of a question lie in a document, the values behind the placeholders must map
-one to one: a question asked anew with other values keeps one value for one slot,
-while unrelated text that only fits the template does not.
+template. Documents and questions meet on hashes of windows, both of the words as they
+stand and of the template. Windows found word for word count as they are. Where only the
+template agrees, the values must replace each other consistently: a question asked anew
+puts one value wherever another stood, while unrelated text that only fits the template
+does not. Each window is compared where it was found, so inserted words shift nothing.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ BLOCK_WINDOWS = 1_000_000
 
 
 def raw_words(text: Column) -> Column:
-    """The words with outer marks taken off, as many as ``template_words`` gives."""
-    return F.split(F.trim(F.regexp_replace(F.translate(text, MARKS, ""), r"\s+", " ")), " ")
+    """The words in lower case without marks, as many as ``template_words`` gives."""
+    return F.split(F.lower(F.trim(F.regexp_replace(F.translate(text, MARKS, ""), r"\s+", " "))), " ")
 
 
 def template_words(text: Column) -> Column:
@@ -36,81 +37,121 @@ def template_words(text: Column) -> Column:
     return F.split(F.lower(F.trim(F.regexp_replace(F.translate(measured, MARKS, ""), r"\s+", " "))), " ")
 
 
-def _windows(hashes: str, size: int) -> Column:
-    """A hash for each run of ``size`` words, in order; none where there are fewer."""
-    h = F.col(hashes)
-    return F.when(F.size(h) >= size, F.transform(
-        F.sequence(F.lit(0), F.size(h) - size),
-        lambda i: F.xxhash64(F.lit(size), *[F.get(h, i + k) for k in range(size)])))
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 8, share: float = 0.5) -> DataFrame:
+def _windows(size: int) -> Column:
+    """For each run of ``size`` words, in order, the hashes of its template and of its
+    words in the columns ``h`` and ``r``; they are equal without placeholders."""
+    run = lambda hashes, i: F.xxhash64(F.lit(size), *[F.get(hashes, i + k) for k in range(size)])
+    return F.when(F.size("h") >= size, F.transform(
+        F.sequence(F.lit(0), F.size("h") - size),
+        lambda i: F.struct(run(F.col("h"), i).alias("template"), run(F.col("r"), i).alias("verbatim"))))
+
+
+def _consistent(slots: Column, conflicts: Column) -> Column:
+    """Whether values that an item repeats are replaced by one value each, but for a share
+    of ``conflicts`` among their places. Two values may well be replaced by the same."""
+    def places(value: Column) -> Column:
+        theirs = F.transform(F.filter(slots, lambda s: s["ours"] == value), lambda s: s["theirs"])
+        most = F.array_max(F.transform(F.array_distinct(theirs), lambda t: F.size(F.filter(theirs, lambda u: u == t))))
+        return F.struct(F.size(theirs).alias("n"), most.alias("most"))
+
+    repeated = F.filter(F.transform(F.array_distinct(F.transform(slots, lambda s: s["ours"])), places), lambda v: v["n"] > 1)
+    over = lambda value: F.aggregate(repeated, F.lit(0.0), lambda total, v: total + value(v))
+    return over(lambda v: v["n"] - v["most"]) <= conflicts * over(lambda v: v["n"])
+
+
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 8, share: float = 0.5,
+                   conflicts: float = 0.25) -> DataFrame:
     """The benchmark items that documents contain.
 
     ``docs(doc_id, text)`` and ``benchmark(item_id, text)``; other columns are ignored.
     Returns one row per document and item found: ``doc_id``, ``item_id``, ``coverage``
-    (share of the item's template windows in the document, at least ``share``),
-    ``n_slots`` and ``n_changed`` (placeholders, and those whose value differs). Items
-    with fewer words than ``window`` are one window of their own length. Null and
-    empty texts, and rows without an id, contain nothing and are contained in nothing.
-    Rows that repeat an id count as one document or item.
+    (share of the item's windows in the document, at least ``share``), ``n_slots`` and
+    ``n_changed`` (placeholders in these windows, and those whose value differs). Of the
+    places of values that an item repeats, a share of ``conflicts`` may be replaced
+    inconsistently. Items with fewer words than ``window`` are one window of their own
+    length. Null and empty texts, and rows without an id, contain nothing and are
+    contained in nothing. Rows that repeat an id count as one document or item.
     """
     scratch = Scratch(docs.sparkSession)
-    hashes = F.transform(template_words(F.col("text")), lambda w: F.xxhash64(w))
+    hashed = (_hashes(template_words(F.col("text"))).alias("h"), _hashes(raw_words(F.col("text"))).alias("r"))
     some = F.trim(F.coalesce("text", F.lit(""))) != ""
-    items = (benchmark.where(F.col("item_id").isNotNull() & some).select("item_id", "text")
-             .withColumn("words", template_words(F.col("text")))
-             .withColumn("h", hashes).withColumn("size", F.least(F.lit(window), F.size("h"))))
+    items = (benchmark.where(F.col("item_id").isNotNull() & some)
+             .select("item_id", template_words(F.col("text")).alias("words"), *hashed)
+             .withColumn("size", F.least(F.lit(window), F.size("h"))))
     sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
     if not sizes:
         sizes = [window]
-    by_size = F.coalesce(*[F.when(F.col("size") == s, _windows("h", s)) for s in sizes])
-    # A run of placeholders would fit any table of numbers: half of a window must be words.
+    by_size = F.coalesce(*[F.when(F.col("size") == s, _windows(s)) for s in sizes])
+    # A run of placeholders would fit any table of numbers: half of a template window must be words.
     plain = F.size(F.filter(F.slice("words", F.col("at") + 1, F.col("size")), lambda w: ~w.rlike(SLOT)))
-    asked = scratch.table(items.select("item_id", "words", "size", F.posexplode(by_size).alias("at", "window"))
-                          .where(2 * plain >= F.col("size")).select("item_id", "at", "window"), "asked")
-    totals = asked.groupBy("item_id").agg(F.countDistinct("window").alias("total"))
+    runs = (items.select("item_id", "words", "size", F.posexplode(by_size).alias("at", "run"))
+            .select("item_id", "at", F.col("run.verbatim").alias("verbatim"),
+                    F.when(2 * plain >= F.col("size"), F.col("run.template")).alias("template")))
+    asked = scratch.table(
+        runs.select("*", F.col("verbatim").alias("window"), F.lit(True).alias("same"))
+        .unionByName(runs.where("template <> verbatim")
+                     .select("*", F.col("template").alias("window"), F.lit(False).alias("same"))), "asked")
+    totals = asked.groupBy("item_id").agg(F.countDistinct("verbatim").alias("n_verbatim"),
+                                          F.countDistinct("template").alias("n_template"))
     blocks = -(-asked.count() // BLOCK_WINDOWS) or 1
 
     texts = docs.where(F.col("doc_id").isNotNull() & some)
-    parts = texts.select("doc_id", hashes.alias("h"))
+    parts = texts.select("doc_id", *hashed)
     said = None
     for size in sizes:
-        runs = parts.select("doc_id", F.posexplode(_windows("h", size)).alias("place", "window"))
-        said = runs if said is None else said.unionByName(runs)
+        both = F.when(F.col("run.template") == F.col("run.verbatim"), F.array("run.template")).otherwise(
+            F.array("run.template", "run.verbatim"))
+        found = (parts.select("doc_id", F.posexplode(_windows(size)).alias("place", "run"))
+                 .select("doc_id", "place", F.explode(both).alias("window")))
+        said = found if said is None else said.unionByName(found)
     hits = None
     for block in range(blocks):
         some_asked = asked.where(F.pmod("window", F.lit(blocks)) == block)
         found = (said.join(F.broadcast(some_asked), "window")
-                 .groupBy("doc_id", "item_id", "window").agg(F.min(F.col("place") - F.col("at")).alias("shift")))
+                 .select("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift"),
+                         F.struct("at", "verbatim", "template", "same").alias("run")))
         hits = found if hits is None else hits.unionByName(found)
+
+    # Windows with one shift stand to each other as in the item.
+    lines = hits.groupBy("doc_id", "item_id", "shift").agg(F.collect_set("run").alias("runs"))
+    distinct = lambda runs, column: F.size(F.array_distinct(F.filter(
+        F.transform(runs, lambda r: r[column]), lambda w: w.isNotNull())))
+    coverage = lambda runs: F.greatest(
+        distinct(F.filter(runs, lambda r: r["same"]), "verbatim") / F.col("n_verbatim"),
+        F.when(F.col("n_template") > 0, distinct(runs, "template") / F.col("n_template")))
     pairs = scratch.table(
-        hits.groupBy("doc_id", "item_id").agg(F.count("*").alias("n"), F.mode("shift", True).alias("shift"))
-        .join(totals, "item_id").where(F.col("n") >= share * F.col("total"))
-        .select("doc_id", "item_id", (F.col("n") / F.col("total")).alias("coverage"), "shift"), "pairs")
-
-    spoken = texts.select("doc_id", F.col("text").alias("doc_text"))
-    questions = benchmark.select("item_id", F.col("text").alias("item_text"))
-    both = (pairs.join(spoken.hint("merge"), "doc_id").join(questions, "item_id")
-            .withColumn("ours", raw_words(F.col("item_text"))).withColumn("theirs", raw_words(F.col("doc_text")))
-            .withColumn("kinds", template_words(F.col("item_text")))
-            .withColumn("their_kinds", F.slice(template_words(F.col("doc_text")),
-                                               F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("kinds")))
-            .withColumn("theirs", F.slice("theirs", F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("kinds")))
-            .withColumn("skip", F.greatest(-F.col("shift"), F.lit(0))))
-    slots = F.filter(
-        F.transform(F.sequence(F.lit(0), F.size("kinds") - 1), lambda i: F.struct(
-            F.get("ours", i).alias("ours"), F.get("theirs", i - F.col("skip")).alias("theirs"),
-            (F.get("kinds", i).rlike(SLOT)
-             & (F.get("kinds", i) == F.get("their_kinds", i - F.col("skip")))).alias("slot"))),
-        lambda s: s["slot"])
-    distinct = lambda column: F.size(F.array_distinct(column))
-    return (both.withColumn("slots", slots)
-            .where((distinct(F.col("slots")) == distinct(F.col("slots.ours")))
-                   & (distinct(F.col("slots")) == distinct(F.col("slots.theirs"))))
-            .select("doc_id", "item_id", "coverage", F.size("slots").alias("n_slots"),
-                    F.size(F.filter("slots", lambda s: s["ours"] != s["theirs"])).alias("n_changed"))
-            .dropDuplicates(["doc_id", "item_id"]))
+        lines.groupBy("doc_id", "item_id").agg(F.collect_list(F.struct("shift", "runs")).alias("lines"))
+        .join(totals, "item_id").where(coverage(F.flatten("lines.runs")) >= share), "pairs")
+
+    spoken = texts.select("doc_id", raw_words(F.col("text")).alias("theirs"))
+    questions = benchmark.select("item_id", raw_words(F.col("text")).alias("ours"),
+                                 template_words(F.col("text")).alias("kinds"))
+    length = F.least(F.lit(window), F.size("kinds"))
+
+    def slots(runs: Column, shift: Column) -> Column:
+        places = F.array_distinct(F.flatten(F.transform(runs, lambda r: F.sequence(r["at"], r["at"] + length - 1))))
+        return F.transform(F.filter(places, lambda p: F.get("kinds", p).rlike(SLOT)), lambda p: F.struct(
+            p.alias("at"), F.get("ours", p).alias("ours"), F.get("theirs", p + shift).alias("theirs")))
+
+    def accepted(line: Column) -> Column:
+        verbatim = F.transform(F.filter(line["runs"], lambda r: r["same"]), lambda r: r["at"])
+        changed = F.filter(line["runs"], lambda r: ~F.array_contains(verbatim, r["at"]))
+        fits = _consistent(slots(changed, line["shift"]), F.lit(conflicts))
+        return F.struct(line["shift"].alias("shift"), F.filter(line["runs"], lambda r: r["same"] | fits).alias("runs"))
+
+    places = lambda which: F.size(F.array_distinct(F.transform(which, lambda s: s["at"])))
+    return (pairs.join(spoken.hint("merge"), "doc_id").join(questions, "item_id")
+            .withColumn("lines", F.transform("lines", accepted))
+            .withColumn("coverage", coverage(F.flatten("lines.runs"))).where(F.col("coverage") >= share)
+            .withColumn("slots", F.flatten(F.transform("lines", lambda line: slots(line["runs"], line["shift"]))))
+            .withColumn("n_slots", places(F.col("slots")))
+            .withColumn("n_changed", F.col("n_slots") - places(F.filter("slots", lambda s: s["ours"] == s["theirs"])))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "n_slots", "n_changed")).alias("best"))
+            .select("doc_id", "item_id", "best.*"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -120,14 +120,27 @@ def test_benchmark_questions_also_with_other_values(spark, docs):
     ask = "On Monday morning the baker Alice sells 12 loaves and 30 rolls, how much does Alice earn after 5 hours of work"
     items = spark.createDataFrame([(1, ask), (2, None), (3, ""), (4, "two words"), (5, prose(30))], "item_id long, text string")
     other = ask.replace("Alice", "Maria").replace("12", "17").replace("30", "45")
-    mixed = ask.replace("Alice sells", "Maria sells")  # one person became two
+    mixed = ask.replace("Alice sells", "Maria sells")  # one person became two, the rest is word for word
     found = template_match.find_benchmark(docs([*ODD, prose(50), f"{prose(9)} {ask} {prose(9)}", other, mixed]), items)
     got = {(r.doc_id, r.item_id): r.n_changed for r in found.collect()}
     first = len(ODD) + 1
-    assert got == {(first, 1): 0, (first + 1, 1): 4}
+    assert got == {(first, 1): 0, (first + 1, 1): 4, (first + 2, 1): 1}
     assert template_match.find_benchmark(docs(["x"]), items.where("false")).count() == 0
 
 
+def test_benchmark_questions_altered_or_full_of_values(spark, docs):
+    ask = "On Monday morning the baker Alice sells 12 loaves and 30 rolls, how much does Alice earn after 5 hours of work"
+    table = "add 1 2 3 4 5 6 7 8 9 10 11 12"
+    items = spark.createDataFrame([(1, ask), (2, table), (3, "How many are there")], "item_id long, text string")
+    merged = ask.replace("12", "20").replace("30", "20").replace("Alice", "Maria")
+    inserted = merged.replace("rolls, how", "rolls, so how")
+    unrelated = ask.replace("Alice sells 12", "Maria sells 17").replace("30", "45").replace("Alice earn after 5", "Peter earn after 6")
+    numbers = "add " + " ".join(str(i) for i in range(50, 62))
+    texts = [merged, inserted, unrelated, f"so {table} now", numbers, "tell me How many are there"]
+    got = {(r.doc_id, r.item_id) for r in template_match.find_benchmark(docs(texts), items).collect()}
+    assert got == {(0, 1), (1, 1), (3, 2), (5, 3)}
+
+
 def test_personal_data_rules_and_their_echoes(docs):
     # none of these people, cards or machines exist
     text = "Mail jane.roe@mail.example.com or +1 (555) 010-4477. Card 4539 1488 0343 6467, host 10.0.0.7, not 300.1.1.1. Again: 5550104477"
