@@ -5,7 +5,8 @@ the documents: a node sends each of its documents to children named by the
 document's smallest shingle under hash functions that the node selects, so
 similar sets keep meeting while dissimilar ones part. A node selects on average
 ``1 / similarity`` functions, which keeps the chance that a similar pair still
-shares a node from fading with depth. Small nodes compare all their pairs. A
+shares a node from fading fast with depth; documents of large nodes get as many more
+trees as the wanted recall takes at full depth. Small nodes compare all their pairs. A
 large node links its documents to one pivot and branches on, so a group of
 thousands of copies costs a row per copy and never all pairs. Candidates are
 confirmed on the full shingle sets; equal sets are folded into one beforehand.
@@ -14,6 +15,8 @@ confirmed on the full shingle sets; equal sets are folded into one beforehand.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.shared import Scratch, linked_groups, mix, shingle_set
 
 HASHES = 64
+GENERATIONS = 3
 _SEED = np.random.default_rng(11)
 _ADD = _SEED.integers(0, 1 << 63, (HASHES, 1), dtype=np.uint64)
 _MULTIPLY = _SEED.integers(0, 1 << 63, (HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -36,6 +40,21 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def meeting_chance(similarity: float, trees: int, generations: int) -> float:
+    """The chance that two documents of this similarity share a node of some tree after so
+    many generations that branch for it. All trees draw on the same hash functions, so
+    the chance is taken over how many of these agree."""
+    more, chance = min(1.0, 1 / similarity - 1), 0.0
+    for agreeing in range(HASHES + 1):
+        share, parted = agreeing / HASHES, 0.0
+        for _ in range(generations):
+            child = 1 - share + share * parted
+            parted = (1 - more) * child + more * child * child
+        likely = comb(HASHES, agreeing) * similarity ** agreeing * (1 - similarity) ** (HASHES - agreeing)
+        chance += likely * (1 - (1 - share * (1 - parted)) ** trees)
+    return chance
+
+
 def _sketch(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +112,7 @@ def _branch(members: DataFrame, scratch: Scratch, small: int, name: str,
     return pairs, within.where(~few).select("node", "doc", "component", "pivot")
 
 
-def _children(large: DataFrame, sets: DataFrame, similarity: float, generations: int = 3) -> DataFrame:
+def _children(large: DataFrame, sets: DataFrame, similarity: float, generations: int = GENERATIONS) -> DataFrame:
     """Sends the documents of every large node to the children it selects, and on to
     their children: each generation needs the document's own signature alone, so
     several cost one shuffle."""
@@ -142,10 +161,12 @@ def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, scratch: Scrat
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, trees: int = 12,
-                    small: int = 10, depth: int = 6) -> DataFrame:
+                    small: int = 10, depth: int = 6, recall: float = 0.99) -> DataFrame:
     """Groups documents whose shingle sets have at least the given Jaccard similarity.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``; further columns are ignored.
+    ``recall`` is the least chance that a pair just similar enough is compared, however
+    many documents share its nodes; more similar pairs meet more often.
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest id reachable over links) and ``kept`` (the row is that smallest id).
     A null or wordless text has no shingles and stays alone. Rows without an id
@@ -165,14 +186,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, tr
 
     # The first level also links the documents of a large node to its pivot, which finds
     # nearly all groups. Deeper levels look for links between documents of different groups.
-    roots = sets.select(
-        F.explode(F.array(*[F.xxhash64(F.lit(t), F.col("sig")[t]) for t in range(trees)])).alias("node"),
-        F.col("rep").alias("doc"), F.col("rep").alias("component"))
+    grown = lambda numbers: F.explode(F.array(*[F.xxhash64(F.lit(t), F.col("sig")[t % HASHES]) for t in numbers]))
+    roots = sets.select(grown(range(trees)).alias("node"), F.col("rep").alias("doc"), F.col("rep").alias("component"))
     pairs, large = _branch(scratch.table(roots, "roots"), scratch, small, "0")
     star = large.where("doc <> pivot").select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"))
     links = _confirm(pairs.unionByName(star).distinct(), sets, texts, scratch, similarity, words, "0", many=True)
     groups = linked_groups(links, scratch, "0")
     large, deeper = _relabel(large, groups), []
+    # Pairs fade with depth, and only documents of large nodes go deeper.
+    enough = next(t for t in count(trees) if meeting_chance(similarity, t, GENERATIONS * (depth - 1)) >= recall)
+    if enough > trees:
+        deep = scratch.table(large.select("doc", "component").distinct(), "deep")
+        large = large.unionByName(deep.join(sets.select(F.col("rep").alias("doc"), "sig"), "doc")
+                                  .select(grown(range(trees, enough)).alias("node"), "doc", "component"))
     for level in range(1, depth):
         members = scratch.table(_children(large, sets, similarity), f"members{level}")
         pairs, large = _branch(members, scratch, small, str(level), last=level == depth - 1)

@@ -54,6 +54,17 @@ def test_near_duplicates_equal_brute_force(docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_near_duplicates_within_a_large_family_are_found(docs):
+    """All texts share a template (similarity 0.78); each two of them are just similar enough (0.81)."""
+    texts = []
+    for pair in range(100):
+        shared = [f"t{i}" for i in range(140)] + [f"p{pair}x{i}" for i in range(3)]
+        texts += [" ".join(shared + [f"o{pair}{side}{i}" for i in range(17)]) for side in "ab"]
+    got = {r.doc_id: r.component_id for r in minhash_join.near_duplicates(docs(texts), words=1).collect()}
+    assert all(got[i] == i for i in range(0, 200, 2))
+    assert sum(got[i + 1] == i for i in range(0, 200, 2)) >= 97
+
+
 def test_near_duplicates_of_an_empty_table(docs):
     assert minhash_join.near_duplicates(docs([]).where("false")).count() == 0
 
