@@ -2,7 +2,7 @@
 
 Rules find e-mail and IP addresses, card and phone numbers. A document often repeats
 such data in a shorter or altered form that no rule accepts. The field has one node for each
-mention and each other word that could be one. Mentions that follow each other and
+mention and each other word, or run of digit groups, that could be one. Mentions that follow each other and
 repeat or resemble each other share a potential, however far apart they stand; loopy
 message passing then settles one kind for all of them. What the rules found stays.
 """
@@ -28,7 +28,10 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 NO_DIGIT = re.compile(r"[^0-9]+")
-WORD = re.compile(r"\S*[0-9@]\S*")
+WORD = re.compile(r"\S+")
+TELLING = re.compile(r"[0-9@]")
+DIGITS = re.compile(r"[0-9]+")
+BETWEEN = re.compile(r"[\x20().-]{1,3}")
 Span = tuple[int, int, int]  # start, kind, end
 
 
@@ -78,19 +81,62 @@ def likeness(mention: str) -> list[tuple[str, str]]:
     return keys
 
 
-def candidates(text: str, spans: list[Span]) -> list[tuple[int, int]]:
-    """Words with a digit or an at sign that no rule span touches."""
-    words, i = [], 0
+def resembled(text: str, spans: list[Span]) -> set[tuple[str, str]]:
+    """Everything under which something can resemble these spans."""
+    return {key for s, _, e in spans for key in likeness(text[s:e])}
+
+
+def _digit_runs(text: str, free: list[tuple[int, int]], known: set[tuple[str, str]]) -> list[tuple[int, int]]:
+    """Runs of several digit groups that end like a known number, as far back as they agree with it."""
+    numbers: dict[str, list[str]] = {}
+    for relation, value in known:
+        if relation == "same digits":
+            numbers.setdefault(value[-7:], []).append(value)
+    runs: list[tuple[int, int]] = []
+    for last in range(len(free) if numbers else 0):
+        first, digits = last, text[slice(*free[last])]
+        groups = [(first, len(digits))]
+        while first and len(digits) < 20 and BETWEEN.fullmatch(text, free[first - 1][1], free[first][0]):
+            first -= 1
+            digits = text[slice(*free[first])] + digits
+            groups.append((first, len(digits)))
+        agree = 0
+        for number in numbers.get(digits[-7:], ()):
+            same = 7
+            while same < min(len(number), len(digits)) and number[-same - 1] == digits[-same - 1]:
+                same += 1
+            agree = max(agree, same)
+        first = next((g for g, n in groups if n >= agree), last) if agree else last
+        if first < last:
+            runs.append((free[first][0], free[last][1]))
+    return runs
+
+
+def candidates(text: str, spans: list[Span], known: set[tuple[str, str]]) -> list[tuple[int, int]]:
+    """What no rule span touches but could be personal data: words with a digit or an at
+    sign, words that are a name in ``known``, and runs of digit groups that form a number in it."""
     ends = sorted((s, e) for s, _, e in spans)
-    reach = 0
-    for m in WORD.finditer(text):
-        while i < len(ends) and ends[i][0] < m.end():
-            reach, i = max(reach, ends[i][1]), i + 1
+
+    def untouched(pattern: re.Pattern) -> Iterator[re.Match]:
+        i = reach = 0
+        for m in pattern.finditer(text):
+            while i < len(ends) and ends[i][0] < m.end():
+                reach, i = max(reach, ends[i][1]), i + 1
+            if reach <= m.start():
+                yield m
+
+    runs = _digit_runs(text, [m.span() for m in untouched(DIGITS)], known)
+    names = {value for relation, value in known if relation == "same name"}
+    words, i = [], 0
+    for m in untouched(WORD):
         word = m[0].strip(".,;:()\"'")
-        if reach <= m.start() and word:
+        while i < len(runs) and runs[i][1] <= m.start():
+            i += 1
+        if word and not (i < len(runs) and runs[i][0] < m.end()) and (
+                TELLING.search(word) or word.strip(".-_").lower() in names):
             start = m.start() + m[0].index(word)
             words.append((start, start + len(word)))
-    return words
+    return sorted(words + runs)
 
 
 class SkipChainField:
@@ -106,7 +152,7 @@ class SkipChainField:
 
     def spans(self, text: str, given: list[Span], rounds: int = 10) -> list[Span]:
         """The given spans and those the field adds, in order of start and kind."""
-        words = candidates(text, given) if given else []
+        words = candidates(text, given, resembled(text, given)) if given else []
         if not words:
             return given
         nodes = [(s, e, k) for s, k, e in given] + [(s, e, NONE) for s, e in words]
@@ -160,13 +206,13 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans = rule_spans(text)
             if not spans:
                 continue
-            known = {key for s, _, e in spans for key in likeness(text[s:e])}
+            known = resembled(text, spans)
             for s, _, e in spans:  # the same datum as people shorten it
                 mention = text[s:e]
                 short = mention.partition("@")[0] if "@" in mention else NO_DIGIT.sub("", mention)
                 counts.update(f"{r} +" for r, v in likeness(short) if (r, v) in known)
                 counts.update(("same text +", "word +"))
-            for s, e in candidates(text, spans):
+            for s, e in candidates(text, spans, known | elsewhere):
                 counts.update(f"{r} -" for r, v in likeness(text[s:e]) if (r, v) in elsewhere - known)
                 counts["word -"] += 1
             elsewhere = known
@@ -174,12 +220,10 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      schema=pa.schema([("what", pa.string()), ("n", pa.int64())]))
 
 
-def fit(docs: DataFrame, examples: int = 5000) -> SkipChainField:
-    """Learns the potentials from ``docs(doc_id, text)``: the rules label at most
-    ``examples`` documents, chosen by a hash of their ids."""
-    ids = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
-    counted = (docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text")
-               .mapInArrow(_evidence, "what string, n long").groupBy("what").agg(F.sum("n")))
+def fit(docs: DataFrame) -> SkipChainField:
+    """Learns the potentials from all of ``docs(text)``, as the rules label them. Rare kinds
+    of data need every mention there is, and only a few counts leave each task."""
+    counted = docs.select("text").mapInArrow(_evidence, "what string, n long").groupBy("what").agg(F.sum("n"))
     return SkipChainField(dict(counted.collect()))
 
 

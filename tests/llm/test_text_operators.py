@@ -167,6 +167,15 @@ def test_personal_data_rules_and_their_echoes(docs):
     assert "@" not in masked and "4477" not in masked and "300.1.1.1" in masked
 
 
+def test_names_and_spaced_numbers_after_a_mention_are_masked(docs):
+    # invented people and numbers
+    text = "Mail jane.roe@mail.example.com or +1 (555) 010-4477. Later Jane.Roe, not john.doe, rang from 12 555 010 4477 at 9"
+    rare = [text] * 12 + [prose(20) for _ in range(6000)]
+    field = pii_field.fit(docs(rare))
+    masked = pii_field.mask(docs([text]), field).first().text
+    assert masked == "Mail <email> or <phone>. Later <email>, not john.doe, rang from 12 <phone> at 9"
+
+
 def test_toxicity_is_learned_and_scores_every_row(spark, docs):
     insults = ["blockhead", "nitwit"]
     texts = [prose(40) + (f" {rng.choice(insults)}!" if i % 3 == 0 else "") for i in range(240)]
