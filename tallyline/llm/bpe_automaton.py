@@ -144,6 +144,21 @@ def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     return _over_texts(docs, vocabulary_file, False)
 
 
+def decode(tokens: DataFrame, vocabulary_file: str) -> DataFrame:
+    """The texts of ``tokens(doc_id, ids)`` as ``encode`` gives them: ``doc_id`` and ``text``.
+    Null ids give a null text."""
+    with open(vocabulary_file, encoding="utf-8") as f:
+        shared = tokens.sparkSession.sparkContext.broadcast(f.read())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = automaton(shared.value)
+        for batch in batches:
+            texts = [None if i is None else bpe.decode(i) for i in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0).cast(pa.int64()), "text": pa.array(texts, pa.string())})
+
+    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+
+
 def round_trip(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """Digests of encoding and decoding every text: ``doc_id``, ``n_tokens``,
     ``ids_sha256`` and ``decoded_sha256``."""

@@ -100,6 +100,13 @@ def test_byte_pairs_equal_the_library(docs):
         assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
 
 
+def test_tokens_become_text_again(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [*ODD, "it's  1234 <|endoftext|>?!\n\n x"]
+    got = bpe_automaton.decode(bpe_automaton.encode(docs(texts), path), path).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t or "" for i, t in enumerate(texts)}
+
+
 def test_token_files_read_back(docs, out_dir):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
