@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.llm import (
-    bpe_automaton, embedding_graph, minhash_join, perspectives, pii_field, repeated_passages, template_match, token_files,
-    toxicity,
+    bpe_automaton, embedding_graph, minhash_join, perspectives, pii_field, repeated_passages, repetition, template_match,
+    token_files, toxicity,
 )
 from tallyline.llm.shared import Scratch, table
 
@@ -66,3 +66,8 @@ def token_files_read_back(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without strings of 100 bytes that occur earlier."""
     return repeated_passages.remove_repeats(table(spark, folder, "documents"), length=100)
+
+
+def texts_that_repeat_themselves(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether it stays."""
+    return repetition.judge(table(spark, folder, "documents")).drop("spans")
