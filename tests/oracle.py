@@ -30,6 +30,8 @@ def norm_value(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, Decimal):
         return v.normalize() if v == v else v
+    if isinstance(v, (list, tuple)):
+        return tuple(norm_value(x) for x in v)
     return v
 
 
