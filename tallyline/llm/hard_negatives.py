@@ -14,7 +14,6 @@ vector nor a common label gathers in one place.
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +25,7 @@ from tallyline.llm.shared import Scratch
 
 SHARD_ROWS = 8192
 BLOCK_ANCHORS = 4096
+QUERIES_AT_ONCE = 256
 LEAF = 128
 FANOUT = 64
 SHRINK = 1.3
@@ -88,52 +88,74 @@ def build_tree(x: np.ndarray) -> CoverTree:
     return CoverTree(points[order], order, np.array(start), np.array(end), np.array(radius), points[centre], children, norm)
 
 
-def _bounds(tree: CoverTree, nodes: np.ndarray, q: np.ndarray, size: float) -> tuple[np.ndarray, np.ndarray]:
-    """The least and the largest inner product that ``q`` can have below each node, from the
-    radius itself and from the distance to ``q`` brought to the candidates' norm."""
-    middle, radius = tree.centre[nodes, :-1] @ q, tree.radius[nodes]
+def _bounds(tree: CoverTree, nodes: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the largest inner product of every query with what lies below each node,
+    from the radius itself and from the distance to the query brought to the candidates' norm."""
+    size, radius, norm = np.linalg.norm(q, axis=1)[:, None], tree.radius[nodes], tree.norm
+    middle = q @ tree.centre[nodes, :-1].T
     low, high = middle - size * radius, middle + size * radius
-    if size > 0 and tree.norm > 0:
-        away = np.sqrt(np.maximum(2 * tree.norm ** 2 - 2 * middle * tree.norm / size, 0.0))
-        scale = size / tree.norm
-        high = np.minimum(high, scale * (tree.norm ** 2 - np.maximum(away - radius, 0.0) ** 2 / 2))
-        low = np.maximum(low, scale * (tree.norm ** 2 - (away + radius) ** 2 / 2))
-    slack = 1e-9 * (size * tree.norm + 1) + 1e-3
+    if norm > 0:
+        away = np.sqrt(np.maximum(2 * norm ** 2 - 2 * norm * middle / np.maximum(size, 1e-300), 0.0))
+        high = np.minimum(high, size / norm * (norm ** 2 - np.maximum(away - radius, 0.0) ** 2 / 2))
+        low = np.maximum(low, size / norm * (norm ** 2 - (away + radius) ** 2 / 2))
+    slack = 1e-9 * size * norm + 1e-3
     return low - slack, high + slack
 
 
-def search(tree: CoverTree, ids: np.ndarray, usable: np.ndarray, q: np.ndarray, floors: np.ndarray, tops: np.ndarray,
-           k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For every window ``floors[w] <= q . x <= tops[w]`` its ``k`` best usable rows, as
-    (scores, ids); higher scores come first, then smaller ids. ``ids`` and ``usable`` are in
-    the tree's order."""
-    size = float(np.linalg.norm(q))
-    found = [(np.zeros(0), np.zeros(0, dtype=np.int64)) for _ in floors]
-    need = floors.astype(np.float64).copy()
-    heap = [(-np.inf, np.inf, -np.inf, 0)]
-    while heap:
-        _, high, low, node = heapq.heappop(heap)
-        if not ((high >= need) & (low <= tops)).any():
-            if high < need.min():
-                break
-            continue
-        if len(tree.children[node]):
-            nodes = tree.children[node]
-            lows, highs = _bounds(tree, nodes, q, size)
-            for child, below, above in zip(nodes.tolist(), lows.tolist(), highs.tolist()):
-                heapq.heappush(heap, (-above, above, below, child))
+def _reachable_leaves(tree: CoverTree, q: np.ndarray, floors: np.ndarray, tops: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Descends for all queries together; a query leaves the way where a node lies outside all
+    its windows. Returns the leaves, and per query and leaf the bounds, or none (-inf)."""
+    who, leaves, lows, highs = {0: np.arange(len(q))}, [], [], []
+    bounds = {0: (np.full(len(q), -np.inf), np.full(len(q), np.inf))}
+    for node, kids in enumerate(tree.children):
+        here, (low, high) = who.pop(node), bounds.pop(node)
+        if not len(kids):
+            leaves.append(node)
+            for store, bound in ((lows, low), (highs, high)):
+                store.append(np.full(len(q), -np.inf))
+                store[-1][here] = bound
             continue
-        rows = slice(tree.start[node], tree.end[node])
-        scores = tree.points[rows, :-1] @ q
-        for w, (floor, top) in enumerate(zip(need, tops)):
-            take = np.flatnonzero(usable[rows] & (scores >= floor) & (scores <= top))
-            if len(take):
-                s, i = np.append(found[w][0], scores[take]), np.append(found[w][1], ids[rows][take])
-                best = np.lexsort((i, -s))[:k]
-                found[w] = s[best], i[best]
+        low, high = _bounds(tree, kids, q[here])
+        inside = ((high[:, :, None] >= floors[here, None]) & (low[:, :, None] <= tops[here, None])).any(axis=2)
+        for at, kid in enumerate(kids.tolist()):
+            who[kid] = here[inside[:, at]]
+            bounds[kid] = low[inside[:, at], at], high[inside[:, at], at]
+    return np.array(leaves), np.array(lows).T, np.array(highs).T
+
+
+def search(tree: CoverTree, ids: np.ndarray, usable, q: np.ndarray, floors: np.ndarray, tops: np.ndarray,
+           k: int) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+    """For every query and each of its windows ``floors <= q . x <= tops`` the ``k`` best usable
+    rows, as (scores, ids); higher scores come first, then smaller ids.
+
+    ``ids`` is in the tree's order, and so is ``usable(i)``, which says what query ``i`` may find.
+    The leaves with the highest bounds are opened first, then ever more of those that can
+    still hold something better than what was found."""
+    found = [[(np.zeros(0), np.zeros(0, dtype=np.int64)) for _ in row] for row in floors]
+    need = floors.astype(np.float64).copy()
+    leaves, low, high = _reachable_leaves(tree, q, floors, tops)
+    place, wave = np.argsort(np.argsort(-high, axis=1, kind="stable"), axis=1), 4
+    while True:
+        wanted = ((high[:, :, None] >= need[:, None]) & (low[:, :, None] <= tops[:, None])).any(axis=2) & (high > -np.inf)
+        if not wanted.any():
+            return found
+        now = wanted & (place < wave)
+        scores = np.full((len(q), len(ids)), np.nan)
+        for at in np.flatnonzero(now.any(axis=0)):
+            rows, who = slice(tree.start[leaves[at]], tree.end[leaves[at]]), np.flatnonzero(now[:, at])
+            scores[who, rows] = q[who] @ tree.points[rows, :-1].T
+        for i in np.flatnonzero(now.any(axis=1)):
+            seen = np.flatnonzero(usable(i) & (scores[i] >= need[i].min()))
+            values = scores[i, seen]
+            for w, (floor, top) in enumerate(zip(need[i], tops[i])):
+                take = (values >= floor) & (values <= top)
+                s, names = np.append(found[i][w][0], values[take]), np.append(found[i][w][1], ids[seen[take]])
+                best = np.lexsort((names, -s))[:k]
+                found[i][w] = s[best], names[best]
                 if len(best) == k:
-                    need[w] = s[best[-1]]
-    return found
+                    need[i, w] = s[best[-1]]
+        high[now] = -np.inf
+        wave *= 8
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -152,13 +174,19 @@ def _meet(k: int, same_label: bool):
             width = max(anchors["vector"].map(len).max(), shard["vector"].map(len).max())
             tree = build_tree(_matrix(shard["vector"], width))
             ids, labels = shard["vec_id"].to_numpy()[tree.order], shard["label"].to_numpy()[tree.order]
-            queries = _matrix(anchors["vector"], width)
-            for q, anchor, label, windows in zip(queries, anchors["vec_id"], anchors["label"], anchors["windows"]):
-                usable = (labels == label) & (ids != anchor) if same_label else labels != label
-                floors = np.array([w["floor"] for w in windows], dtype=np.float64)
-                tops = np.array([w["top"] for w in windows], dtype=np.float64)
-                for w, (scores, found) in zip(windows, search(tree, ids, usable, q, floors, tops, k)):
-                    rows += [(anchor, w["positive"], int(s), int(i)) for s, i in zip(scores, found)]
+            for at in range(0, len(anchors), QUERIES_AT_ONCE):
+                part = anchors.iloc[at:at + QUERIES_AT_ONCE]
+                own, names, windows = part["label"].to_numpy(), part["vec_id"].to_numpy(), part["windows"].tolist()
+                most = max(map(len, windows))
+                floors, tops = np.full((len(part), most), np.inf), np.full((len(part), most), -np.inf)
+                for i, asked in enumerate(windows):
+                    floors[i, :len(asked)] = [w["floor"] for w in asked]
+                    tops[i, :len(asked)] = [w["top"] for w in asked]
+                usable = (lambda i: (labels == own[i]) & (ids != names[i])) if same_label else (lambda i: labels != own[i])
+                results = search(tree, ids, usable, _matrix(part["vector"], width), floors, tops, k)
+                for anchor, asked, result in zip(names, windows, results):
+                    for w, (scores, found) in zip(asked, result):
+                        rows += [(anchor, w["positive"], int(s), int(i)) for s, i in zip(scores, found)]
         return pd.DataFrame(rows, columns=["anchor_id", "positive_id", "score", "found_id"]).astype("int64")
     return run
 

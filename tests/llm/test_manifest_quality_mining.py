@@ -164,9 +164,8 @@ def test_search_skips_what_lies_outside_the_window():
     tree = hard_negatives.build_tree(points)
     opened = tree.points.copy()
     opened[(tree.points[:, 0] < 3) | (tree.points[:, 0] > 7)] = np.nan
-    usable = np.ones(len(points), dtype=bool)
-    q = np.ones(4)
-    whole = hard_negatives.search(tree, tree.order, usable, q, np.array([18.0]), np.array([20.0]), 5)
+    window = np.array([[18.0]]), np.array([[20.0]])
+    whole = hard_negatives.search(tree, tree.order, lambda i: np.ones(len(points), dtype=bool), np.ones((1, 4)), *window, 5)[0][0]
     tree.points = opened
-    part = hard_negatives.search(tree, tree.order, usable, q, np.array([18.0]), np.array([20.0]), 5)
-    assert whole[0][1].tolist() == part[0][1].tolist() and len(part[0][1]) == 5
+    part = hard_negatives.search(tree, tree.order, lambda i: np.ones(len(points), dtype=bool), np.ones((1, 4)), *window, 5)[0][0]
+    assert whole[1].tolist() == part[1].tolist() and len(part[1]) == 5
