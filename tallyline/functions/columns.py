@@ -181,6 +181,17 @@ def drop_folder(day: date) -> str:
     return landed.strftime("%Y/%m/%d")
 
 
+def drop_directory(day: Column | str, area: str = "mis", folder: str = "CASH DEPOSIT MIS") -> Column:
+    """The folder each business day's bank files should lie in: that of the next day."""
+    return F.concat(F.lit(f"{area}/"), F.date_format(F.date_add(col(day), 1), "yyyy/MM/dd"), F.lit(f"/{folder}"))
+
+
+def drop_pattern(day: Column | str, prefix: str = "DEPOSIT_MIS_", extension: str = "xlsx") -> Column:
+    """The pattern of each business day's bank files, for a whole column of dates."""
+    return F.concat(drop_directory(day), F.lit(f"/{prefix}"), F.date_format(col(day), "yyyyMMdd"),
+                    F.lit(f"*.{extension}"))
+
+
 def month_start(d: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(col(d), "month")

@@ -1,8 +1,8 @@
 """The daily reconciliation run: load the day's bank file, write all seven reports.
 
-Tables are written under one output folder; every write replaces its table,
-so running a day twice gives the same tables, and a report that is empty on
-the day leaves an empty table rather than the previous day's rows.
+Tables are written under one output folder and replaced together once all of them are
+complete, so running a day twice gives the same tables, a failed run changes none, and a
+report that is empty on the day leaves an empty table rather than the previous day's rows.
 """
 
 from __future__ import annotations
@@ -39,21 +39,30 @@ class UnreadableBankRowsError(ValueError):
     """A strict load found bank rows whose amount or deposit time cannot be read."""
 
 
-def load_bank_cells(cells: DataFrame, out: str, strict: bool = False) -> DataFrame:
+def load_bank_cells(cells: DataFrame, out: str, strict: bool = False,
+                    publication: sinks.Publication | None = None) -> DataFrame:
     """Loads bank rows given as text cells (from the rows table, workbooks or CSV
     files) into the staging table, quarantining unreadable rows.
 
-    With ``strict`` the load fails instead when any row is unreadable, naming
-    the files involved, and the staging table is left as it was.
+    The input is read and typed once for both tables, which appear together: at once, or
+    with the other tables of ``publication``. With ``strict`` the load fails instead when
+    any row is unreadable, naming the files involved, and both tables are left as they were.
     """
-    conformed = bank_mis.conform(cells)
-    quarantine = sinks.overwrite(bank_mis.quarantined(conformed), f"{out}/{QUARANTINE}")
-    if strict:
-        bad = (quarantine.groupBy("source_file").count().orderBy("source_file").collect())
-        if bad:
-            files = ", ".join(f"{r.source_file} ({r['count']} rows)" for r in bad)
-            raise UnreadableBankRowsError(f"unreadable amount or deposit time in {files}")
-    return sinks.overwrite(bank_mis.staged(conformed), f"{out}/{STAGING}")
+    tables = publication or sinks.Publication(cells.sparkSession, out)
+    conformed = bank_mis.conform(cells).persist()
+    try:
+        quarantine = tables.write(QUARANTINE, bank_mis.quarantined(conformed))
+        if strict:
+            bad = (quarantine.groupBy("source_file").count().orderBy("source_file").collect())
+            if bad:
+                files = ", ".join(f"{r.source_file} ({r['count']} rows)" for r in bad)
+                raise UnreadableBankRowsError(f"unreadable amount or deposit time in {files}")
+        staging = tables.write(STAGING, bank_mis.staged(conformed))
+    finally:
+        conformed.unpersist()
+    if publication is None:
+        tables.commit()
+    return staging
 
 
 def load_bank_drop(spark: SparkSession, drop_root: str, day: date, out: str,
@@ -71,7 +80,8 @@ def load_bank_drop(spark: SparkSession, drop_root: str, day: date, out: str,
         return load_bank_cells(cells, out, strict)
 
 
-def load_bank_day(rows: DataFrame, day: date, out: str) -> DataFrame:
+def load_bank_day(rows: DataFrame, day: date, out: str,
+                  publication: sinks.Publication | None = None) -> DataFrame:
     """Loads the bank rows of the files named for ``day`` into the staging table.
 
     Unreadable rows go to the quarantine table with file and row. When no file
@@ -81,7 +91,7 @@ def load_bank_day(rows: DataFrame, day: date, out: str) -> DataFrame:
     day_rows = bank_mis.files_for_day(rows, day)
     if day_rows.isEmpty():
         raise NoBankFileError(f"no bank file is named for business day {day.isoformat()}")
-    return load_bank_cells(day_rows, out)
+    return load_bank_cells(day_rows, out, publication=publication)
 
 
 def run_daily(spark: SparkSession, tables: Tables, cfg: ReconConfig, out: str,
@@ -92,11 +102,12 @@ def run_daily(spark: SparkSession, tables: Tables, cfg: ReconConfig, out: str,
     from every file named in that period; the daily reports read the day's
     staging table. No report reads another, so after the load the seven are
     written by ``parallel`` concurrent Spark jobs, which keeps a cluster busy
-    while small reports finish. Each write replaces its table; a failure in
-    any report fails the run after the others finish.
+    while small reports finish. The bank tables and all reports are published
+    together; a failure in any of them leaves every table as it was.
     """
     day = cfg.day
-    staging = load_bank_day(tables.bank_rows, day, out)
+    publication = sinks.Publication(spark, out)
+    staging = load_bank_day(tables.bank_rows, day, out, publication)
     period_bank = bank_mis.stage_rows(bank_mis.files_for_days(tables.bank_rows, cfg.start,
                                                               cfg.end))
     built = {
@@ -113,7 +124,7 @@ def run_daily(spark: SparkSession, tables: Tables, cfg: ReconConfig, out: str,
                                        tables.topups, staging, cfg, day),
     }
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        written = {name: pool.submit(sinks.overwrite, df, f"{out}/{name}")
-                   for name, df in built.items()}
+        written = {name: pool.submit(publication.write, name, df) for name, df in built.items()}
         stored = {name: f.result() for name, f in written.items()}
+    publication.commit()
     return stored[TRACKER]

@@ -19,7 +19,6 @@ from tallyline.operators.topups import accepted_topups
 from tallyline.plans import reports
 from tallyline.schemas import TOTAL
 from tallyline.sinks import tables as sinks
-from tallyline.sources import bank_mis
 
 
 def partner_daily_tracker(requests: DataFrame, ledger: DataFrame, approvals: DataFrame,
@@ -152,35 +151,3 @@ def write_days(spark: SparkSession, path: str, days: list[date], column: str,
     schema = T.StructType(list(empty.schema.fields) + [T.StructField(column, T.DateType())])
     stored = spark.read.schema(schema).parquet(path)
     return stored.select(column, *empty.columns)
-
-
-def stage_files_into(staging_path: str, quarantine_path: str, rows: DataFrame) -> DataFrame:
-    """Merges bank files into the persistent staging and quarantine tables, keyed by
-    file and row, and returns the staging table.
-
-    Both tables are partitioned by file; each file in ``rows`` replaces its own
-    partitions (dynamic partition overwrite), so reloading a file replaces its rows
-    and other files are untouched. A file with no rows for a table gets its partition
-    there emptied explicitly. The files are read and typed once.
-    """
-    spark = rows.sparkSession
-    conformed = bank_mis.conform(rows).withColumn("file_key", file_key("source_file")).persist()
-    try:
-        for part, path in ((bank_mis.quarantined, quarantine_path), (bank_mis.staged, staging_path)):
-            kept = part(conformed).withColumn("file_key", file_key("source_file"))
-            (kept.repartition("file_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("file_key").parquet(path))
-            empty = (conformed.select("file_key").distinct()
-                     .join(kept.select("file_key").distinct(), "file_key", "left_anti"))
-            for r in empty.toLocalIterator():
-                sinks.replace_partition(kept.limit(0).drop("file_key"), path, "file_key", r.file_key)
-    finally:
-        conformed.unpersist()
-    return spark.read.schema(kept.schema).parquet(staging_path).select(*bank_mis.STAGED_COLUMNS)
-
-
-def file_key(path: str):
-    """A folder-safe partition value naming one bank file; the digest tells apart paths
-    that differ only in characters a folder cannot hold."""
-    return F.concat_ws("-", F.regexp_replace(F.col(path), "[^A-Za-z0-9._-]", "_"),
-                       F.substring(F.sha2(F.col(path), 256), 1, 12))

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyline import session
 from tallyline.config import DEFAULT, ReconConfig
+from tallyline.functions import columns as C
 from tallyline.operators import dedup
 from tallyline.operators.topups import accepted_topups as _accepted_topups
 from tallyline.operators.graph import WorkArea
-from tallyline.plans import agents, analytics, approx, daily, exceptions, history, reports
+from tallyline.plans import (
+    agents, analytics, approx, balances, bank_store, causes, daily, exceptions, history, month_close, register, reports,
+    settlements,
+)
 from tallyline.sinks import tables as sinks
 from tallyline.sources import bank_mis
 from tallyline.sources.tables import Tables
@@ -227,11 +231,66 @@ def recon_detail_by_day(spark: SparkSession, root: str, cfg: ReconConfig = DEFAU
 
 
 def bank_staging_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merges every bank file into the persistent all-days staging table, setting
-    unreadable rows aside in a table of their own."""
+    """Merges every bank file into the persistent all-days store, file by file, and returns
+    its readable rows."""
     t = _tables(spark, root)
-    return history.stage_files_into(_out(spark, "bank_staging_all", root),
-                                    _out(spark, "bank_quarantine_all", root), t.bank_rows)
+    return bank_mis.staged(bank_store.take_in(t.bank_rows, _out(spark, "bank_files", root)))
+
+
+def bank_drop_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Loads all days of bank files in one job and reports, per business day, what was
+    expected, found, loaded and set aside."""
+    t = _tables(spark, root)
+    return bank_store.drop_report(bank_store.take_in(t.bank_rows, _out(spark, "bank_files", root)))
+
+
+def bank_resend_restatement(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Takes in bank files that were delivered again and restates the days they touch, in
+    the store, in the tracker history and in the result."""
+    t = _tables(spark, root)
+    path = _out(spark, "bank_files_restated", root)
+    business_day = C.file_business_date("source_file")
+    days = sorted(r[0] for r in t.bank_resends.select(business_day.alias("day")).distinct().collect() if r[0])
+    first = t.bank_rows.where(business_day.isin(*days))
+    bank_store.take_in(first, path)
+    new = bank_mis.staged(bank_store.on_days(bank_store.take_in(t.bank_resends, path), days))
+    if days:
+        tracker = reports.tracker_by_day(t.requests, t.ledger, t.approvals, t.topups, new, cfg, days[0], days[-1])
+        sinks.replace_days(tracker.where(F.col("day").isin(*days)), _out(spark, "daily_tracker_history", root), "day", days)
+    return bank_store.restated_days(bank_mis.stage_rows(first), new, t.bank_resends, t.requests, cfg, days)
+
+
+def month_close_run(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The whole month-end close: makes the period's six reports, publishes them together and
+    returns their row counts and control amounts."""
+    t = _tables(spark, root)
+    return month_close.publish_month(month_close.month_reports(t, cfg), _out(spark, "month_close"))
+
+
+def wallet_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each wallet's postings, closing balance and lowest balance on every day with a posting."""
+    return balances.wallet_balance_history(_tables(spark, root).ledger)
+
+
+def settlement_batch_recon(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Bank settlements per deposit day and batch, against the deposits they pay for and the
+    day's bank total."""
+    t = _tables(spark, root)
+    staged = bank_mis.stage_rows(t.bank_rows)
+    return settlements.settlement_batch_recon(t.statement, t.settlement_items, dedup.dedup_second(staged),
+                                              reports.bank_summary_by_day(staged), cfg)
+
+
+def credit_variance_causes(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Each day's difference between successful deposits and credits, split into its causes."""
+    t = _tables(spark, root)
+    return causes.credit_variance_causes(t.requests, t.ledger, t.approvals, t.topups, cfg)
+
+
+def bank_variance_causes(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Each day's difference between completed deposits and the bank's report, split into its causes."""
+    t = _tables(spark, root)
+    return causes.bank_variance_causes(t.requests, bank_mis.stage_rows(t.bank_rows), cfg)
 
 
 # --------------------------------------------------------------------------- exceptions
@@ -240,6 +299,12 @@ def _deduped_bank(t: Tables) -> DataFrame:
     return dedup.dedup_second(bank_mis.stage_rows(t.bank_rows))
 
 
+def exception_register(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Every deposit request with something wrong, all its findings, and the amounts at stake."""
+    t = _tables(spark, root)
+    return register.exception_register(t.requests, t.ledger, t.approvals, t.topups, _deduped_bank(t), cfg)
+
+
 def duplicate_request_ids(spark: SparkSession, root: str) -> DataFrame:
     """Request ids logged more than once: exact repeats versus re-logged requests."""
     return exceptions.duplicate_request_ids(_tables(spark, root).requests)

@@ -78,6 +78,20 @@ BANK_STATEMENT_LINES = T.StructType([
     T.StructField("debit_amount", MONEY),
 ])
 
+# What each settlement batch of the bank pays for, by row of the bank's files.
+BANK_SETTLEMENT_ITEMS = T.StructType([
+    T.StructField("item_id", T.LongType()),
+    T.StructField("deposit_day", T.DateType()),
+    T.StructField("batch_no", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("sheet_row", T.IntegerType()),
+    T.StructField("settled_amount", MONEY),
+])
+
+# Bank files that were delivered again, numbered from the second delivery.
+BANK_MIS_RESENDS = T.StructType([BANK_MIS_ROWS["source_file"], T.StructField("delivery_no", T.IntegerType()),
+                                 *BANK_MIS_ROWS.fields[1:]])
+
 # The typed staging table the bank rows are loaded into.
 BANK_STAGED = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -112,4 +126,6 @@ INPUTS = {
     "limit_topups": LIMIT_TOPUPS,
     "bank_mis_rows": BANK_MIS_ROWS,
     "bank_statement_lines": BANK_STATEMENT_LINES,
+    "bank_settlement_items": BANK_SETTLEMENT_ITEMS,
+    "bank_mis_resends": BANK_MIS_RESENDS,
 }

@@ -1,21 +1,85 @@
 """Writing report, staging and history tables.
 
-Every write replaces exactly what it owns: a whole report table, or one
-partition of a partitioned table. Replacing a partition by writing to its own
-folder means an empty result leaves that partition empty instead of leaving
-the previous rows in place (which dynamic partition overwrite would do).
+Whole tables are published: their rows are written to a new folder first, and one small
+catalog file, put in place last, makes all tables of a run visible at once. A run that fails
+leaves every table as it was. Partitioned tables replace exactly the partitions they own;
+replacing a partition by writing to its own folder means an empty result leaves that
+partition empty instead of leaving the previous rows in place (which dynamic partition
+overwrite would do).
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+CATALOG = "_catalog"
 
-def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Reads a written table with the schema it was written with."""
-    return spark.read.schema(like.schema).parquet(path)
+
+class Publication:
+    """Tables of one folder that are replaced together.
+
+    ``write`` stores a table where no reader looks yet and returns its rows; ``commit`` then
+    shows all of them. The catalog lists the folder of every table; each commit adds a
+    catalog file with the next number, and the highest number counts. Folders of
+    earlier versions stay, so queries that still read them can finish; storage rules may
+    remove them later.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.run = uuid.uuid4().hex[:12]
+        self.written: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        folder = f"{name}/{self.run}"
+        df.write.parquet(f"{self.root}/{folder}")
+        self.written[name] = folder
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}")
+
+    def commit(self) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = _file_system(self.spark, self.root)
+        while True:
+            number, tables = _catalog(self.spark, self.root)
+            lines = "\n".join(f"{name}\t{folder}" for name, folder in sorted((tables | self.written).items()))
+            draft = path(f"{self.root}/{CATALOG}/_draft-{self.run}")
+            out = fs.create(draft, True)
+            out.write(lines.encode())
+            out.close()
+            target = path(f"{self.root}/{CATALOG}/{number + 1:08d}")
+            if not fs.exists(target) and fs.rename(draft, target):
+                return
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _catalog(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
+    """The number of the newest catalog below ``root`` (0: none) and the folder of each table."""
+    jvm = spark.sparkContext._jvm
+    folder, fs = jvm.org.apache.hadoop.fs.Path(f"{root}/{CATALOG}"), _file_system(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    newest = max((n for n in names if n.isdigit()), default=None)
+    if newest is None:
+        return 0, {}
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{root}/{CATALOG}/{newest}"))
+    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return int(newest), dict(line.split("\t") for line in text.splitlines())
+
+
+def stored(spark: SparkSession, path: str) -> DataFrame:
+    """The published rows of the table at ``path``."""
+    root, name = path.rstrip("/").rsplit("/", 1)
+    folder = _catalog(spark, root)[1].get(name)
+    if folder is None:
+        raise FileNotFoundError(f"no table was published at {path}")
+    return spark.read.parquet(f"{root}/{folder}")
 
 
 def overwrite(df: DataFrame, path: str) -> DataFrame:
@@ -24,8 +88,11 @@ def overwrite(df: DataFrame, path: str) -> DataFrame:
     An empty result is written as an empty table, so a rerun never leaves the
     previous day's rows behind.
     """
-    df.write.mode("overwrite").parquet(path)
-    return read_back(df.sparkSession, path, df)
+    root, name = path.rstrip("/").rsplit("/", 1)
+    publication = Publication(df.sparkSession, root)
+    rows = publication.write(name, df)
+    publication.commit()
+    return rows
 
 
 def partition_path(path: str, column: str, value: object) -> str:

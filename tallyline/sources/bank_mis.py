@@ -21,8 +21,8 @@ STAGED_COLUMNS = ["source_file", "sheet_row", "request_id", "cdm_card_num", "tra
                   "transaction_amount", "transaction_date", "fncl_posted_date", "time_of_deposit"]
 
 
-def conform(cells: DataFrame) -> DataFrame:
-    """Types the seven text cells of bank rows.
+def conform(cells: DataFrame, *extra: str) -> DataFrame:
+    """Types the seven text cells of bank rows; ``extra`` columns are kept as they are.
 
     Adds ``bad_amount`` and ``bad_date`` flags; identifiers are trimmed and an
     empty identifier becomes NULL. The raw amount and date text are kept as
@@ -44,6 +44,7 @@ def conform(cells: DataFrame) -> DataFrame:
         when.isNull().alias("bad_date"),
         F.col("transaction_amount").alias("raw_amount"),
         F.col("transaction_date").alias("raw_date"),
+        *extra,
     )
 
 

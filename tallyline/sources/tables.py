@@ -59,3 +59,11 @@ class Tables:
     @property
     def statement(self) -> DataFrame:
         return self._read("bank_statement_lines")
+
+    @property
+    def settlement_items(self) -> DataFrame:
+        return self._read("bank_settlement_items")
+
+    @property
+    def bank_resends(self) -> DataFrame:
+        return self._read("bank_mis_resends")

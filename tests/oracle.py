@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["deposit_requests", "wallet_owners", "wallet_ledger", "limit_approvals", "limit_topups",
-          "bank_mis_rows", "bank_statement_lines"]
+          "bank_mis_rows", "bank_statement_lines", "bank_settlement_items", "bank_mis_resends"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

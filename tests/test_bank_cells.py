@@ -7,7 +7,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tallyline.functions import columns as C
-from tallyline.plans import history
+from tallyline.plans import bank_store
+from tallyline.sources import bank_mis
 
 
 def test_white_space_of_any_kind_is_trimmed(spark):
@@ -22,8 +23,8 @@ def test_merge_sets_unreadable_rows_aside_and_tells_paths_apart(spark, out_dir):
     cells = lambda path, amount: (path, 2, "R1", "C1", "T1", amount, "2024-01-02 10:00:00", "", "10:00:00")
     schema = ("source_file string, sheet_row int, request_id string, cdm_card_num string, transaction_id string, "
               "transaction_amount string, transaction_date string, fncl_posted_date string, time_of_deposit string")
-    load = lambda *rows: history.stage_files_into(f"{out_dir}/staged", f"{out_dir}/aside", spark.createDataFrame(rows, schema))
+    load = lambda *rows: bank_store.take_in(spark.createDataFrame(rows, schema), f"{out_dir}/bank_files")
     load(cells("a b.xlsx", "10"), cells("a?b.xlsx", "20"))
-    staged = load(cells("a b.xlsx", "NA"))
-    assert [r.transaction_amount for r in staged.collect()] == [Decimal("20.00")]
-    assert spark.read.parquet(f"{out_dir}/aside").select(F.col("source_file")).collect()[0][0] == "a b.xlsx"
+    stored = load(cells("a b.xlsx", "NA"))
+    assert [r.transaction_amount for r in bank_mis.staged(stored).collect()] == [Decimal("20.00")]
+    assert [r.source_file for r in bank_mis.quarantined(stored).collect()] == ["a b.xlsx"]

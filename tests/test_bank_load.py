@@ -14,6 +14,7 @@ import pytest
 
 from tallyline import schemas
 from tallyline.plans import daily
+from tallyline.sinks import tables
 from tallyline.sources import bank_mis, workbook
 from xlsx_writer import write_xlsx
 
@@ -128,7 +129,7 @@ def test_unreadable_rows_are_quarantined(spark, out_dir):
           4: ["Q3", "K1", "R3", "10", "2024-01-22 10:00:00", "", ""]})
     staged = daily.load_bank_drop(spark, root, date(2024, 1, 22), out_dir)
     assert [r.sheet_row for r in staged.collect()] == [4]
-    q = spark.read.parquet(f"{out_dir}/{daily.QUARANTINE}").orderBy("sheet_row").collect()
+    q = tables.stored(spark, f"{out_dir}/{daily.QUARANTINE}").orderBy("sheet_row").collect()
     assert [(r.sheet_row, r.bad_amount, r.bad_date) for r in q] == [(2, True, False),
                                                                    (3, False, True)]
 
@@ -150,7 +151,7 @@ def test_no_file_for_the_day_fails_and_keeps_staging(spark, out_dir):
     daily.load_bank_drop(spark, root, date(2024, 1, 22), out_dir)
     with pytest.raises(Exception, match="(?i)path does not exist|PATH_NOT_FOUND"):
         daily.load_bank_drop(spark, root, date(2024, 1, 25), out_dir)
-    assert spark.read.parquet(f"{out_dir}/{daily.STAGING}").count() == 1
+    assert tables.stored(spark, f"{out_dir}/{daily.STAGING}").count() == 1
 
 
 def test_table_load_without_file_for_the_day(spark, out_dir):
@@ -183,4 +184,4 @@ def test_strict_load_fails_naming_the_file_and_keeps_staging(spark, out_dir):
           2: ["Q2", "K1", "R2", "NA", "2024-01-23 10:00:00", "", ""]})
     with pytest.raises(daily.UnreadableBankRowsError, match="DEPOSIT_MIS_20240123_000.xlsx"):
         daily.load_bank_drop(spark, root, date(2024, 1, 23), out_dir, strict=True)
-    assert [r.request_id for r in spark.read.parquet(f"{out_dir}/{daily.STAGING}").collect()] == ["Q1"]
+    assert [r.request_id for r in tables.stored(spark, f"{out_dir}/{daily.STAGING}").collect()] == ["Q1"]

@@ -25,21 +25,21 @@ def _rows(df):
 
 def test_daily_run_twice_gives_the_same_tables(spark, out_dir, sf001):
     first = _rows(jobs.daily_recon_run(spark, sf001))
-    tables = {t: _rows(spark.read.parquet(f"{out_dir}/{t}")) for t in
+    written = {t: _rows(tables.stored(spark, f"{out_dir}/{t}")) for t in
               (daily.DETAIL, daily.CARD_LIMITS, daily.LEDGER_SUMMARY, daily.TOPUP_SUMMARY,
                daily.REQUEST_SUMMARY, daily.BANK_SUMMARY, daily.STAGING)}
     assert _rows(jobs.daily_recon_run(spark, sf001)) == first
-    for t, want in tables.items():
-        assert _rows(spark.read.parquet(f"{out_dir}/{t}")) == want, t
+    for t, want in written.items():
+        assert _rows(tables.stored(spark, f"{out_dir}/{t}")) == want, t
 
 
 def test_empty_report_replaces_the_previous_day(spark, out_dir, sf001):
     jobs.card_limits_report(spark, sf001)
-    assert spark.read.parquet(f"{out_dir}/{daily.CARD_LIMITS}").count() == 1
+    assert tables.stored(spark, f"{out_dir}/{daily.CARD_LIMITS}").count() == 1
     # a day without requests has no limits row; the table must become empty
     cfg = DEFAULT.for_day(date(2024, 2, 15))
     assert jobs.card_limits_report(spark, sf001, cfg).count() == 0
-    assert spark.read.parquet(f"{out_dir}/{daily.CARD_LIMITS}").count() == 0
+    assert tables.stored(spark, f"{out_dir}/{daily.CARD_LIMITS}").count() == 0
 
 
 def test_history_continues_a_stopped_run_and_redoes_a_finished_one(spark, out_dir):
@@ -177,15 +177,16 @@ def test_staging_merge_in_any_order_and_reloads(spark, out_dir, sf001):
     from pyspark.sql import functions as F
 
     from tallyline import session
-    from tallyline.plans import history
+    from tallyline.plans import bank_store
+    from tallyline.sources import bank_mis
     from tallyline.sources.tables import read_table
 
     rows = read_table(spark, sf001, "bank_mis_rows")
     files = sorted(r.source_file for r in rows.select("source_file").distinct().collect())
     half = len(files) // 2
     path = session.table_path(spark, "staging_merge_test")
-    history.stage_files_into(path, path + "_aside", rows.where(F.col("source_file").isin(*files[half:])))
-    history.stage_files_into(path, path + "_aside", rows.where(F.col("source_file").isin(*files[:half])))
-    merged = history.stage_files_into(path, path + "_aside", rows.where(F.col("source_file") == files[0]))
+    bank_store.take_in(rows.where(F.col("source_file").isin(*files[half:])), path)
+    bank_store.take_in(rows.where(F.col("source_file").isin(*files[:half])), path)
+    merged = bank_mis.staged(bank_store.take_in(rows.where(F.col("source_file") == files[0]), path))
     con = oracle.duck(sf001)
     assert _rows(merged) == oracle.sql_rows(con, reference_sql("bank_staging_upsert"))
