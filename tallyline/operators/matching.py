@@ -4,22 +4,22 @@ Candidates are pairs that share a blocking key (such as card and amount) and
 lie within a time window. Pairs are then taken smallest gap first; a taken
 pair removes every other candidate of either of its two events.
 
-The greedy choice interacts only through shared events, so it can be run
-independently on each connected group of candidates. Within a blocking key,
-events ordered by time split into chains wherever two consecutive events are
-further apart than the window; no candidate crosses a chain boundary, so each
-(key, chain) is solved on its own by a Pandas function. Candidates are built
-with a time-bucketed equi-join (bucket = window width, neighbours searched in
-the adjacent buckets), never by pairing every event of a key with every other.
+All candidates have one strict order. A pair that is the best of both its events is taken
+by the greedy choice whatever happens elsewhere, so each round takes all such pairs at once and
+drops the other candidates of their events; nothing is ever solved inside one task. Most
+events have one candidate and leave in the first round; further rounds hold only the contested
+rest. Candidates are built with a time-bucketed equi-join (bucket = window width, neighbours
+searched in the adjacent buckets), never by pairing every event of a key with every other.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyline.operators.graph import WorkArea
+
 PAIR_SCHEMA = T.StructType([
     T.StructField("left_id", T.StringType()),
     T.StructField("right_id", T.StringType()),
@@ -46,43 +46,22 @@ def greedy_time_match(left: DataFrame, right: DataFrame, window_seconds: int) ->
                       .alias("r_bucket"))
     cand = (lb.join(rb, (lb.key == rb.r_key) & (lb.bucket == rb.r_bucket), "inner")
             .where(F.abs(F.col("l_us") - F.col("r_us")) <= F.lit(width))
-            .select("key", "left_id", "right_id", "l_us", "r_us", "r_tie"))
-
-    # chains: a key's events split where consecutive times are more than a window
-    # apart. Such a gap can only fall between two window-wide buckets, so the
-    # chain ids come from one (min, max) row per key and bucket: the window below
-    # sees at most one row per bucket, however many events a hot key has.
-    events = (cand.select("key", F.col("l_us").alias("us"))
-              .unionByName(cand.select("key", F.col("r_us").alias("us"))))
-    spans = (events.groupBy("key", F.floor(F.col("us") / F.lit(width)).alias("b"))
-             .agg(F.min("us").alias("lo"), F.max("us").alias("hi")))
-    w = Window.partitionBy("key").orderBy("b")
-    spans = spans.withColumn(
-        "brk", F.when(F.col("lo") - F.lag("hi").over(w) > F.lit(width), 1).otherwise(0))
-    spans = spans.withColumn("chain", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding,
-                                                                      0)))
-    chains = spans.select(F.col("key").alias("c_key"), F.col("b").alias("c_b"), "chain")
-    cand = cand.join(chains, (cand.key == chains.c_key)
-                     & (F.floor(cand.l_us / F.lit(width)) == chains.c_b), "inner")
-
-    shaped = cand.select(
-        "key", "chain", "left_id", "right_id",
-        ((F.col("l_us") - F.col("r_us")) / F.lit(1e6)).alias("gap_seconds"),
-        F.abs(F.col("l_us") - F.col("r_us")).alias("abs_gap"),
-        F.col("left_id").alias("tie1"), F.col("r_tie.a").alias("tie2"),
-        F.col("r_tie.b").alias("tie3"))
-    def greedy(pdf: pd.DataFrame) -> pd.DataFrame:
-        # one chain's candidates, smallest gap first; defined here so it ships by value
-        pdf = pdf.sort_values(["abs_gap", "tie1", "tie2", "tie3"], kind="mergesort")
-        used_left: set = set()
-        used_right: set = set()
-        keep = []
-        for left_id, right_id, gap in zip(pdf["left_id"], pdf["right_id"], pdf["gap_seconds"]):
-            if left_id in used_left or right_id in used_right:
-                continue
-            used_left.add(left_id)
-            used_right.add(right_id)
-            keep.append((left_id, right_id, gap))
-        return pd.DataFrame(keep, columns=["left_id", "right_id", "gap_seconds"])
+            .select("left_id", "right_id", F.struct(
+                F.abs(F.col("l_us") - F.col("r_us")).alias("abs_gap"), "left_id", "r_tie", "right_id",
+                ((F.col("l_us") - F.col("r_us")) / F.lit(1e6)).alias("gap")).alias("order")))
 
-    return shaped.groupBy("key", "chain").applyInPandas(greedy, schema=PAIR_SCHEMA)
+    work, taken = WorkArea(left.sparkSession), []
+    open_pairs = work.persist(cand)
+    while not open_pairs.isEmpty():
+        best = lambda side: open_pairs.groupBy(side).agg(F.min("order").alias("order"))
+        chosen = (best("left_id").join(best("right_id").withColumnRenamed("order", "r_order"),
+                                       F.col("order") == F.col("r_order")))
+        chosen = work.persist(chosen.select("left_id", "right_id", F.col("order.gap").alias("gap_seconds")))
+        taken.append(chosen)
+        for side in ("left_id", "right_id"):
+            open_pairs = open_pairs.join(chosen.select(side), side, "left_anti")
+        open_pairs = work.persist(open_pairs)
+    pairs = left.sparkSession.createDataFrame([], PAIR_SCHEMA)
+    for chosen in taken:
+        pairs = pairs.unionByName(chosen)
+    return pairs

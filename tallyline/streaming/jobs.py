@@ -14,15 +14,11 @@ micro-batch touched, so every batch costs in proportion to its own days.
 
 from __future__ import annotations
 
-import json
 import threading
-from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyline import session
 from tallyline.config import DEFAULT, ReconConfig
@@ -106,14 +102,14 @@ def stream_bank_dedup(spark: SparkSession, root: str,
     """Drops resent bank rows on the fly: the first row seen per card and second.
 
     The deposit second is the event time; its watermark lets the state of a
-    card-second be dropped three days after it, the bank's largest delay.
+    card-second be dropped once it is more than three days old, the bank's largest delay.
     """
     _prepare(spark)
     base = stream_dir(spark, "bank_dedup", root)
     staged = bank_mis.staged(bank_mis.conform(
         stream_table(spark, root, "bank_mis_rows", max_files_per_trigger)))
     firsts = (staged.withColumn("deposit_second", dedup.deposit_second())
-              .withWatermark("deposit_second", "3 days")
+              .withWatermark("deposit_second", "3 days 1 second")
               .dropDuplicates(["cdm_card_num", "deposit_second"])
               .select("cdm_card_num", "deposit_second", "transaction_id", "transaction_amount",
                       "transaction_date"))
@@ -298,85 +294,38 @@ def stream_unmatched_bank_rows(spark: SparkSession, root: str,
 
 # --------------------------------------------------------------------------- credit matching
 
-MATCH_OUT = T.StructType([
-    T.StructField("log_id", T.StringType()),
-    T.StructField("logged_at", T.TimestampType()),
-    T.StructField("matched_postings", T.LongType()),
-    T.StructField("matched_amount", T.DecimalType(28, 2)),
-])
-MATCH_STATE = T.StructType([
-    T.StructField("logged_at", T.TimestampType()),
-    T.StructField("credits", T.StringType()),
-])
-
-
 def stream_credit_matching(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Matches successful partner requests with wallet credits posted within the
     credit window after them, as both logs stream in.
 
-    Both streams are keyed by request id into one stateful operator. Its state
-    is the request's first log time and the credits seen (one per posting id);
-    every change emits the request's current match count and amount. State is
-    dropped once the event-time watermark passes the window's end.
+    The logs are joined as streams on the request id and the window. Each has a watermark of
+    its own and the slower one counts, so a log that runs ahead of the other loses nothing;
+    Spark drops a row from the join's state once no partner can follow it. Requests also land
+    in a table, which gives those without a credit and the first time each was logged: a
+    request that is logged again later keeps its first window.
     """
     _prepare(spark)
-    base = stream_dir(spark, "credit_matching", root)
-    hours = cfg.credit_window_hours
-    reqs = (stream_table(spark, root, "deposit_requests", max_files_per_trigger)
-            .where((F.col("agg_id") == cfg.partner) & (F.col("processing_status") == cfg.success))
-            .select("log_id", F.lit("R").alias("kind"), F.col("log_date_time").alias("t"),
-                    F.lit(None).cast("long").alias("entry"),
-                    F.lit(None).cast("decimal(18,2)").alias("amount")))
-    creds = (stream_table(spark, root, "wallet_ledger", max_files_per_trigger)
-             .where(F.col("comments") == cfg.credit_comment())
-             .select(F.col("unique_identification_no").alias("log_id"), F.lit("L").alias("kind"),
-                     F.col("transfer_date").alias("t"), F.col("ledger_entry_id").alias("entry"),
-                     "amount_transferred"))
-    creds = creds.withColumnRenamed("amount_transferred", "amount")
-    events = reqs.unionByName(creds).withWatermark("t", f"{hours} hours")
-    window_us = hours * 3600 * 1_000_000
-
-    def match(key, frames, state):
-        from decimal import Decimal
-
-        if state.hasTimedOut:
-            state.remove()
-            return
-        logged_at = None
-        credits = {}
-        if state.exists:
-            logged_at, raw = state.get
-            credits = {int(k): v for k, v in json.loads(raw).items()}
-        for pdf in frames:
-            for kind, t, entry, amount in zip(pdf["kind"], pdf["t"], pdf["entry"], pdf["amount"]):
-                ts = pd.Timestamp(t)
-                if kind == "R":
-                    logged_at = ts if logged_at is None else min(pd.Timestamp(logged_at), ts)
-                else:
-                    credits[int(entry)] = [ts.isoformat(), str(amount)]
-        last = max([pd.Timestamp(v[0]) for v in credits.values()] +
-                   ([pd.Timestamp(logged_at)] if logged_at is not None else []))
-        expires = int(last.timestamp() * 1000) + window_us // 1000
-        if expires > state.getCurrentWatermarkMs():
-            state.update((logged_at, json.dumps(credits)))
-            state.setTimeoutTimestamp(expires)
-        else:
-            state.remove()
-        if logged_at is None:
-            return
-        start = pd.Timestamp(logged_at)
-        end = start + timedelta(microseconds=window_us)
-        hits = [Decimal(v[1]) for v in credits.values()
-                if start <= pd.Timestamp(v[0]) <= end]
-        yield pd.DataFrame({"log_id": [key[0]], "logged_at": [start],
-                            "matched_postings": [len(hits)],
-                            "matched_amount": [sum(hits, Decimal("0.00"))]})
-
-    matched = events.groupBy("log_id").applyInPandasWithState(
-        match, MATCH_OUT, MATCH_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    run_available(matched.writeStream.outputMode("update")
-                  .foreachBatch(batch_writer(base + "/data"))
-                  .option("checkpointLocation", base + "/_checkpoint"))
-    return current_view(spark, base, MATCH_OUT, ["log_id"])
-
+    base, window = stream_dir(spark, "credit_matching", root), F.expr(f"INTERVAL {cfg.credit_window_hours} HOURS")
+    delay = f"{cfg.credit_window_hours} hours"
+    asked = (stream_table(spark, root, "deposit_requests", max_files_per_trigger)
+             .where((F.col("agg_id") == cfg.partner) & (F.col("processing_status") == cfg.success))
+             .select("log_id", F.col("log_date_time").alias("logged_at")))
+    posted = (stream_table(spark, root, "wallet_ledger", max_files_per_trigger)
+              .where(F.col("comments") == cfg.credit_comment())
+              .select(F.col("unique_identification_no").alias("credited_id"), "ledger_entry_id", "transfer_date",
+                      "amount_transferred"))
+    within = ((F.col("log_id") == F.col("credited_id")) & (F.col("transfer_date") >= F.col("logged_at"))
+              & (F.col("transfer_date") <= F.col("logged_at") + window))
+    matched = (asked.withWatermark("logged_at", delay).join(posted.withWatermark("transfer_date", delay), within)
+               .select("log_id", "logged_at", "ledger_entry_id", "amount_transferred"))
+    for name, rows in (("requests", asked), ("matches", matched)):
+        run_available(rows.writeStream.outputMode("append").foreachBatch(batch_writer(f"{base}/{name}"))
+                      .option("checkpointLocation", f"{base}/_checkpoint_{name}"))
+    first = read_batches(spark, f"{base}/requests", asked.schema).groupBy("log_id").agg(F.min("logged_at").alias("logged_at"))
+    credits = (read_batches(spark, f"{base}/matches", matched.schema)
+               .dropDuplicates(["log_id", "logged_at", "ledger_entry_id"]).groupBy("log_id", "logged_at")
+               .agg(F.count("*").alias("n"), F.sum("amount_transferred").alias("amount")))
+    return first.join(credits, ["log_id", "logged_at"], "left").select(
+        "log_id", "logged_at", F.coalesce("n", F.lit(0)).cast("bigint").alias("matched_postings"),
+        C.total(C.zero_filled("amount")).alias("matched_amount"))

@@ -47,3 +47,46 @@ def test_credit_window_edges(spark, out_dir):
         os.path.join(root, "wallet_ledger.parquet"))
     got = sorted(tuple(r) for r in streams.stream_credit_matching(spark, root).collect())
     assert got == [("CDM1", T0, 1, Decimal("100.00")), ("CDM2", T0, 1, Decimal("100.00"))]
+
+
+def _arrive(spark, root, table, schema, *files):
+    """Writes each list of rows as one file, older files first."""
+    for number, rows in enumerate(files):
+        folder = os.path.join(root, f"{table}.parquet")
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        for name in os.listdir(folder):
+            path = os.path.join(folder, name)
+            if name.endswith(".parquet") and os.path.getmtime(path) > 1_700_001_000:
+                os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+
+
+def test_a_ledger_that_runs_ahead_loses_no_request(spark, out_dir):
+    root = tempfile.mkdtemp(prefix="run-")
+    days = [T0 + timedelta(days=4 * i) for i in range(6)]
+    _arrive(spark, root, "deposit_requests", schemas.DEPOSIT_REQUESTS, *[[_request(f"CDM{i}", t)] for i, t in enumerate(days)])
+    _arrive(spark, root, "wallet_ledger", schemas.WALLET_LEDGER,
+            [_credit(i, f"CDM{i}", t + timedelta(hours=1)) for i, t in enumerate(days)])
+    got = sorted(tuple(r) for r in streams.stream_credit_matching(spark, root, max_files_per_trigger=1).collect())
+    assert got == [(f"CDM{i}", t, 1, Decimal("100.00")) for i, t in enumerate(days)]
+
+
+def test_a_request_logged_again_keeps_its_first_window(spark, out_dir):
+    root = tempfile.mkdtemp(prefix="run-")
+    later = [T0 + timedelta(days=d) for d in (0, 10, 20)]
+    _arrive(spark, root, "deposit_requests", schemas.DEPOSIT_REQUESTS,
+            [_request("CDM1", T0)], [_request("CDM2", later[1])], [_request("CDM1", later[2])])
+    _arrive(spark, root, "wallet_ledger", schemas.WALLET_LEDGER,
+            [_credit(1, "CDM1", T0 + timedelta(hours=1))], [_credit(2, "CDM9", later[1])], [_credit(3, "CDM1", later[2])])
+    want = [("CDM1", T0, 1, Decimal("100.00")), ("CDM2", later[1], 0, Decimal("0.00"))]
+    for _ in range(2):  # the second call restarts from the checkpoints
+        got = streams.stream_credit_matching(spark, root, max_files_per_trigger=1).collect()
+        assert sorted(tuple(r) for r in got) == want
+
+
+def test_a_resent_bank_row_three_days_late_still_counts(spark, out_dir):
+    root = tempfile.mkdtemp(prefix="run-")
+    row = lambda i, at: ("f", i, "R", f"K{i}", "T", "10", f"{at:%Y-%m-%d %H:%M:%S}", "", "")
+    newest = T0 + timedelta(days=3)
+    _arrive(spark, root, "bank_mis_rows", schemas.BANK_MIS_ROWS, [row(1, newest)], [row(2, newest)], [row(3, T0), row(4, newest)])
+    got = streams.stream_bank_dedup(spark, root, max_files_per_trigger=1).collect()
+    assert sorted(r.cdm_card_num for r in got) == ["K1", "K2", "K3", "K4"]
