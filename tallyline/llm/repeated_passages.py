@@ -118,14 +118,23 @@ def _anchor_rows(length: int):
 
 def _string_rows(length: int):
     """A row for every string of ``length`` bytes that chose one of the given anchors:
-    ``key``, ``doc_id`` and ``start``. Rows known to repeat an earlier one have no key."""
+    ``key``, ``doc_id``, ``start`` and ``finish``. A string is told once by a task; what repeats it
+    there is settled, and comes as runs without a key."""
     reach, width = length - GRAM, length - GRAM + 1
 
     def told(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
         order = np.lexsort((start, doc, key))
         again = np.concatenate(([False], key[order][1:] == key[order][:-1]))
-        return pa.RecordBatch.from_pydict({"key": pa.array(key[order], mask=again), "doc_id": doc[order],
-                                           "start": start[order].astype(np.int32)})
+        first, known = order[~again], np.sort(order[again])
+        # neighbouring strings that are known to repeat become one run
+        opens = np.concatenate(([True], (np.diff(doc[known]) != 0) | (np.diff(start[known]) != 1)))[:len(known)]
+        last = np.flatnonzero(np.concatenate((opens[1:], [True])))[:opens.sum()]
+        keys = np.concatenate((key[first], np.zeros(len(last), dtype=np.int64)))
+        return pa.RecordBatch.from_pydict({
+            "key": pa.array(keys, mask=np.arange(len(keys)) >= len(first)),
+            "doc_id": np.concatenate((doc[first], doc[known][opens])),
+            "start": np.concatenate((start[first], start[known][opens])).astype(np.int32),
+            "finish": np.concatenate((start[first], start[known][last])).astype(np.int32) + np.int32(length)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +150,7 @@ def _string_rows(length: int):
                 start = np.flatnonzero(chosen)
                 parts.append((hashes.of(start, start + length).view(np.int64), np.full(len(start), doc), start))
                 held += len(start)
-                if held > 1_000_000:
+                if held > 3_000_000:
                     yield told(*map(np.concatenate, zip(*parts)))
                     parts, held = [], 0
             if parts:
@@ -194,12 +203,12 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             .select("doc_id", F.greatest(F.col("start") - reach, F.lit(0)).alias("start"),
                     F.least(F.col("start") + length, "n_bytes").alias("finish")))
     edges = returned.where("not repeated").groupBy("doc_id").agg(F.collect_list("start").alias("places"))
-    strings = texts.join(edges.hint("merge"), "doc_id").mapInArrow(_string_rows(length), "key long, doc_id long, start int")
+    strings = texts.join(edges.hint("merge"), "doc_id").mapInArrow(_string_rows(length), "key long, doc_id long, start int, finish int")
     # Rows without a key are settled; a hash of their place spreads them over all tasks.
     settled = F.col("key").isNull()
     first = Window.partitionBy(F.coalesce("key", F.xxhash64("doc_id", "start")), settled).orderBy("doc_id", "start")
     again = (strings.withColumn("rank", F.row_number().over(first)).where(settled | (F.col("rank") > 1))
-             .select("doc_id", "start", (F.col("start") + length).alias("finish")))
+             .select("doc_id", "start", "finish"))
     ranges = (local.unionByName(same).unionByName(again)
               .groupBy("doc_id").agg(F.collect_list(F.struct("start", "finish")).alias("ranges")))
     cut = (texts.join(ranges.hint("merge"), "doc_id")

@@ -127,7 +127,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 8, share
         lines.groupBy("doc_id", "item_id").agg(F.collect_list(F.struct("shift", "runs")).alias("lines"))
         .join(totals, "item_id").where(coverage(F.flatten("lines.runs")) >= share), "pairs")
 
-    spoken = texts.select("doc_id", raw_words(F.col("text")).alias("theirs"))
+    spoken = (texts.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+              .select("doc_id", raw_words(F.col("text")).alias("theirs")))
     questions = benchmark.select("item_id", raw_words(F.col("text")).alias("ours"),
                                  template_words(F.col("text")).alias("kinds"))
     length = F.least(F.lit(window), F.size("kinds"))
@@ -144,7 +145,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 8, share
         return F.struct(line["shift"].alias("shift"), F.filter(line["runs"], lambda r: r["same"] | fits).alias("runs"))
 
     places = lambda which: F.size(F.array_distinct(F.transform(which, lambda s: s["at"])))
-    return (pairs.join(spoken.hint("merge"), "doc_id").join(questions, "item_id")
+    return (pairs.join(spoken, "doc_id").join(questions, "item_id")
             .withColumn("lines", F.transform("lines", accepted))
             .withColumn("coverage", coverage(F.flatten("lines.runs"))).where(F.col("coverage") >= share)
             .withColumn("slots", F.flatten(F.transform("lines", lambda line: slots(line["runs"], line["shift"]))))
