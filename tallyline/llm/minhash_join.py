@@ -199,12 +199,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, tr
         deep = scratch.table(large.select("doc", "component").distinct(), "deep")
         large = large.unionByName(deep.join(sets.select(F.col("rep").alias("doc"), "sig"), "doc")
                                   .select(grown(range(trees, enough)).alias("node"), "doc", "component"))
+    above = ["roots", "nodes0", "within0"]
     for level in range(1, depth):
         members = scratch.table(_children(large, sets, similarity), f"members{level}")
+        scratch.drop(*above)
+        above = [f"{kind}{level}" for kind in ("members", "nodes", "within")]
         pairs, large = _branch(members, scratch, small, str(level), last=level == depth - 1)
-        deeper.append(pairs)
+        deeper.append(scratch.table(pairs, f"pairs{level}"))
         if large.isEmpty():
             break
+    scratch.drop(*above)
     across = deeper[0]
     for pairs in deeper[1:]:
         across = across.unionByName(pairs)
