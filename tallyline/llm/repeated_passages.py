@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.shared import Scratch, mix, powers
+from tallyline.llm.shared import Scratch, mix, powers, release_shuffles
 
 GRAM = 32
 _BYTE = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -116,10 +116,11 @@ def _anchor_rows(length: int):
     return run
 
 
-def _string_rows(length: int):
+def _string_rows(length: int, part: int, parts_in_all: int):
     """A row for every string of ``length`` bytes that chose one of the given anchors:
     ``key``, ``doc_id``, ``start`` and ``finish``. A string is told once by a task; what repeats it
-    there is settled, and comes as runs without a key."""
+    there is settled, and comes as runs without a key. Only strings of one part of the anchors
+    are told; equal strings choose equal anchors, so they are in the same part."""
     reach, width = length - GRAM, length - GRAM + 1
 
     def told(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
@@ -147,7 +148,7 @@ def _string_rows(length: int):
                 for place in places.as_py():
                     near = slice(max(0, place - reach), place + 1)
                     chosen[near] |= least[near] == grams[place]
-                start = np.flatnonzero(chosen)
+                start = np.flatnonzero(chosen & (mix(least) % np.uint64(parts_in_all) == part))
                 parts.append((hashes.of(start, start + length).view(np.int64), np.full(len(start), doc), start))
                 held += len(start)
                 if held > 3_000_000:
@@ -172,13 +173,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [("doc_id", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("sha256", pa.string())]))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, passes: int = 4) -> DataFrame:
     """Removes from ``docs(doc_id, text)`` what repeats an earlier string of ``length`` bytes.
 
     Earlier means a smaller id, or an earlier place in the same text. Returns one row per
     input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept_sha256`` of the bytes that stay. Null texts are empty. Ids must be unique; rows
-    without an id are left whole and repeat nothing.
+    without an id are left whole and repeat nothing. Strings are compared in ``passes`` parts,
+    one after the other, which bounds the disk that their exchange takes.
     """
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -203,14 +205,19 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             .select("doc_id", F.greatest(F.col("start") - reach, F.lit(0)).alias("start"),
                     F.least(F.col("start") + length, "n_bytes").alias("finish")))
     edges = returned.where("not repeated").groupBy("doc_id").agg(F.collect_list("start").alias("places"))
-    strings = texts.join(edges.hint("merge"), "doc_id").mapInArrow(_string_rows(length), "key long, doc_id long, start int, finish int")
+    edged = scratch.table(texts.join(edges.hint("merge"), "doc_id"), "edged")
     # Rows without a key are settled; a hash of their place spreads them over all tasks.
     settled = F.col("key").isNull()
     first = Window.partitionBy(F.coalesce("key", F.xxhash64("doc_id", "start")), settled).orderBy("doc_id", "start")
-    again = (strings.withColumn("rank", F.row_number().over(first)).where(settled | (F.col("rank") > 1))
-             .select("doc_id", "start", "finish"))
-    ranges = (local.unionByName(same).unionByName(again)
-              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "finish")).alias("ranges")))
+    found = local.unionByName(same)
+    for part in range(passes):
+        release_shuffles(docs.sparkSession)
+        strings = edged.mapInArrow(_string_rows(length, part, passes), "key long, doc_id long, start int, finish int")
+        again = (strings.withColumn("rank", F.row_number().over(first)).where(settled | (F.col("rank") > 1))
+                 .select("doc_id", "start", "finish"))
+        found = found.unionByName(scratch.table(again, f"again{part}"))
+    scratch.drop("edged")
+    ranges = (found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "finish")).alias("ranges")))
     cut = (texts.join(ranges.hint("merge"), "doc_id")
            .mapInArrow(_cut, "doc_id long, n_removed long, n_spans long, sha256 string"))
     return whole.join(cut, "doc_id", "left").select(

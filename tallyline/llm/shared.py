@@ -44,6 +44,12 @@ class Scratch:
             self._made[f"dropped {path.getName()}"] = ""
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps now. It does so once their plans are
+    garbage collected, which may otherwise take half an hour."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def linked_groups(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """(id, component) of every id in the pairs ``links(a, b)``; a component is named by its
     smallest id."""
