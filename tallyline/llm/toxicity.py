@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled documents becomes the examples. Terms whose presence
-depends on the label (chi-squared) span a TF-IDF space, with document frequencies
-counted over the whole corpus. Each document is compared with the examples by exact
-cosine through a block-max inverted index: blocks of examples are visited in order
-of the best cosine they could hold, until none left can enter the nearest ``k``.
+A bounded sample of labelled documents becomes the examples. All their terms span a TF-IDF
+space, with document frequencies counted over the whole corpus. A term weighs as much as it
+says about the label beyond chance, so rare words count for something and words that are
+equally common in all texts for nothing. Each document is compared with the examples by exact
+cosine through a block-max inverted index: the blocks of examples that could hold the best
+cosines are scored first, and others only if they can still enter the nearest ``k``.
 Votes of the nearest examples, weighted by closeness, are calibrated on the examples
 themselves, each scored without its own vote.
 """
@@ -23,46 +24,54 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 BLOCK = 64
+FIRST_BLOCKS = 8
 
 
 class BlockMaxIndex:
-    """Postings of unit-length sparse vectors, cut into blocks with their largest weight."""
+    """Postings of unit-length sparse vectors, with the largest weight of each term in every
+    block of vectors."""
 
     def __init__(self, vectors: list[dict[str, float]]):
-        self.blocks = -(-len(vectors) // BLOCK)
         postings: dict[str, list[tuple[int, float]]] = {}
         for i, vector in enumerate(vectors):
             for term, weight in vector.items():
                 postings.setdefault(term, []).append((i, weight))
-        self.lists: dict[str, tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]] = {}
-        for term, entries in postings.items():
-            ids, weights = np.array([e[0] for e in entries]), np.array([e[1] for e in entries])
-            block, most, cut = ids // BLOCK, np.zeros(self.blocks), {}
-            np.maximum.at(most, block, weights)
-            for b in np.unique(block):
-                cut[int(b)] = ids[block == b] - b * BLOCK, weights[block == b]
-            self.lists[term] = most, cut
+        self.size, self.blocks = len(vectors), -(-len(vectors) // BLOCK)
+        self.rows = {term: row for row, term in enumerate(postings)}
+        self.lists = [(np.array([i for i, _ in entries]), np.array([w for _, w in entries])) for entries in postings.values()]
+        self.most = np.zeros((len(postings), self.blocks))
+        for row, (ids, weights) in enumerate(self.lists):
+            np.maximum.at(self.most[row], ids // BLOCK, weights)
 
     def nearest(self, query: dict[str, float], k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest vectors that share a term with the
-        query; equal cosines are taken in order of position."""
-        lists = [(w, *self.lists[t]) for t, w in query.items() if t in self.lists]
+        query; equal cosines are taken in order of position.
+
+        The blocks that could hold the best cosines are scored first; of the others only
+        those that could still enter the nearest ``k``."""
+        known = [(self.rows[t], w) for t, w in query.items() if t in self.rows]
         best_ids, best = np.zeros(0, dtype=int), np.zeros(0)
-        if not lists:
+        if not known:
             return best_ids, best
-        bound = sum(w * most for w, most, _ in lists)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == k and bound[b] < best[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for w, _, cut in lists:
-                if b in cut:
-                    at, weights = cut[b]
-                    scores[at] += w * weights
-            if without // BLOCK == b:
-                scores[without % BLOCK] = 0
+        rows, weights = [r for r, _ in known], np.array([w for _, w in known])
+        bound = weights @ self.most[rows]
+        ids = np.concatenate([self.lists[r][0] for r in rows])
+        parts = np.concatenate([w * self.lists[r][1] for r, w in known])
+        first = np.zeros(self.blocks, dtype=bool)
+        first[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
+        for blocks in (first, ~first):
+            if len(best) == k:
+                blocks = blocks & (bound >= best[-1] - 1e-9)
+            if not blocks.any():
+                continue
+            here = blocks[ids // BLOCK]
+            scores = np.bincount(ids[here], parts[here], minlength=self.size)
+            if without >= 0:
+                scores[without] = 0
             at = np.flatnonzero(scores)
-            best_ids, best = np.concatenate((best_ids, at + b * BLOCK)), np.concatenate((best, scores[at]))
+            if len(at) > k:
+                at = at[scores[at] >= np.partition(scores[at], -k)[-k] - 1e-9]
+            best_ids, best = np.concatenate((best_ids, at)), np.concatenate((best, scores[at]))
             order = np.lexsort((best_ids, -best.round(9)))[:k]
             best_ids, best = best_ids[order], best[order]
         return best_ids, best
@@ -140,14 +149,14 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       ("n", pa.int32())]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, examples: int = 4000, terms: int = 256, k: int = 25,
-        dependence: float = 30.0) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, examples: int = 4000, k: int = 25,
+        caution: float = 1.3) -> ToxicityModel:
     """Learns from ``labels(doc_id, toxic)`` and the texts of ``docs(doc_id, text)``.
 
     At most ``examples`` labelled documents are used, half of them toxic where there
     are enough; they are weighted back to the labels' own shares. Equal texts count
-    once. ``terms`` bounds the vocabulary and ``dependence`` is the least chi-squared
-    value of a term. Null labels and ids are passed over; without labels of both kinds
+    once, as toxic if their labels disagree. A term's weight is its log-odds ratio between the
+    labels, less ``caution`` standard errors; terms that this leaves nothing of tell nothing. Null labels and ids are passed over; without labels of both kinds
     every score is the share of toxic labels (0 without any).
     """
     usable = labels.where("doc_id is not null and toxic in (0, 1)").select(
@@ -161,7 +170,7 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 4000, terms: int = 2
                           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples // 2))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     chosen = (texts.join(pick(0).unionByName(pick(1)), "doc_id")
-              .dropDuplicates(["text"]).select("doc_id", "toxic", "text"))
+              .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).select("doc_id", "toxic", "text"))
     words = chosen.mapInArrow(_terms, "doc_id long, toxic int, term string, n int").persist()
     sizes = dict(words.groupBy("toxic").agg(F.countDistinct("doc_id")).collect())
     if len(sizes) < 2:
@@ -169,22 +178,19 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 4000, terms: int = 2
         return empty
     n1, n0 = float(sizes[1]), float(sizes[0])
     a, b = F.sum("toxic").cast("double"), F.sum(1 - F.col("toxic")).cast("double")
-    counted = words.groupBy("term").agg(a.alias("a"), b.alias("b")).where("a + b >= 5")
-    away = F.col("a") * (n0 - F.col("b")) - F.col("b") * (n1 - F.col("a"))
-    chi = (n0 + n1) * away * away / (n0 * n1 * (F.col("a") + F.col("b")) * (n0 + n1 + 1e-9 - F.col("a") - F.col("b")))
-    picked = counted.withColumn("chi", chi).where(F.col("chi") >= dependence).orderBy(F.desc("chi"), "term").limit(terms)
-    vocabulary = [r.term for r in picked.collect()]
-    seen = words.where(F.col("term").isin(vocabulary)).groupBy("doc_id", "toxic").agg(
+    counted = words.groupBy("term").agg(a.alias("a"), b.alias("b"))
+    odds = F.log((F.col("a") + 0.5) * (n0 + 1 - F.col("b")) / ((F.col("b") + 0.5) * (n1 + 1 - F.col("a"))))
+    error = F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
+    told = {r.term: r.told for r in counted.select("term", (F.abs(odds) - caution * error).alias("told")).where("told > 0").collect()}
+    seen = words.groupBy("doc_id", "toxic").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "n"))).alias("counts"))
-    known = {r.doc_id: (r.toxic, r.counts) for r in seen.collect()}
-    for r in words.select("doc_id", "toxic").distinct().collect():
-        known.setdefault(r.doc_id, (r.toxic, {}))
+    known = {r.doc_id: (r.toxic, {t: n for t, n in r.counts.items() if t in told}) for r in seen.collect()}
     words.unpersist()
-    if not vocabulary:
+    if not told:
         return empty
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, seen, rows = frozenset(vocabulary), Counter(), 0
+        wanted, seen, rows = frozenset(told), Counter(), 0
         for batch in batches:
             rows += batch.num_rows
             for text in batch.column(0):
@@ -195,7 +201,7 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 4000, terms: int = 2
               .groupBy("term").agg(F.sum("n")).collect())
     total = df.get("", 0)
     # examples with the same strongest term stand together, which keeps block bounds tight
-    idf = {t: float(np.log((1 + total) / (1 + df.get(t, 0))) + 1) for t in vocabulary}
+    idf = {t: float((np.log((1 + total) / (1 + df.get(t, 0))) + 1) * weight) for t, weight in told.items()}
     order = sorted(known, key=lambda d: (max(known[d][1], key=lambda t: idf[t], default=""), d))
     toxic = np.array([known[d][0] for d in order])
     weight = np.where(toxic == 1, base / n1, (1 - base) / n0) * len(order)

@@ -205,3 +205,19 @@ def test_block_max_search_is_exact():
     for q in vectors[:50]:
         true = sorted((-round(sum(w * v.get(t, 0) for t, w in q.items()), 9), i) for i, v in enumerate(vectors))[:10]
         assert index.nearest(q, 10)[0].tolist() == [i for _, i in true]
+
+
+def test_rare_insults_are_learned_together(spark):
+    """Sixty made-up insults, each in a handful of the labelled texts only; equal texts with
+    different labels give the same model on every run."""
+    pick = random.Random(1)
+    neutral, insults = [f"w{i}" for i in range(400)], [f"insult{i}" for i in range(60)]
+    rows = [(i, " ".join(pick.choices(neutral, k=60) + (pick.choices(insults, k=2) if i % 2 else [])), i % 2) for i in range(400)]
+    rows += [(1000 + i, rows[0][1], i % 2) for i in range(4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    known = table.where(~toxicity.held_out())
+    model, again = toxicity.fit(table, known), toxicity.fit(table.repartition(7), known.repartition(3))
+    assert model.idf == again.idf and model.toxic.tolist() == again.toxic.tolist()
+    asked = table.where(toxicity.held_out() & (table.doc_id < 1000))
+    right = [r.predicted == r.doc_id % 2 for r in toxicity.score(asked, model).collect()]
+    assert sum(right) >= 0.8 * len(right)
