@@ -15,7 +15,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -90,12 +91,11 @@ class ToxicityModel:
     k: int
     index: BlockMaxIndex | None = None
     line: tuple[float, float] = (1.0, 0.0)
-    known: dict = field(default_factory=dict, repr=False)
 
     def vector(self, counts: dict[str, int]) -> dict[str, float]:
-        raw = {t: (1 + np.log(n)) * self.idf[t] for t, n in counts.items()}
+        raw = {t: (1 + log(n)) * self.idf[t] for t, n in counts.items()}
         norm = sum(w * w for w in raw.values()) ** 0.5
-        return {t: float(w / norm) for t, w in raw.items()} if norm else {}
+        return {t: w / norm for t, w in raw.items()} if norm else {}
 
     def vote(self, vector: dict[str, float], without: int = -1) -> tuple[float, np.ndarray]:
         """Log-odds of the weighted votes, and the voters."""
@@ -124,17 +124,10 @@ class ToxicityModel:
         """Probability that the text is toxic, and the ids of the closest examples."""
         if self.index is None:
             return self.base, []
-        words = WORD.findall((text or "").lower())
-        found = self.idf.keys() & set(words)
-        counts = Counter(w for w in words if w in found) if found else {}
-        key = tuple(sorted(counts.items()))
-        if key not in self.known:
-            if len(self.known) > 20_000:
-                self.known.clear()
-            odds, voters = self.vote(self.vector(counts))
-            score = 1 / (1 + np.exp(-(self.line[0] * odds + self.line[1])))
-            self.known[key] = float(score), self.example_ids[voters[:3]].tolist()
-        return self.known[key]
+        counts = Counter(w for w in WORD.findall((text or "").lower()) if w in self.idf)
+        odds, voters = self.vote(self.vector(counts))
+        score = 1 / (1 + np.exp(-(self.line[0] * odds + self.line[1])))
+        return float(score), self.example_ids[voters[:3]].tolist()
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
