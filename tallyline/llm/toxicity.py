@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-BLOCK = 64
+BLOCK_BITS = 6
+BLOCK = 1 << BLOCK_BITS
 FIRST_BLOCKS = 8
 
 
@@ -39,7 +40,8 @@ class BlockMaxIndex:
                 postings.setdefault(term, []).append((i, weight))
         self.size, self.blocks = len(vectors), -(-len(vectors) // BLOCK)
         self.rows = {term: row for row, term in enumerate(postings)}
-        self.lists = [(np.array([i for i, _ in entries]), np.array([w for _, w in entries])) for entries in postings.values()]
+        self.lists = [(np.array([i for i, _ in entries], dtype=np.int32), np.array([w for _, w in entries]))
+                      for entries in postings.values()]
         self.most = np.zeros((len(postings), self.blocks))
         for row, (ids, weights) in enumerate(self.lists):
             np.maximum.at(self.most[row], ids // BLOCK, weights)
@@ -55,9 +57,10 @@ class BlockMaxIndex:
         if not known:
             return best_ids, best
         rows, weights = [r for r, _ in known], np.array([w for _, w in known])
-        bound = weights @ self.most[rows]
-        ids = np.concatenate([self.lists[r][0] for r in rows])
-        parts = np.concatenate([w * self.lists[r][1] for r, w in known])
+        bound, lists = weights @ self.most[rows], [self.lists[r] for r in rows]
+        ids = np.concatenate([i for i, _ in lists])
+        parts = np.concatenate([w for _, w in lists]) * np.repeat(weights, [len(i) for i, _ in lists])
+        home = ids >> BLOCK_BITS
         first = np.zeros(self.blocks, dtype=bool)
         first[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
         for blocks in (first, ~first):
@@ -65,7 +68,7 @@ class BlockMaxIndex:
                 blocks = blocks & (bound >= best[-1] - 1e-9)
             if not blocks.any():
                 continue
-            here = blocks[ids // BLOCK]
+            here = np.flatnonzero(blocks[home])
             scores = np.bincount(ids[here], parts[here], minlength=self.size)
             if without >= 0:
                 scores[without] = 0
