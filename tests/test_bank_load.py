@@ -175,6 +175,43 @@ def test_csv_files(spark, out_dir):
     assert got == [(name, 2, Decimal("1500.00")), (name, 4, Decimal("25.00"))]
 
 
+def test_large_csv_files_are_split_and_keep_their_line_numbers(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(os.path.join(root, "a b+c%20d"))
+    sizes = {"a b+c%20d/long.csv": 5000, "short.csv": 3, "header.csv": 0}
+    for name, n in sizes.items():
+        with open(os.path.join(root, name), "w", newline="") as fh:
+            fh.write(",".join(HEADER) + "\r\n")
+            fh.writelines(f'Q{i},"K ""{i}""",é,"1,{i:03d}.00",,"",x\r\n' for i in range(2, n + 2))
+    split, key = spark.conf.get("spark.sql.files.maxPartitionBytes"), "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(key, "10000")
+    try:
+        rows = workbook.read_csv_files(spark, root)
+        assert spark.read.text(os.path.join(root, "a b+c%20d")).rdd.getNumPartitions() > 10
+        got = rows.collect()
+    finally:
+        spark.conf.set(key, split)
+    assert sorted((r.source_file, r.sheet_row) for r in got) == sorted(
+        (name.replace(".csv", ".xlsx"), i) for name, n in sizes.items() for i in range(2, n + 2))
+    assert all((r.request_id, r.cdm_card_num, r.transaction_id, r.transaction_amount, r.time_of_deposit)
+               == (f"Q{r.sheet_row}", f'K "{r.sheet_row}"', "é", f"1,{r.sheet_row:03d}.00", "x") for r in got)
+
+
+def test_csv_cells_with_line_breaks(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(root, "f.csv"), "w") as fh:
+        fh.write(",".join(HEADER) + '\nQ1,"K\n1",R1,5,,,\nQ2,K2\n\nQ4,K4,R4,5,,,,more\n')
+    with pytest.raises(Exception, match="f.csv: line 2 leaves a quote open"):
+        workbook.read_csv_files(spark, root).collect()
+    got = workbook.read_csv_files(spark, root, multi_line=True).collect()
+    assert [(r.sheet_row, r.cdm_card_num) for r in got] == [(2, "K\n1"), (3, "K2"), (4, None), (5, "K4")]
+    with open(os.path.join(root, "f.csv"), "w") as fh:
+        fh.write(",".join(HEADER) + '\nQ2,K2\n\nQ4,K4,R4,5,,,,more\n')
+    got = workbook.read_csv_files(spark, root).orderBy("sheet_row").collect()
+    assert [(r.sheet_row, r.request_id, r.cdm_card_num, r.transaction_id) for r in got] == [
+        (2, "Q2", "K2", None), (3, None, None, None), (4, "Q4", "K4", "R4")]
+
+
 def test_strict_load_fails_naming_the_file_and_keeps_staging(spark, out_dir):
     root = tempfile.mkdtemp(prefix="run-")
     _drop(root, "2024/01/23", "DEPOSIT_MIS_20240122_000.xlsx", {1: HEADER,
