@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from tallyline.functions import columns as C
 
 
-def _summed_up(rows: DataFrame, within: list[str], order: list[str]) -> DataFrame:
+def summed_up(rows: DataFrame, within: list[str], order: list[str], sums: tuple[str, ...] = ("postings",)) -> DataFrame:
     """Folds consecutive steps into one per group of ``within``.
 
     A step is its change (``net``), its lowest balance counted from zero at its start
-    (``lowest``) and its number of postings. Steps put together are a step again, so long
-    histories fold level by level and no task ever sorts all of them.
+    (``lowest``) and further columns that add up (``sums``). Steps put together are a step
+    again, so long histories fold level by level and no task ever sorts all of them.
     """
     so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("net").over(so_far), F.lit(0))
     return (rows.withColumn("lowest", C.total(before + F.col("lowest"))).groupBy(*within)
-            .agg(C.total(F.sum("net")).alias("net"), F.min("lowest").alias("lowest"), F.sum("postings").alias("postings")))
+            .agg(C.total(F.sum("net")).alias("net"), F.min("lowest").alias("lowest"), *[F.sum(c).alias(c) for c in sums]))
 
 
 def wallet_balance_history(ledger: DataFrame) -> DataFrame:
@@ -38,8 +38,8 @@ def wallet_balance_history(ledger: DataFrame) -> DataFrame:
                         F.date_trunc("minute", "transfer_date").alias("minute"), "transfer_date", "ledger_entry_id",
                         C.total(C.zero_filled(change)).alias("net"), F.lit(1).cast("bigint").alias("postings"))
                 .withColumn("lowest", F.col("net")))
-    minutes = _summed_up(postings, ["retailer_wallet_id", "day", "minute"], ["transfer_date", "ledger_entry_id"])
-    days = _summed_up(minutes, ["retailer_wallet_id", "day"], ["minute"])
+    minutes = summed_up(postings, ["retailer_wallet_id", "day", "minute"], ["transfer_date", "ledger_entry_id"])
+    days = summed_up(minutes, ["retailer_wallet_id", "day"], ["minute"])
     closing = C.total(F.sum("net").over(Window.partitionBy("retailer_wallet_id").orderBy("day")
                                         .rowsBetween(Window.unboundedPreceding, 0)))
     return (days.withColumn("closing_balance", closing)

@@ -18,8 +18,8 @@ from tallyline.operators import dedup
 from tallyline.operators.topups import accepted_topups as _accepted_topups
 from tallyline.operators.graph import WorkArea
 from tallyline.plans import (
-    agents, analytics, approx, balances, bank_store, causes, daily, exceptions, history, month_close, register, reports,
-    settlements,
+    agents, analytics, approx, balances, bank_store, cases, causes, daily, exceptions, exposure, history, month_close,
+    register, reports, settlements,
 )
 from tallyline.sinks import tables as sinks
 from tallyline.sources import bank_mis
@@ -281,6 +281,26 @@ def settlement_batch_recon(spark: SparkSession, root: str, cfg: ReconConfig = DE
                                               reports.bank_summary_by_day(staged), cfg)
 
 
+def settlement_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Deposits the bank has not paid for, paid short or paid more than once."""
+    t = _tables(spark, root)
+    return settlements.settlement_claims(bank_mis.stage_rows(t.bank_rows), t.settlement_items)
+
+
+def agent_funding_exposure(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Each day's closing and highest amount advanced to agents that the bank has yet to pay for."""
+    t = _tables(spark, root)
+    return exposure.agent_funding_exposure(t.requests, t.ledger, t.topups, _deduped_bank(t), t.settlement_items,
+                                           t.statement, cfg)
+
+
+def deposit_case_history(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Everything that happened to every deposit request, in order of time."""
+    t = _tables(spark, root)
+    return cases.deposit_case_history(t.requests, t.approvals, t.topups, t.ledger, bank_mis.stage_rows(t.bank_rows),
+                                      t.settlement_items, t.statement, cfg)
+
+
 def credit_variance_causes(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Each day's difference between successful deposits and credits, split into its causes."""
     t = _tables(spark, root)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.config import ReconConfig
 from tallyline.functions import columns as C
-from tallyline.operators import joins
+from tallyline.operators import dedup, joins
 
 
 def settlement_lines(statement: DataFrame, cfg: ReconConfig) -> DataFrame:
@@ -22,6 +22,11 @@ def settlement_lines(statement: DataFrame, cfg: ReconConfig) -> DataFrame:
             .where(F.col("deposit_day").isNotNull() & F.col("batch_no").isNotNull()))
 
 
+def settled_at(statement: DataFrame, cfg: ReconConfig) -> DataFrame:
+    """When the bank first paid for each deposit day and batch (``paid_at``)."""
+    return settlement_lines(statement, cfg).groupBy("deposit_day", "batch_no").agg(F.min("posted_at").alias("paid_at"))
+
+
 def settlement_batch_recon(statement: DataFrame, items: DataFrame, deduped_bank: DataFrame, bank_by_day: DataFrame,
                            cfg: ReconConfig) -> DataFrame:
     """Per deposit day and batch: statement credits against the deposits they pay for, as the
@@ -47,3 +52,26 @@ def settlement_batch_recon(statement: DataFrame, items: DataFrame, deduped_bank:
     return batches.join(days, F.col("deposit_day").eqNullSafe(F.col("_day"))).select(
         "deposit_day", "batch_no", *amounts, C.variance("statement_amount", "advised_amount").alias("diff_advised"),
         C.variance("statement_amount", "reported_amount").alias("diff_reported"), "day_bank_amount", "day_diff")
+
+
+def settlement_claims(staged: DataFrame, items: DataFrame) -> DataFrame:
+    """Deposits that the bank has not paid for, paid short or paid more than once.
+
+    A deposit is all staged bank rows of one card and whole second. Its due amount is that of
+    the row the deduplication keeps, and every settlement item of any of its rows counts as
+    paid. Items that name no staged row are left out. A row staged twice brings its items once.
+    """
+    deposit = ["cdm_card_num", "deposit_second"]
+    rows = staged.withColumn("deposit_second", dedup.deposit_second())
+    nulls_last = [c for name in dedup.SURVIVOR_ORDER for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    due = rows.select(*deposit, "transaction_id", F.struct(*nulls_last).alias("first"))
+    paid = (rows.select(*deposit, "source_file", "sheet_row").distinct()
+            .join(items.select("source_file", "sheet_row", "settled_amount"), ["source_file", "sheet_row"])
+            .select(*deposit, "settled_amount"))
+    deposits = (due.unionByName(paid, allowMissingColumns=True).groupBy(*deposit)
+                .agg(F.min("first").alias("first"), F.count_distinct("transaction_id").alias("transaction_id_count"),
+                     C.total(C.zero_filled(F.sum("settled_amount"))).alias("settled_amount")))
+    return (deposits.select(*deposit, "first.transaction_id", "transaction_id_count",
+                            F.col("first.transaction_amount").alias("due_amount"), "settled_amount",
+                            C.variance("settled_amount", "first.transaction_amount").alias("difference"))
+            .where("difference <> 0"))
