@@ -40,11 +40,24 @@ class BlockMaxIndex:
                 postings.setdefault(term, []).append((i, weight))
         self.size, self.blocks = len(vectors), -(-len(vectors) // BLOCK)
         self.rows = {term: row for row, term in enumerate(postings)}
-        self.lists = [(np.array([i for i, _ in entries], dtype=np.int32), np.array([w for _, w in entries]))
-                      for entries in postings.values()]
-        self.most = np.zeros((len(postings), self.blocks))
-        for row, (ids, weights) in enumerate(self.lists):
-            np.maximum.at(self.most[row], ids // BLOCK, weights)
+        # all postings by term and vector, so those of a term and block stand together
+        self.ids = np.array([i for entries in postings.values() for i, _ in entries], dtype=np.int32)
+        self.weights = np.array([w for entries in postings.values() for _, w in entries], dtype=float)
+        row = np.repeat(np.arange(len(postings)), [len(entries) for entries in postings.values()])
+        cell, shape = row * self.blocks + (self.ids >> BLOCK_BITS), (len(postings), self.blocks)
+        count = np.bincount(cell, minlength=len(postings) * self.blocks)
+        self.start = (np.cumsum(count) - count).astype(np.int32).reshape(shape)
+        self.count = count.astype(np.int32).reshape(shape)
+        self.most = np.zeros(len(count))
+        np.maximum.at(self.most, cell, self.weights)
+        self.most = self.most.reshape(shape)
+
+    def _cosines(self, rows: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Cosines of the vectors in the given blocks, and zeros for all others."""
+        start, count = self.start[rows[:, None], blocks], self.count[rows[:, None], blocks]
+        n = count.ravel()
+        at = np.repeat(start.ravel() - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.bincount(self.ids[at], self.weights[at] * np.repeat(weights, count.sum(axis=1)), minlength=self.size)
 
     def nearest(self, query: dict[str, float], k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest vectors that share a term with the
@@ -56,11 +69,8 @@ class BlockMaxIndex:
         best_ids, best = np.zeros(0, dtype=int), np.zeros(0)
         if not known:
             return best_ids, best
-        rows, weights = [r for r, _ in known], np.array([w for _, w in known])
-        bound, lists = weights @ self.most[rows], [self.lists[r] for r in rows]
-        ids = np.concatenate([i for i, _ in lists])
-        parts = np.concatenate([w for _, w in lists]) * np.repeat(weights, [len(i) for i, _ in lists])
-        home = ids >> BLOCK_BITS
+        rows, weights = np.array([r for r, _ in known]), np.array([w for _, w in known])
+        bound = weights @ self.most[rows]
         first = np.zeros(self.blocks, dtype=bool)
         first[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
         for blocks in (first, ~first):
@@ -68,8 +78,7 @@ class BlockMaxIndex:
                 blocks = blocks & (bound >= best[-1] - 1e-9)
             if not blocks.any():
                 continue
-            here = np.flatnonzero(blocks[home])
-            scores = np.bincount(ids[here], parts[here], minlength=self.size)
+            scores = self._cosines(rows, weights, np.flatnonzero(blocks))
             if without >= 0:
                 scores[without] = 0
             at = np.flatnonzero(scores)
@@ -127,7 +136,7 @@ class ToxicityModel:
         """Probability that the text is toxic, and the ids of the closest examples."""
         if self.index is None:
             return self.base, []
-        counts = Counter(w for w in WORD.findall((text or "").lower()) if w in self.idf)
+        counts = Counter(filter(self.idf.__contains__, WORD.findall((text or "").lower())))
         odds, voters = self.vote(self.vector(counts))
         score = 1 / (1 + np.exp(-(self.line[0] * odds + self.line[1])))
         return float(score), self.example_ids[voters[:3]].tolist()
