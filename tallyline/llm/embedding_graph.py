@@ -3,9 +3,10 @@
 Vectors of one label are dealt to the shards of their nearest centres, several each, so
 shards overlap. In a shard every vector keeps few edges: its nearest neighbours, less those
 that an edge already kept leads to. Greedy search enters at the medoid, comes near the
-query and then widens over all vectors within range. The links found in the shards of
-a vector are united. Audited queries are compared with all vectors; while too
-many of their links are missing, vectors are dealt to more shards.
+query and then widens over all vectors within range. Shards tell how many links each vector
+has and which connect its group, not every link: a group of near copies has as many as the
+square of its size. Audited queries are compared with all vectors; while too many of
+their links are missing, vectors are dealt to more shards.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tallyline.llm.shared import Scratch, linked_groups
 EDGES = 24
 POOL = 64
 BEAM = 16
+SEARCHED = 1 << 16  # pairs of vectors that a search holds at a time
 
 
 def prune(near: np.ndarray, cosines: np.ndarray, among: np.ndarray, most: int, alpha: float = 1.2) -> np.ndarray:
@@ -64,22 +66,22 @@ def build(x: np.ndarray) -> tuple[np.ndarray, int]:
     return edges, medoid
 
 
-def within_range(x: np.ndarray, edges: np.ndarray, medoid: int, least: float, slack: float = 0.1) -> np.ndarray:
-    """Pairs (i, j), i < j, of rows with a cosine of at least ``least`` that the search meets."""
-    n = len(x)
-    seen = np.zeros((n, n), dtype=bool)
+def _enter(x: np.ndarray, queries: np.ndarray, edges: np.ndarray, medoid: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best vectors that a greedy search from the medoid meets for each of the rows ``queries``, with their cosines."""
+    n = len(queries)
     rows = np.arange(n)
+    seen = np.zeros((n, len(x)), dtype=bool)
     beam, value = np.full((n, BEAM), medoid), np.full((n, BEAM), -2.0)
-    value[:, 0], spent = x @ x[medoid], np.zeros((n, BEAM), dtype=bool)
+    value[:, 0], spent = x[queries] @ x[medoid], np.zeros((n, BEAM), dtype=bool)
     seen[:, medoid] = True
-    while True:  # greedy: open the best vector not yet opened, for all queries at once
+    while True:  # open the best vector not yet opened, for all queries at once
         best = np.where(spent | (value < -1.5), -3, value).argmax(axis=1)
         going = rows[~spent[rows, best] & (value[rows, best] > -1.5)]
         if not len(going):
-            break
+            return beam, value
         spent[going, best[going]] = True
         nodes = edges[beam[going, best[going]]]
-        scores = np.einsum("qd,qed->qe", x[going], x[nodes])
+        scores = np.einsum("qd,qed->qe", x[queries[going]], x[nodes])
         scores[seen[going[:, None], nodes]] = -2
         seen[going[:, None], nodes] = True
         ids = np.concatenate((beam[going], nodes), axis=1)
@@ -88,23 +90,80 @@ def within_range(x: np.ndarray, edges: np.ndarray, medoid: int, least: float, sl
         top = np.argsort(-values, axis=1, kind="stable")[:, :BEAM]
         take = lambda a: np.take_along_axis(a, top, axis=1)
         beam[going], value[going], spent[going] = take(ids), take(values), take(done)
-    near = value >= least - slack
-    q, node = np.repeat(rows, near.sum(axis=1)), beam[near]
-    reached = np.zeros((n, n), dtype=bool)
-    while len(q):  # widen: follow edges as long as they stay near the range
-        reached[q, node] = True
-        q, node = np.repeat(q, edges.shape[1]), edges[node].ravel()
-        new = ~reached[q, node]
-        q, node = np.divmod(np.unique(q[new] * n + node[new]), n)
-        close = np.einsum("id,id->i", x[q], x[node]) >= least - slack
-        q, node = q[close], node[close]
-    i, j = np.nonzero(np.triu(reached | reached.T, 1))
-    return np.stack([i, j], axis=1)
+
+
+def within_range(x: np.ndarray, edges: np.ndarray, medoid: int, least: float, slack: float = 0.1) -> np.ndarray:
+    """For every two rows whether the search meets them and their cosine is at least ``least``.
+
+    A few rows are searched at a time, so a group in which all are near each other takes no
+    more memory than any other.
+    """
+    n = len(x)
+    near = np.zeros((n, n), dtype=bool)
+    step = max(1, SEARCHED // n)
+    for at in range(0, n, step):
+        queries = np.arange(at, min(at + step, n))
+        beam, value = _enter(x, queries, edges, medoid)
+        reached = np.zeros((len(queries), n), dtype=bool)
+        q, i = np.nonzero(value >= least - slack)
+        node = beam[q, i]
+        while len(q):  # widen: follow edges as long as they stay near the range
+            reached[q, node] = True
+            cosine = np.einsum("id,id->i", x[queries[q]], x[node])
+            near[queries[q], node] = cosine >= least
+            wide = cosine >= least - slack
+            new = np.zeros_like(reached)
+            new[q[wide][:, None], edges[node[wide]]] = True
+            q, node = np.nonzero(new & ~reached)
+    near |= near.T
+    np.fill_diagonal(near, False)
+    return near
+
+
+def spanning(near: np.ndarray) -> np.ndarray:
+    """For every row one that it is linked with, so that these links alone connect all that
+    ``near`` connects; the first row of a group has itself."""
+    via, left = np.arange(len(near)), np.ones(len(near), dtype=bool)
+    for first in range(len(near)):
+        todo = [first] if left[first] else []
+        left[first] = False
+        while todo:
+            at = todo.pop()
+            new = np.flatnonzero(near[at] & left)
+            via[new], left[new] = at, False
+            todo.extend(new)
+    return via
+
+
+def first_meeting(cells: list[np.ndarray], cell: int) -> np.ndarray:
+    """For every two rows of ``cell`` whether they share no cell with a smaller number."""
+    row, cells = np.repeat(np.arange(len(cells)), [len(c) for c in cells]), np.concatenate(cells)
+    earlier = cells < cell
+    names, column = np.unique(cells[earlier], return_inverse=True)
+    member = np.zeros((len(row) and row[-1] + 1, len(names)), dtype=np.float32)
+    member[row[earlier], column] = 1
+    return member @ member.T == 0
+
+
+def _apart(centres: list, least: float) -> np.ndarray:
+    """The centres less those that are near copies of another: a group of near copies keeps
+    one centre, since more would part its links."""
+    c = np.array(sorted(centres))
+    kept = np.ones(len(c), dtype=bool)
+    for i in range(len(c)):
+        if kept[i]:
+            kept[i + 1:] &= c[i + 1:] @ c[i] < least
+    return c[kept]
 
 
 def _links(vectors: DataFrame, centres: DataFrame, least: float, overlap: int, shard: int) -> DataFrame:
-    """Links (a, b) among ``vectors(rep, label, unit)`` that share a shard."""
-    by_label = {r.label: np.array(r.centres) for r in centres.collect()}
+    """What the shards say about the links of their ``vectors(rep, label, unit, copies)``.
+
+    Per shard and vector: ``via``, a linked vector (itself if none is needed to connect its
+    group), and how many links were found, as distinct vectors (``found``) and with copies
+    (``others``). Two vectors that share several shards are counted in one of them.
+    """
+    by_label = {r.label: _apart(r.centres, least) for r in centres.collect()}
     shared = vectors.sparkSession.sparkContext.broadcast(by_label)
 
     def deal(frames):
@@ -115,8 +174,8 @@ def _links(vectors: DataFrame, centres: DataFrame, least: float, overlap: int, s
                 cells.append(np.argsort(-(c @ unit), kind="stable")[:overlap].tolist())
             yield f.assign(cells=cells)
 
-    dealt = (vectors.mapInPandas(deal, "rep long, label string, unit array<double>, cells array<int>")
-             .select("rep", "label", "unit", F.explode("cells").alias("cell")))
+    dealt = (vectors.mapInPandas(deal, "rep long, label string, unit array<double>, copies long, cells array<int>")
+             .select("*", F.explode("cells").alias("cell")))
     # A cell too large for one task is cut into blocks, and each pair of blocks is a shard.
     sizes = dealt.groupBy("label", "cell").agg(F.ceil(F.count("*") / (2 * shard)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
@@ -125,14 +184,16 @@ def _links(vectors: DataFrame, centres: DataFrame, least: float, overlap: int, s
            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
 
     def search(f: pd.DataFrame) -> pd.DataFrame:
-        x, ids = np.array(f.unit.tolist()), f.rep.to_numpy()
-        pairs = within_range(x, *build(x), least) if len(x) > 1 else np.zeros((0, 2), dtype=int)
-        cosine = np.einsum("id,id->i", x[pairs[:, 0]], x[pairs[:, 1]]) if len(pairs) else np.zeros(0)
-        pairs = ids[pairs[cosine >= least]]
-        return pd.DataFrame({"a": pairs.min(axis=1, initial=2**63 - 1), "b": pairs.max(axis=1, initial=-2**63)})
+        x, ids, copies, own = np.array(f.unit.tolist()), f.rep.to_numpy(), f.copies.to_numpy(), f.own.to_numpy()
+        near = within_range(x, *build(x), least) if len(x) > 1 else np.zeros((1, 1), dtype=bool)
+        via = ids[spanning(near)]
+        near &= first_meeting(list(f.cells), f.cell.iloc[0])
+        if f.low.iloc[0] != f.high.iloc[0]:
+            near &= own[:, None] != own
+        return pd.DataFrame({"rep": ids, "via": via, "found": near.sum(axis=1), "others": [copies[row].sum() for row in near]})
 
-    return (cut.select("rep", "unit", "label", "cell", "low", "high").groupBy("label", "cell", "low", "high")
-            .applyInPandas(search, "a long, b long").distinct())
+    return (cut.select("rep", "unit", "copies", "cells", "own", "label", "cell", "low", "high")
+            .groupBy("label", "cell", "low", "high").applyInPandas(search, "rep long, via long, found long, others long"))
 
 
 def _recall(vectors: DataFrame, links: DataFrame, least: float, audited: int) -> float:
@@ -146,14 +207,12 @@ def _recall(vectors: DataFrame, links: DataFrame, least: float, audited: int) ->
             for label, g in f.groupby("label"):
                 if label in shared.value:
                     ids, x = shared.value[label]
-                    q, i = np.nonzero(x @ np.array(g.unit.tolist()).T >= least)
-                    pairs = np.stack([ids[q], g.rep.to_numpy()[i]], axis=1)
-                    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-                    yield pd.DataFrame({"a": pairs.min(axis=1, initial=2**63 - 1), "b": pairs.max(axis=1, initial=-2**63)})
-
-    true = vectors.mapInPandas(compare, "a long, b long").distinct()
-    found = links.withColumn("found", F.lit(1))
-    n, hit = true.join(found, ["a", "b"], "left").agg(F.count("*"), F.count("found")).first()
+                    near = (x @ np.array(g.unit.tolist()).T >= least) & (ids[:, None] != g.rep.to_numpy())
+                    yield pd.DataFrame({"rep": ids, "true": near.sum(axis=1)})
+
+    true = vectors.mapInPandas(compare, "rep long, true long").groupBy("rep").agg(F.sum("true").alias("true"))
+    found = links.groupBy("rep").agg(F.sum("found").alias("found"))
+    n, hit = true.join(found, "rep", "left").agg(F.sum("true"), F.sum("found")).first()
     return hit / n if n else 1.0
 
 
@@ -179,9 +238,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, overlap: int = 3, s
     reps = scratch.table(rows.where("key is not null").groupBy("key")
                          .agg(F.min("vec_id").alias("rep"), F.countDistinct("vec_id").alias("copies")), "reps")
     distinct = scratch.table(rows.join(reps.select("key", F.col("rep").alias("vec_id")), ["key", "vec_id"])
-                             .dropDuplicates(["vec_id"])
-                             .select(F.col("vec_id").alias("rep"), "label", "unit"), "distinct")
-    links = None
+                             .dropDuplicates(["vec_id"]).join(reps.select("key", "copies"), "key")
+                             .select(F.col("vec_id").alias("rep"), "label", "unit", "copies"), "distinct")
     while True:
         # Centres are vectors drawn by a hash: about ``shard`` vectors fall to each.
         sizes = distinct.groupBy("label").agg(F.ceil(F.count("*") * overlap / (2 * shard)).alias("k"),
@@ -190,15 +248,13 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, overlap: int = 3, s
         first = distinct.groupBy("label").agg(F.min_by("unit", F.xxhash64("rep")).alias("unit"))
         centres = (distinct.join(sizes, "label").where(drawn).select("label", "unit").unionByName(first)
                    .groupBy("label").agg(F.collect_set("unit").alias("centres")))
-        found = _links(distinct, centres, least, overlap, shard)
-        links = scratch.table(found if links is None else links.unionByName(found).distinct(), f"links{overlap}")
+        links = scratch.table(_links(distinct, centres, least, overlap, shard), f"links{overlap}")
         if _recall(distinct, links, least, audited) >= recall or overlap > 24:
             break
         overlap *= 2
-    groups = linked_groups(links, scratch, "")
-    copies = reps.select("rep", "copies")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    degree = both.join(copies, both.b == copies.rep).groupBy("a").agg(F.sum("copies").alias("others"))
+    connecting = links.where("rep != via").select(F.col("via").alias("a"), F.col("rep").alias("b")).distinct()
+    groups = linked_groups(connecting, scratch, "")
+    degree = links.groupBy(F.col("rep").alias("a")).agg(F.sum("others").alias("others"))
     named = scratch.table(
         reps.join(groups, reps.rep == groups.id, "left").join(degree, reps.rep == degree.a, "left")
         .select("key", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n"),

@@ -26,6 +26,23 @@ def test_vector_links_equal_brute_force(spark):
     assert embedding_graph.near_duplicates(table.where("false")).count() == 0
 
 
+def test_group_of_near_copies_is_counted_without_listing_its_pairs(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 16))
+    x[:300] = x[0] + rng.normal(scale=0.12, size=(300, 16))
+    x[300:310] = x[5]
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.93) & ~np.eye(400, dtype=bool)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = embedding_graph.near_duplicates(table, shard=100).orderBy("vec_id").collect()
+    assert [r.n_links for r in got] == near.sum(axis=1).tolist()
+    assert {r.component_id for r in got[:310]} == {0}
+    centres = spark.createDataFrame([("1", unit[:1].tolist())], "label string, centres array<array<double>>")
+    vectors = spark.createDataFrame([(i, "1", v.tolist(), 1) for i, v in enumerate(unit)],
+                                    "rep long, label string, unit array<double>, copies long")
+    assert embedding_graph._links(vectors, centres, 0.93, overlap=1, shard=1000).count() == 400
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # an invented chat of three people
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, "cem", "Yo"), (1, 3, "cem", "Yo"),
