@@ -125,7 +125,7 @@ def _string_rows(length: int, part: int, parts_in_all: int):
 
     def told(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
         order = np.lexsort((start, doc, key))
-        again = np.concatenate(([False], key[order][1:] == key[order][:-1]))
+        again = np.concatenate(([False], key[order][1:] == key[order][:-1]))[:len(key)]
         first, known = order[~again], np.sort(order[again])
         # neighbouring strings that are known to repeat become one run
         opens = np.concatenate(([True], (np.diff(doc[known]) != 0) | (np.diff(start[known]) != 1)))[:len(known)]
