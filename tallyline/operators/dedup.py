@@ -25,13 +25,13 @@ def dedup_second(staged: DataFrame, scope: list[str] | None = None) -> DataFrame
 
     A NULL card is one card of its own. ``scope`` adds columns (such as the
     file's business date) inside which the deduplication happens separately.
-    The window keeps only row number one, which Spark plans as a group limit
-    applied before and after the shuffle, so only survivors cross the network.
+    Rows are shuffled before they are sorted. Nearly all of them survive, so sorting them in the
+    tasks that read the files would save little traffic, and those tasks grow with the files.
     A hot card is spread over its many seconds, so no single task holds it.
     """
     keys = list(scope or []) + ["cdm_card_num", "deposit_second"]
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER])
-    return (staged.withColumn("deposit_second", deposit_second())
+    return (staged.withColumn("deposit_second", deposit_second()).repartition(*keys)
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
             .drop("_rn"))

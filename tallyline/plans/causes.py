@@ -83,7 +83,7 @@ def bank_variance_causes(requests: DataFrame, staged: DataFrame, cfg: ReconConfi
     asked = _entries(requests.where(F.col("agg_id") == cfg.partner), "ref_no", C.utc_day("log_date_time"),
                      plus=F.when(done, F.col("amount")), partner=done, counted=F.lit(True))
     counted = _entries(reports.bank_deposits(staged), "transaction_id", F.col("business_date"), minus=F.col("transaction_amount"))
-    seen = _entries(staged.select("transaction_id").distinct(), "transaction_id", F.lit(None).cast("date"), reported=F.lit(True))
+    seen = _entries(staged, "transaction_id", F.lit(None).cast("date"), reported=F.lit(True))
     cause = (F.when(F.col("item").isNull(), "no_reference").when(~F.col("partner"), "no_request")
              .when(F.col("net") == 0, "timing").when(~F.col("reported"), "unreported")
              .when(~F.col("countered"), "uncounted").otherwise("amount"))

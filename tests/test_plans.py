@@ -56,3 +56,27 @@ def test_bank_dedup_limits_before_the_shuffle(spark, sf001):
     df = dedup.dedup_second(bank_mis.stage_rows(t.bank_rows))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_bank_rows_are_not_sorted_in_the_tasks_that_read_them(spark, sf001):
+    from tallyline.operators import dedup
+    t = _tables(spark, sf001)
+    plan = dedup.dedup_second(bank_mis.stage_rows(t.bank_rows))._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.rsplit("Exchange hashpartitioning", 1)[1]
+    assert "Scan parquet" in before_shuffle
+    assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
+
+
+def test_bank_cells_are_parsed_once_not_in_every_filter(spark, sf001):
+    t = _tables(spark, sf001)
+    df = reports.bank_deposits(bank_mis.stage_rows(t.bank_rows))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("dd-MM-yyyy HH:mm:ss") == 1
+
+
+def test_references_seen_by_the_bank_are_folded_where_they_are_read(spark, sf001):
+    from tallyline.plans import causes
+    t = _tables(spark, sf001)
+    plan = causes.bank_variance_causes(t.requests, bank_mis.stage_rows(t.bank_rows), DEFAULT)
+    aggregates = plan._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [transaction_id")
+    assert aggregates == 0
