@@ -19,12 +19,14 @@ def exception_register(requests: DataFrame, ledger: DataFrame, approvals: DataFr
     once), ``failed`` (failed but credited), ``unapproved`` (topped up without approval),
     ``uncredited``, ``unlogged`` (credited without a request) and ``unpaid`` (approved but not
     topped up). Each table is read once: its rows become facts about their request id, all
-    facts meet in one aggregation, and every finding is a condition on them.
+    facts meet in one aggregation, and every finding is a condition on them. Aggregates with texts
+    sort their rows; few rows share an id, so they are shuffled first and sorted once, in tasks
+    that do not grow with the files.
     """
     partner = F.col("agg_id") == cfg.partner
     success, failed = F.col("processing_status") == cfg.success, F.col("processing_status") == cfg.failed
     yes = lambda c: F.max(F.coalesce(c, F.lit(False)))
-    by_ref = requests.groupBy("log_id", "ref_no").agg(
+    by_ref = requests.repartition("log_id", "ref_no").groupBy("log_id", "ref_no").agg(
         yes(partner & success).alias("ok"), yes(success).alias("succeeded"), yes(failed).alias("failed"),
         F.min("client_id").alias("client_id"), F.max(F.when(success, F.col("amount"))).alias("success_amount"),
         F.max(F.when(partner & success, F.col("amount"))).alias("asked"))
@@ -37,7 +39,7 @@ def exception_register(requests: DataFrame, ledger: DataFrame, approvals: DataFr
     credits = [cfg.credit_comment(p) for p in cfg.partners]
     own, charge = F.col("comments") == cfg.credit_comment(), F.col("comments") == cfg.charge_comment()
     posted = (ledger.where(F.col("comments").isin(*credits, cfg.credit_comment(), cfg.charge_comment()))
-              .dropDuplicates(["ledger_entry_id"])
+              .repartition("ledger_entry_id").dropDuplicates(["ledger_entry_id"])
               .select(F.col("unique_identification_no").alias("id"), own.alias("credited"), charge.alias("charged"),
                       F.col("comments").isin(*credits).cast("int").alias("credit_count"),
                       F.when(F.col("comments").isin(*credits), F.col("amount_transferred")).alias("credit_amount"),
@@ -51,7 +53,7 @@ def exception_register(requests: DataFrame, ledger: DataFrame, approvals: DataFr
         facts = facts.unionByName(source, allowMissingColumns=True)
     flags = ["logged", "ok", "succeeded", "failed", "credited", "charged", "approved"]
     sums = ["bank_amount", "credit_count", "credit_amount", "own_amount", "topup_count", "topup_amount"]
-    items = facts.groupBy("id").agg(
+    items = facts.repartition("id").groupBy("id").agg(
         *[yes(F.col(c)).alias(c) for c in flags], *[C.total(C.zero_filled(F.sum(c))).alias(c) for c in sums],
         F.min("client_id").alias("client_id"),
         *[C.total(C.zero_filled(F.max(c))).alias(c) for c in ("success_amount", "asked")])

@@ -80,3 +80,17 @@ def test_references_seen_by_the_bank_are_folded_where_they_are_read(spark, sf001
     plan = causes.bank_variance_causes(t.requests, bank_mis.stage_rows(t.bank_rows), DEFAULT)
     aggregates = plan._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [transaction_id")
     assert aggregates == 0
+
+
+def test_exception_register_sorts_only_after_a_shuffle(spark, sf001):
+    from tallyline.operators import dedup
+    from tallyline.plans import register
+    t = _tables(spark, sf001)
+    df = register.exception_register(t.requests, t.ledger, t.approvals, t.topups,
+                                     dedup.dedup_second(bank_mis.stage_rows(t.bank_rows)), DEFAULT)
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line]
+    assert len(scans) == 5
+    for i in scans:
+        shuffle = max(k for k in range(i) if "Exchange" in lines[k])
+        assert not [line for line in lines[shuffle:i] if "Sort" in line]
