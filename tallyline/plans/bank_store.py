@@ -21,6 +21,9 @@ from tallyline.sources import bank_mis
 
 KEYS = ["business_date", "file_key"]
 
+# Rows of one file that may meet in one task while the store is written.
+ROWS_TOGETHER = 100_000
+
 
 def file_key(path: str):
     """A folder-safe partition value naming one bank file; the digest tells apart paths
@@ -30,9 +33,10 @@ def file_key(path: str):
 
 
 def latest_deliveries(rows: DataFrame) -> DataFrame:
-    """Of every file only the rows of its highest ``delivery_no``."""
+    """Of every file only the rows of its highest ``delivery_no``. The highest numbers, one row
+    per file, go to every task, so the rows stay where they are read."""
     last = rows.groupBy(F.col("source_file").alias("_file")).agg(F.max("delivery_no").alias("_last"))
-    return (rows.join(last, (F.col("source_file") == F.col("_file")) & (F.col("delivery_no") == F.col("_last")))
+    return (rows.join(F.broadcast(last), (F.col("source_file") == F.col("_file")) & (F.col("delivery_no") == F.col("_last")))
             .drop("_file", "_last"))
 
 
@@ -41,18 +45,21 @@ def take_in(rows: DataFrame, path: str) -> DataFrame:
 
     Without a ``delivery_no`` the rows are a first delivery. The highest delivery of a
     file wins, whatever order deliveries come in; taking one in again changes nothing.
-    One job writes all files, and each file's folder is replaced whole.
+    One job writes all files, and each file's folder is replaced whole. A large file is spread
+    over several tasks.
     """
     spark = rows.sparkSession
-    if "delivery_no" not in rows.columns:
-        rows = rows.withColumn("delivery_no", F.lit(1))
-    typed = (bank_mis.conform(latest_deliveries(rows), "delivery_no")
+    if "delivery_no" in rows.columns:
+        rows = latest_deliveries(rows)
+    else:
+        rows = rows.where(F.col("source_file").isNotNull()).withColumn("delivery_no", F.lit(1))
+    typed = (bank_mis.conform(rows, "delivery_no")
              .withColumn("business_date", C.file_business_date("source_file")).withColumn("file_key", file_key("source_file")))
     if sinks.path_exists(spark, path):
         held = (spark.read.schema(typed.schema).parquet(path).groupBy(F.col("source_file").alias("_file"))
                 .agg(F.max("delivery_no").alias("_held")))
-        typed = typed.join(held, (F.col("source_file") == F.col("_file")) & (F.col("delivery_no") < F.col("_held")), "left_anti")
-    (typed.repartition(*KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        typed = typed.join(F.broadcast(held), (F.col("source_file") == F.col("_file")) & (F.col("delivery_no") < F.col("_held")), "left_anti")
+    (typed.repartition(*KEYS, F.floor(F.col("sheet_row") / ROWS_TOGETHER)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*KEYS).parquet(path))
     return spark.read.schema(typed.schema).parquet(path)
 

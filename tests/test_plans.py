@@ -94,3 +94,15 @@ def test_exception_register_sorts_only_after_a_shuffle(spark, sf001):
     for i in scans:
         shuffle = max(k for k in range(i) if "Exchange" in lines[k])
         assert not [line for line in lines[shuffle:i] if "Sort" in line]
+
+
+def test_redelivered_rows_are_not_gathered_by_file(spark, sf001):
+    from tallyline.plans import bank_store
+    resends = _tables(spark, sf001).bank_resends
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(bank_store.latest_deliveries(resends))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
