@@ -120,13 +120,40 @@ def stream_bank_dedup(spark: SparkSession, root: str,
 
 # --------------------------------------------------------------------------- landed days
 
-def _landing_writer(path: str, after_batch=None, extra_days=None, lock=None):
+class TakingTurns:
+    """Calls ``work(days)`` for several streams, one call at a time.
+
+    Days that arrive while a call runs wait together and are worked off by the next call, so
+    streams that land at the same time share it. ``call`` returns once its days are done; if a
+    call fails, its days wait again.
+    """
+
+    def __init__(self, work):
+        self.work, self.waiting = work, set()
+        self.turn, self.guard = threading.Lock(), threading.Lock()
+
+    def call(self, days: list) -> None:
+        with self.guard:
+            self.waiting |= set(days)
+        with self.turn:
+            with self.guard:
+                todo, self.waiting = self.waiting, set()
+            if not todo:
+                return
+            try:
+                self.work(sorted(todo))
+            except BaseException:
+                with self.guard:
+                    self.waiting |= todo
+                raise
+
+
+def _landing_writer(path: str, after_batch=None, extra_days=None):
     """foreachBatch function appending each micro-batch to a landing table
     partitioned by ``day`` (and batch, for idempotent replays), then calling
     ``after_batch(days)`` with the days the batch touched (plus
     ``extra_days(batch)``, days it affects indirectly). The day list is one
-    small collect of distinct days. With ``lock``, the follow-up runs while
-    holding it, so concurrent sources never recompute a day at the same time."""
+    small collect of distinct days."""
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
         df.write.mode("overwrite").partitionBy("day").parquet(f"{path}/{BATCH}={batch_id}")
@@ -136,11 +163,7 @@ def _landing_writer(path: str, after_batch=None, extra_days=None, lock=None):
                 days |= set(extra_days(df))
             days = sorted(d for d in days if d is not None)
             if days:
-                if lock is None:
-                    after_batch(days)
-                else:
-                    with lock:
-                        after_batch(days)
+                after_batch(days)
         df.unpersist()
     return write
 
@@ -206,8 +229,8 @@ def stream_daily_tracker(spark: SparkSession, root: str, cfg: ReconConfig = DEFA
         hit = paid.join(requests.select("log_id"), paid.source_tid == requests.log_id, "left_semi")
         return [r.day for r in hit.select("day").distinct().collect()]
 
-    # the five sources stream side by side; day recomputes take turns
-    lock = threading.Lock()
+    # the five sources stream side by side; day recomputes take turns and are shared
+    turns = TakingTurns(recompute)
     streams = {name: stream_table(spark, root, name, max_files_per_trigger).withColumn("day", day)
                for name, day in sources.items()}
     streams["bank_mis_rows"] = bank_mis.staged(bank_mis.conform(
@@ -216,7 +239,7 @@ def stream_daily_tracker(spark: SparkSession, root: str, cfg: ReconConfig = DEFA
     running = []
     for name, stream in streams.items():
         extra = topup_days_of if name == "deposit_requests" else None
-        writer = _landing_writer(f"{base}/landed/{name}", recompute, extra, lock)
+        writer = _landing_writer(f"{base}/landed/{name}", turns.call, extra)
         running.append(stream.writeStream.foreachBatch(writer)
                        .option("checkpointLocation", f"{base}/_checkpoint/{name}")
                        .trigger(availableNow=True).start())

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
+import time
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -90,3 +92,44 @@ def test_a_resent_bank_row_three_days_late_still_counts(spark, out_dir):
     _arrive(spark, root, "bank_mis_rows", schemas.BANK_MIS_ROWS, [row(1, newest)], [row(2, newest)], [row(3, T0), row(4, newest)])
     got = streams.stream_bank_dedup(spark, root, max_files_per_trigger=1).collect()
     assert sorted(r.cdm_card_num for r in got) == ["K1", "K2", "K3", "K4"]
+
+
+def test_streams_that_land_together_share_a_recompute():
+    calls, started, go_on = [], threading.Event(), threading.Event()
+
+    def recompute(days):
+        calls.append(days)
+        started.set()
+        assert go_on.wait(30)
+
+    turns = streams.TakingTurns(recompute)
+    landing = [threading.Thread(target=turns.call, args=([1, 2],))]
+    landing[0].start()
+    assert started.wait(30)
+    landing += [threading.Thread(target=turns.call, args=([day],)) for day in (2, 3, 4)]
+    for thread in landing[1:]:
+        thread.start()
+    until = time.time() + 30
+    while turns.waiting != {2, 3, 4} and time.time() < until:
+        time.sleep(0.01)
+    go_on.set()
+    for thread in landing:
+        thread.join(30)
+    assert calls == [[1, 2], [2, 3, 4]]
+
+
+def test_days_of_a_failed_recompute_wait_for_the_next():
+    calls = []
+
+    def recompute(days):
+        calls.append(days)
+        if len(calls) == 1:
+            raise OSError("storage is away")
+
+    turns = streams.TakingTurns(recompute)
+    try:
+        turns.call([1])
+    except OSError:
+        pass
+    turns.call([2])
+    assert calls == [[1], [1, 2]]
