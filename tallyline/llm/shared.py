@@ -4,6 +4,7 @@ tables, and word and shingle hashes computed with numpy inside tasks."""
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,26 @@ def release_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+# Ids sent to every task at once: about 100 MB in memory.
+BLOCK_IDS = 2_000_000
+
+
+def _blocks(ids: DataFrame, key: str) -> list[DataFrame]:
+    n = -(-ids.count() // BLOCK_IDS) or 1
+    return [F.broadcast(ids.where(F.pmod(F.xxhash64(key), F.lit(n)) == i)) for i in range(n)]
+
+
+def rows_with(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in the stored table ``ids``, with its columns. Keys are unique there.
+    The ids go to the rows, a block at a time, so texts are never moved to find a few of them."""
+    return reduce(DataFrame.unionByName, [rows.join(block, key) for block in _blocks(ids, key)])
+
+
+def rows_without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in the stored table ``ids``, found as ``rows_with`` does."""
+    return reduce(lambda left, block: left.join(block, key, "left_anti"), _blocks(ids, key), rows).select(*rows.columns)
+
+
 def linked_groups(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """(id, component) of every id in the pairs ``links(a, b)``; a component is named by its
     smallest id."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.shared import Scratch
+from tallyline.llm.shared import Scratch, rows_with, rows_without
 
 UNITS = ("km|m|cm|mm|miles?|feet|ft|inch(?:es)?|kg|g|mg|lbs?|pounds?|tons?|l|ml|lit(?:er|re)s?|gallons?|"
          "seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?")
@@ -127,7 +127,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 8, share
         lines.groupBy("doc_id", "item_id").agg(F.collect_list(F.struct("shift", "runs")).alias("lines"))
         .join(totals, "item_id").where(coverage(F.flatten("lines.runs")) >= share), "pairs")
 
-    spoken = (texts.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+    spoken = (rows_with(texts, scratch.table(pairs.select("doc_id").distinct(), "hit"), "doc_id")
               .select("doc_id", raw_words(F.col("text")).alias("theirs")))
     questions = benchmark.select("item_id", raw_words(F.col("text")).alias("ours"),
                                  template_words(F.col("text")).alias("kinds"))
@@ -158,4 +158,4 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 8, share
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, that contain no benchmark item."""
     found = find_benchmark(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return rows_without(docs, Scratch(docs.sparkSession).table(found, "found"), "doc_id")
