@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.llm import bpe_automaton, minhash_join, pii_field, template_match, toxicity
 from tallyline.llm.queries import tokenizer
-from tallyline.llm.shared import Scratch, table
+from tallyline.llm.shared import Scratch, rows_without, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
     copies = minhash_join.near_duplicates(docs, similarity=0.8, words=5).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return rows_without(docs, Scratch(spark).table(copies.distinct(), "copies"), "doc_id")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

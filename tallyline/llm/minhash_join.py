@@ -1,32 +1,31 @@
-"""Near-duplicate documents by a chosen-path set similarity join.
-
-Every document is the set of its word shingles. Several independent trees branch
-the documents: a node sends each of its documents to children named by the
-document's smallest shingle under hash functions that the node selects, so
-similar sets keep meeting while dissimilar ones part. A node selects on average
-``1 / similarity`` functions, which keeps the chance that a similar pair still
-shares a node from fading fast with depth; documents of large nodes get as many more
-trees as the wanted recall takes at full depth. Small nodes compare all their pairs. A
-large node links its documents to one pivot and branches on, so a group of
-thousands of copies costs a row per copy and never all pairs. Candidates are
-confirmed on the full shingle sets; equal sets are folded into one beforehand.
+"""Near-duplicate documents by a set similarity join on minwise hashes.
+
+Every document is the set of its word shingles. Under each of several hash functions, documents
+with the same smallest shingle share a node; similar sets share one almost surely. Small
+nodes compare all their pairs. A large node links its documents to one pivot, so a group of
+thousands of copies costs a row per copy and never all pairs.
+
+Documents of a large node that remain in different groups are compared by their rarest
+shingles: two similar sets share one of so many that the rest of a set is too small to make them
+similar. Texts that only have a template in common differ in exactly these shingles, so
+they do not meet, however many they are. Candidates are confirmed on the full shingle sets;
+equal sets are folded into one beforehand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
-from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.shared import Scratch, linked_groups, mix, shingle_set
+from tallyline.llm.shared import Scratch, linked_groups, mix, rows_with, shingle_set
 
 HASHES = 64
-GENERATIONS = 3
+# How often shingles occur is counted by the lowest bits of their hashes, in as many places.
+PLACES = 1 << 20
 _SEED = np.random.default_rng(11)
 _ADD = _SEED.integers(0, 1 << 63, (HASHES, 1), dtype=np.uint64)
 _MULTIPLY = _SEED.integers(0, 1 << 63, (HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -40,21 +39,6 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def meeting_chance(similarity: float, trees: int, generations: int) -> float:
-    """The chance that two documents of this similarity share a node of some tree after so
-    many generations that branch for it. All trees draw on the same hash functions, so
-    the chance is taken over how many of these agree."""
-    more, chance = min(1.0, 1 / similarity - 1), 0.0
-    for agreeing in range(HASHES + 1):
-        share, parted = agreeing / HASHES, 0.0
-        for _ in range(generations):
-            child = 1 - share + share * parted
-            parted = (1 - more) * child + more * child * child
-        likely = comb(HASHES, agreeing) * similarity ** agreeing * (1 - similarity) ** (HASHES - agreeing)
-        chance += likely * (1 - (1 - share * (1 - parted)) ** trees)
-    return chance
-
-
 def _sketch(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,56 +67,73 @@ def _sets(words: int):
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).cast(pa.int64()),
                      pa.array([shingle_set(t.as_py(), words).view(np.int64) for t in part.column(1)],
-                              pa.list_(pa.int64()))], names=["id", "shingles"])
+                              pa.list_(pa.int64())), *part.columns[2:]], names=["id", "shingles", *part.schema.names[2:]])
     return run
 
 
-def _branch(members: DataFrame, scratch: Scratch, small: int, name: str,
-            last: bool = False) -> tuple[DataFrame, DataFrame]:
-    """One level of the trees. ``members(node, doc, component)`` lists who is in which
-    node and what each document is already linked with.
+def _rarest(seen: np.ndarray, percent: int):
+    """The rarest shingles of each document, rarest first: without them, too few are left for
+    a similar set. ``rest`` counts the shingles from each one on. Those seen once are left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [], [], [], [], []
+            for doc, component, shingles in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(1)):
+                known = shingles.values.to_numpy()
+                often, n = seen[known & (PLACES - 1)], len(known)
+                first = np.lexsort((known, often))[:n - -(-percent * n // 100) + 1]
+                rest = n - np.flatnonzero(often[first] > 1)
+                for column, values in zip(rows, (known[first[n - rest]], np.full(len(rest), doc), np.full(len(rest), component),
+                                                 np.full(len(rest), n), rest)):
+                    column.append(values)
+            if rows[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column), pa.int64()) for column in rows],
+                                                 names=["shingle", "doc", "component", "n", "rest"])
+    return run
+
 
-    Within one component nothing is left to find. If at most ``small`` documents lie
-    outside a node's largest component, or at the last level, they are compared with
-    the whole node. Returns these candidate pairs (a, b), and the members of all other
-    nodes, each with a ``pivot`` chosen from its node.
-    """
-    stats = (members.groupBy("node", "component")
-             .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", "doc"), "doc")).alias("pivot"))
-             .groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"),
-                                  F.min("pivot")["doc"].alias("pivot"))
-             .where("n > main.n")
-             .select("node", "pivot", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("others")))
-    within = scratch.table(members.join(scratch.table(stats, f"nodes{name}"), "node"), f"within{name}")
-    few = F.lit(True) if last else F.col("others") <= small
-    ready = within.where(few)
-    rest = ready.where("component <> main").select("node", F.col("doc").alias("x"), F.col("component").alias("cx"))
-    pairs = (ready.select("node", "doc", "component").join(rest, "node").where("component <> cx")
-             .select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct())
-    return pairs, within.where(~few).select("node", "doc", "component", "pivot")
-
-
-def _children(large: DataFrame, sets: DataFrame, similarity: float, generations: int = GENERATIONS) -> DataFrame:
-    """Sends the documents of every large node to the children it selects, and on to
-    their children: each generation needs the document's own signature alone, so
-    several cost one shuffle."""
-    def below(node: Column) -> Column:
-        pick = F.pmod(F.xxhash64(node, F.lit(1)), F.lit(HASHES)).cast("int")
-        again = F.pmod(F.xxhash64(node, F.lit(2)), F.lit(HASHES)).cast("int")
-        more = F.pmod(F.xxhash64(node, F.lit(3)), F.lit(1000)) < 1000 * (1 / similarity - 1)
-        chosen = F.when(more & (pick != again), F.array(pick, again)).otherwise(F.array(pick))
-        return F.transform(chosen, lambda c: F.xxhash64(node, c, F.get("sig", c)))
-
-    nodes = F.array("node")
-    for _ in range(generations):
-        nodes = F.flatten(F.transform(nodes, below))
-    return (large.join(sets.select(F.col("rep").alias("doc"), "sig"), "doc")
-            .select(F.explode(nodes).alias("node"), "doc", "component"))
-
-
-def _relabel(members: DataFrame, groups: DataFrame) -> DataFrame:
-    return members.join(groups, members.doc == groups.id, "left").select(
-        "node", "doc", F.coalesce(groups.component, "doc").alias("component"))
+def _branch(members: DataFrame, scratch: Scratch, small: int) -> tuple[DataFrame, DataFrame]:
+    """``members(node, doc)`` lists who is in which node. Returns the pairs (a, b) of nodes with at
+    most ``small`` further documents, and the members of all other nodes, each with the ``pivot``
+    of its node: the document that shares large nodes with most others, so it is near the
+    centre of its group."""
+    stats = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    within = scratch.table(members.join(stats, "node"), "within")
+    few = F.col("n") <= small + 1
+    ready = within.where(few).select("node", F.col("doc").alias("a"))
+    pairs = ready.join(ready.withColumnRenamed("a", "b"), "node").where("a < b").select("a", "b")
+    large = within.where(~few)
+    company = large.groupBy("doc").agg(F.sum("n").alias("company"))
+    pivots = (large.join(company, "doc").groupBy("node")
+              .agg(F.max(F.struct("company", F.xxhash64("node", "doc"), "doc"))["doc"].alias("pivot")))
+    return pairs, scratch.table(large.join(pivots, "node").select("node", "doc", "pivot"), "large")
+
+
+def _still_apart(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc_id, component) of the documents in nodes that still hold several groups."""
+    members = large.join(groups, large.doc == groups.id, "left").select(
+        "node", F.col("doc").alias("doc_id"), F.coalesce(groups.component, "doc").alias("component"))
+    several = members.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return members.join(several, "node", "left_semi").select("doc_id", "component").distinct()
+
+
+def _across(apart: DataFrame, texts: DataFrame, scratch: Scratch, similarity: float, words: int) -> DataFrame:
+    """Candidate pairs (a, b) among the stored documents ``apart(doc_id, component)`` that are in
+    different groups. No similar pair is missing."""
+    percent = round(100 * similarity)
+    full = scratch.table(rows_with(texts, apart, "doc_id").mapInArrow(
+        _sets(words), "id long, shingles array<long>, component long"), "apart_sets")
+    place = F.col("shingle").bitwiseAND(PLACES - 1)
+    counts = full.select(F.explode("shingles").alias("shingle")).groupBy(place.alias("place")).count().toArrow()
+    seen = np.zeros(PLACES, dtype=np.int64)
+    seen[counts.column("place").to_numpy()] = counts.column("count").to_numpy()
+    rare = scratch.table(full.select("id", "shingles", "component").mapInArrow(
+        _rarest(seen, percent), "shingle long, doc long, component long, n long, rest long"), "rarest")
+    x, y = rare.alias("x"), rare.alias("y")
+    # What both have from here on must suffice for a similar pair.
+    enough = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n") + F.col("y.n"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc") < F.col("y.doc"))
+                   & (F.col("x.component") != F.col("y.component")) & enough)
+            .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct())
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, scratch: Scratch, similarity: float,
@@ -145,10 +146,8 @@ def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, scratch: Scrat
     agree = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda same: same))
     likely = scratch.table(pairs.join(sig("a"), "a").join(sig("b"), "b").where(agree >= bound * HASHES)
                            .select("a", "b"), f"likely{name}")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if many:
-        ids = ids.hint("merge")
-    full = scratch.table(texts.join(ids, "doc_id", "left_semi")
+    ids = scratch.table(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"ids{name}")
+    full = scratch.table(rows_with(texts, ids, "doc_id")
                          .mapInArrow(_sets(words), "id long, shingles array<long>"), f"sets{name}")
     side = lambda s: (full.hint("merge") if many else full).select(F.col("id").alias(s), F.col("shingles").alias(f"set_{s}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -161,12 +160,12 @@ def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, scratch: Scrat
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, trees: int = 12,
-                    small: int = 10, depth: int = 6, recall: float = 0.99) -> DataFrame:
+                    small: int = 10) -> DataFrame:
     """Groups documents whose shingle sets have at least the given Jaccard similarity.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``; further columns are ignored.
-    ``recall`` is the least chance that a pair just similar enough is compared, however
-    many documents share its nodes; more similar pairs meet more often.
+    Documents meet under ``trees`` hash functions, which misses a pair just similar enough
+    with a chance of ``(1 - similarity) ** trees``; what meets is compared.
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest id reachable over links) and ``kept`` (the row is that smallest id).
     A null or wordless text has no shingles and stays alone. Rows without an id
@@ -184,37 +183,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, tr
         .agg(F.min(F.struct("doc_id", "sig")).alias("least"))
         .select("set_1", "set_2", F.col("least.doc_id").alias("rep"), F.col("least.sig").alias("sig")), "sets")
 
-    # The first level also links the documents of a large node to its pivot, which finds
-    # nearly all groups. Deeper levels look for links between documents of different groups.
-    grown = lambda numbers: F.explode(F.array(*[F.xxhash64(F.lit(t), F.col("sig")[t % HASHES]) for t in numbers]))
-    roots = sets.select(grown(range(trees)).alias("node"), F.col("rep").alias("doc"), F.col("rep").alias("component"))
-    pairs, large = _branch(scratch.table(roots, "roots"), scratch, small, "0")
+    nodes = F.explode(F.array(*[F.xxhash64(F.lit(t), F.col("sig")[t]) for t in range(trees)]))
+    pairs, large = _branch(sets.select(nodes.alias("node"), F.col("rep").alias("doc")), scratch, small)
     star = large.where("doc <> pivot").select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"))
     links = _confirm(pairs.unionByName(star).distinct(), sets, texts, scratch, similarity, words, "0", many=True)
     groups = linked_groups(links, scratch, "0")
-    large, deeper = _relabel(large, groups), []
-    # Pairs fade with depth, and only documents of large nodes go deeper.
-    enough = next(t for t in count(trees) if meeting_chance(similarity, t, GENERATIONS * (depth - 1)) >= recall)
-    if enough > trees:
-        deep = scratch.table(large.select("doc", "component").distinct(), "deep")
-        large = large.unionByName(deep.join(sets.select(F.col("rep").alias("doc"), "sig"), "doc")
-                                  .select(grown(range(trees, enough)).alias("node"), "doc", "component"))
-    above = ["roots", "nodes0", "within0"]
-    for level in range(1, depth):
-        members = scratch.table(_children(large, sets, similarity), f"members{level}")
-        scratch.drop(*above)
-        above = [f"{kind}{level}" for kind in ("members", "nodes", "within")]
-        pairs, large = _branch(members, scratch, small, str(level), last=level == depth - 1)
-        deeper.append(scratch.table(pairs, f"pairs{level}"))
-        if large.isEmpty():
-            break
-    scratch.drop(*above)
-    across = deeper[0]
-    for pairs in deeper[1:]:
-        across = across.unionByName(pairs)
-    more = _confirm(across.distinct(), sets, texts, scratch, similarity, words, "1", many=False)
-    if not more.isEmpty():
-        groups = linked_groups(links.unionByName(more), scratch, "1")
+    apart = scratch.table(_still_apart(large, groups), "apart")
+    if not apart.isEmpty():
+        more = _confirm(_across(apart, texts, scratch, similarity, words), sets, texts, scratch, similarity, words, "1",
+                        many=False)
+        if not more.isEmpty():
+            groups = linked_groups(links.unionByName(more), scratch, "1")
     named = scratch.table(sets.join(groups, sets.rep == groups.id, "left")
                           .select("set_1", "set_2", F.coalesce("component", "rep").alias("component_id")), "named")
     result = (sketched.select("doc_id", "n_shingles", "set_1", "set_2").join(named, ["set_1", "set_2"], "left")

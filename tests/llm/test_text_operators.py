@@ -65,6 +65,16 @@ def test_near_duplicates_within_a_large_family_are_found(docs):
     assert sum(got[i + 1] == i for i in range(0, 200, 2)) >= 97
 
 
+def test_no_link_within_a_large_family_is_missed(docs):
+    """As above, with more texts: each of 300 pairs is found, not only nearly all of them."""
+    texts = []
+    for pair in range(300):
+        shared = [f"t{i}" for i in range(140)] + [f"p{pair}x{i}" for i in range(3)]
+        texts += [" ".join(shared + [f"o{pair}{side}{i}" for i in range(17)]) for side in "ab"]
+    got = {r.doc_id: r.component_id for r in minhash_join.near_duplicates(docs(texts), words=1).collect()}
+    assert [got[i] for i in range(600)] == [i - i % 2 for i in range(600)]
+
+
 def test_near_duplicates_of_an_empty_table(docs):
     assert minhash_join.near_duplicates(docs([]).where("false")).count() == 0
 
@@ -146,6 +156,18 @@ def test_benchmark_questions_also_with_other_values(spark, docs):
     assert template_match.find_benchmark(docs(["x"]), items.where("false")).count() == 0
 
 
+def test_texts_are_not_shuffled_to_drop_those_with_questions(spark, docs):
+    items = spark.createDataFrame([(1, prose(20))], "item_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rest = template_match.without_benchmark(docs([prose(30), None]), items)
+        plan = rest._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_benchmark_questions_altered_or_full_of_values(spark, docs):
     ask = "On Monday morning the baker Alice sells 12 loaves and 30 rolls, how much does Alice earn after 5 hours of work"
     table = "add 1 2 3 4 5 6 7 8 9 10 11 12"
