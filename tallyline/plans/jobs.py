@@ -264,7 +264,7 @@ def month_close_run(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT)
     """The whole month-end close: makes the period's six reports, publishes them together and
     returns their row counts and control amounts."""
     t = _tables(spark, root)
-    return month_close.publish_month(month_close.month_reports(t, cfg), _out(spark, "month_close"))
+    return month_close.close_month(t, cfg, _out(spark, "month_close"))
 
 
 def wallet_balance_history(spark: SparkSession, root: str) -> DataFrame:

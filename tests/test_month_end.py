@@ -211,3 +211,19 @@ def test_restated_days_equal_a_fresh_load(spark, out_dir, odd_dir):
     for day, r in got.items():
         assert (r.net_request_amount, r.old_bank_amount, r.old_diff_bank) == old[day][1:]
         assert (r.new_bank_amount, r.new_diff_bank) == new[day][2:]
+
+
+def test_month_close_makes_shared_steps_once(spark, out_dir, sf001, monkeypatch):
+    stored, publish = {}, month_close.publish_month
+
+    def look(built, out):
+        for name, df in built.items():
+            leaves = df.select("*")._jdf.queryExecution().withCachedData().collectLeaves()
+            stored[name] = [leaves.apply(i).nodeName() for i in range(leaves.size())].count("InMemoryRelation")
+        return publish(built, out)
+
+    monkeypatch.setattr(month_close, "publish_month", look)
+    jobs.month_close_run(spark, sf001)
+    # bank rows and paired top-ups; the register needs the bank rows of all files, the rollup only top-ups
+    assert stored == {"detail": 2, "tracker": 2, "partners": 1, "exceptions": 1, "agents": 0, "statement": 0}
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
