@@ -106,3 +106,10 @@ def test_redelivered_rows_are_not_gathered_by_file(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_file_names_are_taken_apart_once_to_choose_the_days(spark, sf001):
+    t = _tables(spark, sf001)
+    plan = bank_mis.files_for_days(t.bank_rows, DEFAULT.start, DEFAULT.end)._jdf.queryExecution().optimizedPlan()
+    # the name after the last slash is needed twice, the text between its last underscores once
+    assert plan.toString().count("substring_index") <= 4
