@@ -83,6 +83,9 @@ def transaction_recon(requests: DataFrame, ledger: DataFrame, owners: DataFrame,
     filtered to that day, bank rows from that day's files) and ``report_day``
     leads the columns: the day becomes part of every join key, so all days run
     as one job instead of one job per day.
+
+    Requests, credits and top-ups are each shuffled once, by request id, for their sums and
+    for both joins. Top-ups are joined first, as credits without a request can have none.
     """
     start = start or cfg.start
     end = end or cfg.end
@@ -92,32 +95,32 @@ def transaction_recon(requests: DataFrame, ledger: DataFrame, owners: DataFrame,
     if by_day:
         r = r.withColumn("r_day", C.utc_day("log_date_time"))
         r_keys = ["r_day"] + r_keys
-    r = r.groupBy(*r_keys).agg(F.sum("amount").alias("request_amount"))
+    r = (r.repartition("log_id", *(["r_day"] if by_day else [])).groupBy(*r_keys)
+         .agg(F.sum("amount").alias("request_amount")))
 
     wallets = owners.where(F.col("ret_wallet_id").isNotNull()).select("retailer_id",
                                                                        "ret_wallet_id")
     credits = ledger.where((F.col("comments") == cfg.credit_comment())
                            & C.in_days("transfer_date", start, end))
     owned = credits.join(wallets, credits.retailer_wallet_id == wallets.ret_wallet_id, "inner")
-    ledg = (owned.groupBy("unique_identification_no", "retailer_id", "transfer_date", "trans_type")
+    ledg = (owned.select(F.col("unique_identification_no").alias("l_id"), C.utc_day("transfer_date").alias("l_day"),
+                         "retailer_id", "transfer_date", "trans_type", "amount_transferred")
+            .repartition("l_id", *(["l_day"] if by_day else []))
+            .groupBy("l_id", "l_day", "retailer_id", "transfer_date", "trans_type")
             .agg(F.sum("amount_transferred").alias("ledger_amount"))
-            .select(F.col("unique_identification_no").alias("l_id"),
-                    C.utc_day("transfer_date").alias("l_day"), "ledger_amount"))
-
-    cond = r.log_id == ledg.l_id
-    if by_day:
-        cond = cond & (r.r_day == ledg.l_day)
-    rl = r.join(ledg, cond, "full")
-    if by_day:
-        rl = rl.withColumn("report_day", F.coalesce("r_day", "l_day")).drop("r_day")
-    rl = rl.drop("l_id", "l_day")
+            .select("l_id", "l_day", "ledger_amount"))
 
     t = accepted_topups(approvals, topups, requests, cfg, start, end, by_day=by_day)
     t = t.select(F.col("log_id").alias("t_log_id"), F.col("amount").alias("topup_amount"),
                  F.col("status").alias("topup_status"), F.col("reason").alias("topup_reason"),
                  "trans_type", *([F.col("day").alias("t_day")] if by_day else []))
-    rlt = joins.left_join_nullable_key(
-        rl, t, "log_id", "t_log_id", (F.col("report_day") == F.col("t_day")) if by_day else None)
+    topped, credited = F.col("log_id") == F.col("t_log_id"), F.col("log_id") == F.col("l_id")
+    if by_day:
+        topped, credited = topped & (F.col("r_day") == F.col("t_day")), credited & (F.col("r_day") == F.col("l_day"))
+    rlt = r.join(t, topped, "left").drop("t_log_id", "t_day").join(ledg, credited, "full")
+    if by_day:
+        rlt = rlt.withColumn("report_day", F.coalesce("r_day", "l_day")).drop("r_day")
+    rlt = rlt.drop("l_id", "l_day")
 
     if by_day:
         b = bank_deposits(bank, start, end).withColumnRenamed("business_date", "b_day")

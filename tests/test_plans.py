@@ -113,3 +113,19 @@ def test_file_names_are_taken_apart_once_to_choose_the_days(spark, sf001):
     plan = bank_mis.files_for_days(t.bank_rows, DEFAULT.start, DEFAULT.end)._jdf.queryExecution().optimizedPlan()
     # the name after the last slash is needed twice, the text between its last underscores once
     assert plan.toString().count("substring_index") <= 4
+
+
+def test_detail_report_shuffles_requests_once_for_sums_and_joins_by_id(spark, sf001):
+    t = _tables(spark, sf001)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = reports.transaction_recon(t.requests, t.ledger, t.owners, t.approvals, t.topups,
+                                         bank_mis.stage_rows(t.bank_rows), DEFAULT)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # of the reference join's left side, only that join's own shuffle lies above the joins by id
+    lines = plan.toString().splitlines()
+    full = next(i for i, line in enumerate(lines) if "FullOuter" in line)
+    requests = next(i for i, line in enumerate(lines) if i > full and "deposit_requests" in line)
+    assert sum("Exchange" in line for line in lines[full:requests]) == 1
