@@ -27,10 +27,11 @@ def dedup_second(staged: DataFrame, scope: list[str] | None = None) -> DataFrame
     file's business date) inside which the deduplication happens separately.
     Rows are shuffled before they are sorted. Nearly all of them survive, so sorting them in the
     tasks that read the files would save little traffic, and those tasks grow with the files.
-    A hot card is spread over its many seconds, so no single task holds it.
+    A hot card is spread over its many seconds, so no single task holds it. They are sorted by
+    second first: card numbers begin alike, which makes them slow to compare.
     """
     keys = list(scope or []) + ["cdm_card_num", "deposit_second"]
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER])
+    w = Window.partitionBy(*reversed(keys)).orderBy(*[F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER])
     return (staged.withColumn("deposit_second", deposit_second()).repartition(*keys)
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)

@@ -129,3 +129,10 @@ def test_detail_report_shuffles_requests_once_for_sums_and_joins_by_id(spark, sf
     full = next(i for i, line in enumerate(lines) if "FullOuter" in line)
     requests = next(i for i, line in enumerate(lines) if i > full and "deposit_requests" in line)
     assert sum("Exchange" in line for line in lines[full:requests]) == 1
+
+
+def test_bank_rows_are_sorted_by_second_before_card(spark, sf001):
+    from tallyline.operators import dedup
+    t = _tables(spark, sf001)
+    plan = dedup.dedup_second(bank_mis.stage_rows(t.bank_rows))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [deposit_second" in plan
