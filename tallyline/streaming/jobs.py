@@ -342,13 +342,17 @@ def stream_credit_matching(spark: SparkSession, root: str, cfg: ReconConfig = DE
               & (F.col("transfer_date") <= F.col("logged_at") + window))
     matched = (asked.withWatermark("logged_at", delay).join(posted.withWatermark("transfer_date", delay), within)
                .select("log_id", "logged_at", "ledger_entry_id", "amount_transferred"))
-    for name, rows in (("requests", asked), ("matches", matched)):
-        run_available(rows.writeStream.outputMode("append").foreachBatch(batch_writer(f"{base}/{name}"))
-                      .option("checkpointLocation", f"{base}/_checkpoint_{name}"))
-    first = read_batches(spark, f"{base}/requests", asked.schema).groupBy("log_id").agg(F.min("logged_at").alias("logged_at"))
-    credits = (read_batches(spark, f"{base}/matches", matched.schema)
-               .dropDuplicates(["log_id", "logged_at", "ledger_entry_id"]).groupBy("log_id", "logged_at")
-               .agg(F.count("*").alias("n"), F.sum("amount_transferred").alias("amount")))
-    return first.join(credits, ["log_id", "logged_at"], "left").select(
-        "log_id", "logged_at", F.coalesce("n", F.lit(0)).cast("bigint").alias("matched_postings"),
-        C.total(C.zero_filled("amount")).alias("matched_amount"))
+    running = [rows.writeStream.outputMode("append").foreachBatch(batch_writer(f"{base}/{name}"))
+               .option("checkpointLocation", f"{base}/_checkpoint_{name}").trigger(availableNow=True).start()
+               for name, rows in (("requests", asked), ("matches", matched))]
+    for query in running:
+        query.awaitTermination()
+    # one shuffle brings all that is known of a request together; its earliest window counts
+    known = (read_batches(spark, f"{base}/requests", asked.schema)
+             .unionByName(read_batches(spark, f"{base}/matches", matched.schema), allowMissingColumns=True)
+             .repartition("log_id").dropDuplicates(["log_id", "logged_at", "ledger_entry_id"]))
+    windows = known.groupBy("log_id", "logged_at").agg(F.count("ledger_entry_id").alias("n"),
+                                                       F.sum("amount_transferred").alias("amount"))
+    first = windows.groupBy("log_id").agg(F.min(F.struct("logged_at", "n", "amount")).alias("first"))
+    return first.select("log_id", "first.logged_at", F.col("first.n").alias("matched_postings"),
+                        C.total(C.zero_filled("first.amount")).alias("matched_amount"))

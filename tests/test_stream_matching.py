@@ -47,8 +47,11 @@ def test_credit_window_edges(spark, out_dir):
         os.path.join(root, "deposit_requests.parquet"))
     spark.createDataFrame(ledger, schemas.WALLET_LEDGER).write.parquet(
         os.path.join(root, "wallet_ledger.parquet"))
-    got = sorted(tuple(r) for r in streams.stream_credit_matching(spark, root).collect())
+    result = streams.stream_credit_matching(spark, root)
+    got = sorted(tuple(r) for r in result.collect())
     assert got == [("CDM1", T0, 1, Decimal("100.00")), ("CDM2", T0, 1, Decimal("100.00"))]
+    # all that is known of a request meets in one shuffle
+    assert result._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
 
 
 def _arrive(spark, root, table, schema, *files):
