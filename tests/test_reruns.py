@@ -190,3 +190,18 @@ def test_staging_merge_in_any_order_and_reloads(spark, out_dir, sf001):
     merged = bank_mis.staged(bank_store.take_in(rows.where(F.col("source_file") == files[0]), path))
     con = oracle.duck(sf001)
     assert _rows(merged) == oracle.sql_rows(con, reference_sql("bank_staging_upsert"))
+
+
+def test_partitions_are_written_without_storing_the_result_first(spark, out_dir, monkeypatch):
+    path, days = f"{out_dir}/days", [date(2024, 1, 1), date(2024, 1, 2)]
+    rows = lambda *values: spark.createDataFrame(values, "day date, value int")
+
+    def refuse(*args):
+        raise AssertionError("the result was stored")
+
+    monkeypatch.setattr(type(rows((days[0], 1))), "persist", refuse)
+    tables.replace_days(rows((days[0], 1), (days[1], 1)), path, "day", days)
+    tables.replace_days(rows((days[0], 2)), path, "day", days)
+    assert [tuple(r) for r in spark.read.parquet(path).select("day", "value").collect()] == [(days[0], 2)]
+    tables.replace_days(rows((days[0], 2)).where("value > 2"), path, "day", days)
+    assert spark.read.schema("value int, day date").parquet(path).count() == 0
